@@ -42,18 +42,19 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str] = TX_COLUMNS, amount:
     return df.where(is_complete(columns, amount))
 
 
-def dedupe_by_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One row per ``key``: the row that is smallest by ``order`` (then any other columns).
+def dedupe_by_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``key`` (one or more columns): the row that is smallest by ``order`` (then any other columns).
 
     Written as a grouped ``min`` over a struct, so each task combines its
     copies before the shuffle and a key that holds a large share of the rows
     is reduced map-side instead of landing in one task.  Inputs must not be
     NULL in the ``order`` columns (drop incomplete rows first).
     """
-    rest = [c for c in df.columns if c != key and c not in order]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys and c not in order]
     fields = list(order) + rest
     best = F.min(F.struct(*[F.col(c) for c in fields])).alias("__best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"__best.{c}").alias(c) for c in fields]).select(
+    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in fields]).select(
         *df.columns
     )
 
