@@ -25,11 +25,15 @@ def running_totals(
     group_cols: Sequence[str] = (),
     ranges: int = 64,
     prefix: str = "cum_",
+    with_next: bool = False,
 ) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the group with ``order_col`` at or below this row's.
 
     ``df`` should hold one row per group and order value (aggregate first);
     equal order values in several rows all get the same, inclusive total.
+    With ``with_next``, ``next_<order_col>`` is the next larger value of the
+    group (NULL for the largest), found the same way: inside the range, else
+    the first value of the following non-empty range.
     """
     group_cols = list(group_cols)
     keyed = df if group_cols else df.withColumn(_GROUP, F.lit(0))
@@ -56,13 +60,21 @@ def running_totals(
         "__rt_range",
         *[F.coalesce(F.sum(f"__rt_r_{c}").over(before), F.lit(0)).alias(f"__rt_o_{c}") for c in sum_cols],
     )
-    upto = Window.partitionBy(*keys, "__rt_range").orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    if with_next:
+        starts = per_value.groupBy(*keys, "__rt_range").agg(F.min(order_col).alias("__rt_start"))
+        following = Window.partitionBy(*keys).orderBy("__rt_range")
+        starts = starts.select(*keys, "__rt_range", F.lead("__rt_start").over(following).alias("__rt_next_start"))
+        offsets = offsets.join(starts, keys + ["__rt_range"], "inner")
+    in_range = Window.partitionBy(*keys, "__rt_range").orderBy(order_col)
+    upto = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    extra = []
+    if with_next:
+        extra = [F.coalesce(F.lead(order_col).over(in_range), F.col("__rt_next_start")).alias(f"next_{order_col}")]
     cumulative = per_value.join(offsets, keys + ["__rt_range"], "inner").select(
         *keys,
         order_col,
         *[(F.col(f"__rt_o_{c}") + F.sum(f"__rt_v_{c}").over(upto)).alias(f"{prefix}{c}") for c in sum_cols],
+        *extra,
     )
     out = tagged.drop("__rt_range").join(cumulative, keys + [order_col], "inner")
     return out.drop(_GROUP) if not group_cols else out
