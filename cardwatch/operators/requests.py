@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.numeric import fixed_margin
+from cardwatch.functions.rows import evaluate_once
 
 REQUEST_FIELDS = ["terminal_id", "hour_tx_datetime", "tx_amount", "percent_fraud_on_terminal"]
 FLOAT_FIELDS = REQUEST_FIELDS[1:]
@@ -70,25 +71,27 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     NULL features.
     """
     v = F.try_parse_json(F.col(body))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) & F.col(body).rlike(
-        r"\}\s*\z"
-    )
-    subs = {name: _field(v, name) for name in REQUEST_FIELDS}
+    parsed = evaluate_once(requests.withColumn("__v", v))
+    subs = {name: _field(F.col("__v"), name) for name in REQUEST_FIELDS}
     values = {"terminal_id": _terminal_value(subs["terminal_id"])}
     values.update({name: _float_value(subs[name]) for name in FLOAT_FIELDS})
+    is_object = F.coalesce(F.schema_of_variant(F.col("__v")).startswith("OBJECT"), F.lit(False)) & F.col(body).rlike(
+        r"\}\s*\z"
+    )
     error = F.when(~is_object, F.lit("invalid_json"))
     for name in REQUEST_FIELDS:
         sub = subs[name]
         missing = sub.isNull() | F.coalesce(F.is_variant_null(sub), F.lit(False))
         error = error.when(missing, F.lit(f"missing:{name}")).when(values[name].isNull(), F.lit(f"invalid:{name}"))
-    checked = requests.withColumn("error", error)
+    checked = evaluate_once(
+        parsed.select(
+            *requests.columns, *[values[name].alias(f"__{name}") for name in REQUEST_FIELDS], error.alias("error")
+        )
+    )
     ok = F.col("error").isNull()
     return checked.select(
-        "*",
-        *[F.when(ok, values[name]).alias(f"__{name}") for name in REQUEST_FIELDS],
-    ).select(
         *requests.columns,
-        *[F.col(f"__{name}").alias(name) for name in REQUEST_FIELDS],
+        *[F.when(ok, F.col(f"__{name}")).alias(name) for name in REQUEST_FIELDS],
         "error",
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cardwatch.functions.rows import evaluate_once
 from cardwatch.operators.transactions import SCHEMA_ORDER, dedupe_by_key, is_complete
 from cardwatch.schemas import TX_COLUMNS
 from cardwatch.session import new_work_dir
@@ -44,12 +45,21 @@ def audit_counts(lines: DataFrame) -> DataFrame:
     distinct aggregates, so no row is expanded.
     """
     parsed = raw_files.parse_fields(F.col("line"))
-    flagged = lines.select(
-        "file_path",
-        raw_files.data_line(F.col("line")).alias("is_data"),
-        parsed["transaction_id"].alias("transaction_id"),
-        F.struct(*[parsed[c].alias(c) for c in TX_COLUMNS]).alias("row"),
-    ).withColumn("is_complete", F.col("is_data") & F.coalesce(_complete(F.col("row")), F.lit(False)))
+    flagged = evaluate_once(
+        lines.select(
+            "file_path",
+            raw_files.data_line(F.col("line")).alias("is_data"),
+            *[parsed[c].alias(c) for c in TX_COLUMNS],
+        )
+    )
+    flagged = evaluate_once(
+        flagged.select(
+            "file_path",
+            "is_data",
+            "transaction_id",
+            (F.col("is_data") & F.coalesce(is_complete(), F.lit(False))).alias("is_complete"),
+        )
+    )
     per_file = flagged.groupBy("file_path").agg(
         F.count("*").alias("lines"),
         F.count_if("is_data").alias("data_lines"),
@@ -72,14 +82,6 @@ def audit_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _complete(row):
-    cond = None
-    for c in TX_COLUMNS:
-        term = row[c].isNotNull()
-        cond = term if cond is None else cond & term
-    return cond & ~F.isnan(row["tx_amount"])
-
-
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit_counts(tx_files(spark, base_dir))
 

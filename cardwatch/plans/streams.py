@@ -16,7 +16,7 @@ from cardwatch.operators import terminals
 from cardwatch.operators.transactions import SCHEMA_ORDER, base_transactions, dedupe_by_key, drop_incomplete
 from cardwatch.session import new_work_dir
 from cardwatch.sources.tables import read_table
-from cardwatch.sources.topics import land_topic_files, read_topic_files
+from cardwatch.sources.topics import MAX_RECORDS_PER_BATCH, land_topic_files, read_topic_files
 from cardwatch.streaming import jobs
 from cardwatch.streaming import messages as msg
 
@@ -31,17 +31,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def files_per_batch(spark: SparkSession) -> int:
+    """Files per micro-batch: one per core, so each batch of at most 30,000 records uses every core."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def topic_source(spark: SparkSession, base_dir: str, work: str) -> DataFrame:
-    """The captured topic as a file stream, landed once per work folder (a rerun reuses the same files)."""
+    """The captured topic as a file stream, landed once per work folder (a rerun reuses the same files).
+
+    Files hold ``30,000 / k`` records and each trigger reads ``k`` of them,
+    so a micro-batch never exceeds 30,000 records and is read by ``k`` tasks.
+    """
+    k = files_per_batch(spark)
     if not _exists(spark, f"{work}/topic"):
-        land_topic_files(read_table(spark, base_dir, "tx_messages"), f"{work}/topic")
-    return read_topic_files(spark, f"{work}/topic")
+        land_topic_files(read_table(spark, base_dir, "tx_messages"), f"{work}/topic", MAX_RECORDS_PER_BATCH // k)
+    return read_topic_files(spark, f"{work}/topic", files_per_trigger=k)
+
 
+def saved_profile(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Terminal profile of the clean card transactions, as the scoring jobs keep it.
 
-def saved_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Terminal profile of the clean card transactions, as the scoring jobs keep it."""
+    With a work folder the profile is written once and read back, so each
+    micro-batch joins a small saved table instead of recomputing it.
+    """
     base = base_transactions(read_table(spark, base_dir, "card_tx"))
-    return terminals.terminal_fraud_profile(base).select("terminal_id", "percent_fraud_on_terminal")
+    profile = terminals.terminal_fraud_profile(base).select("terminal_id", "percent_fraud_on_terminal")
+    if work is None:
+        return profile
+    if not _exists(spark, f"{work}/profile"):
+        profile.write.mode("overwrite").parquet(f"{work}/profile")
+    return spark.read.parquet(f"{work}/profile")
 
 
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,7 +97,7 @@ def _fixed_scorer(profile: DataFrame):
 def prediction_sink(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Publish keyed predictions per batch into ``published``; returns the record per key of the kept message."""
     work = work or new_work_dir(spark, "prediction-sink")
-    writer = jobs.TransactionBatchWriter(f"{work}/out", scorer=_fixed_scorer(saved_profile(spark, base_dir)))
+    writer = jobs.TransactionBatchWriter(f"{work}/out", scorer=_fixed_scorer(saved_profile(spark, base_dir, work)))
     jobs.run_transaction_stream(topic_source(spark, base_dir, work), writer, f"{work}/checkpoint")
     return msg.prediction_records(jobs.final_predictions(spark, f"{work}/out"))
 
@@ -86,7 +105,7 @@ def prediction_sink(spark: SparkSession, base_dir: str, work: str | None = None)
 def stream_throughput(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Records per second of every scoring micro-batch, logged as run history rows."""
     work = work or new_work_dir(spark, "stream-throughput")
-    writer = jobs.TransactionBatchWriter(f"{work}/out", scorer=_fixed_scorer(saved_profile(spark, base_dir)))
+    writer = jobs.TransactionBatchWriter(f"{work}/out", scorer=_fixed_scorer(saved_profile(spark, base_dir, work)))
     jobs.run_transaction_stream(topic_source(spark, base_dir, work), writer, f"{work}/checkpoint")
     return jobs.throughput(spark, f"{work}/out")
 
@@ -108,16 +127,20 @@ def stream_batch_terminal_rates(spark: SparkSession, base_dir: str, work: str |
     work = work or new_work_dir(spark, "batch-rates")
     writer = jobs.TransactionBatchWriter(f"{work}/out", batch_local_rates=True)
     jobs.run_transaction_stream(topic_source(spark, base_dir, work), writer, f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/out/batch_scores")
+    return jobs.batch_scores(spark, f"{work}/out")
 
 
 def stream_counters(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     work = work or new_work_dir(spark, "counters")
+    k = files_per_batch(spark)
     if not _exists(spark, f"{work}/requests"):
         land_topic_files(
-            read_table(spark, base_dir, "score_requests"), f"{work}/requests", order=("received_at", "request_id")
+            read_table(spark, base_dir, "score_requests"),
+            f"{work}/requests",
+            MAX_RECORDS_PER_BATCH // k,
+            order=("received_at", "request_id"),
         )
-    source = read_topic_files(spark, f"{work}/requests", schema=REQUEST_SCHEMA)
+    source = read_topic_files(spark, f"{work}/requests", files_per_trigger=k, schema=REQUEST_SCHEMA)
     jobs.run_counter_stream(source, f"{work}/out", f"{work}/checkpoint")
     return jobs.final_counters(spark, f"{work}/out")
 

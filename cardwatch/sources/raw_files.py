@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.parsing import strict_double, strict_long, strict_timestamp, strip_one_cr
+from cardwatch.functions.rows import evaluate_once
 from cardwatch.schemas import TX_COLUMNS, TX_INTEGER_COLUMNS
 
 DEFAULT_OUTPUT_ROOT = "/clean/tx"
@@ -82,6 +83,6 @@ def parse_fields(line: Column) -> dict[str, Column]:
 def parse_transaction_lines(lines: DataFrame) -> DataFrame:
     """Every data line as one typed row (nothing dropped, nothing de-duplicated)."""
     parsed = parse_fields(F.col("line"))
-    return lines.where(data_line(F.col("line"))).select(
-        "file_path", "line_no", *[parsed[c].alias(c) for c in TX_COLUMNS]
+    return evaluate_once(
+        lines.where(data_line(F.col("line"))).select("file_path", "line_no", *[parsed[c].alias(c) for c in TX_COLUMNS])
     )

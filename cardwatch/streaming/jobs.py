@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -82,28 +82,25 @@ class TransactionBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         started = time.perf_counter()
         spark = batch.sparkSession
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        records = batch.count()
-        rows, bad = msg.clean_messages(batch)
-        bad.write.mode("overwrite").parquet(self._path("quarantine", batch_id))
-        winners = msg.earliest_per_transaction(rows).persist(StorageLevel.MEMORY_AND_DISK)
-        winners.write.mode("overwrite").parquet(self._path("candidates", batch_id))
+        # Decode and classify once; the quarantine write fills the cache and counts the raw records.
+        seen = Observation(f"batch-{self.run_id}-{batch_id}")
+        classified = (
+            msg.classify(msg.decode(batch))
+            .observe(seen, F.count(F.lit(1)).alias("records"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        msg.quarantined(classified).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
+        kept = msg.earliest_per_transaction(msg.cleaned(classified))
         if self.batch_local_rates:
-            profile = terminals.terminal_fraud_profile(winners)
-            scored = score_fixed(winners, profile)
-            scored.select("transaction_id", "percent_fraud_on_terminal", "probability", "prediction").write.mode(
-                "overwrite"
-            ).parquet(self._path("batch_scores", batch_id))
+            kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+            kept = score_fixed(kept, terminals.terminal_fraud_profile(kept))
         if self.scorer is not None:
-            scored = self.scorer(winners).select(
-                "transaction_id", "prediction", "probability", "timestamp", "partition", "offset"
-            )
-            scored.write.mode("overwrite").parquet(self._path("predictions", batch_id))
-            msg.prediction_records(spark.read.parquet(self._path("predictions", batch_id))).write.mode(
-                "overwrite"
-            ).parquet(self._path("published", batch_id))
-        winners.unpersist()
-        batch.unpersist()
+            kept = self.scorer(kept)
+            # The keyed output records travel with the kept rows; the published topic is their projection.
+            kept = kept.withColumns(msg.prediction_record_columns())
+        kept.write.mode("overwrite").parquet(self._path("candidates", batch_id))
+        classified.unpersist()
+        records = seen.get["records"]
         seconds = time.perf_counter() - started
         tps = records / seconds if seconds > 0 else None
         spark.createDataFrame(
@@ -134,9 +131,21 @@ def _read_batches(spark: SparkSession, path: str, schema: str | None = None) ->
         return spark.createDataFrame([], schema)
 
 
+def published(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every keyed output record published by the scoring batches."""
+    return spark.read.parquet(f"{out_dir}/candidates").select("key", "value")
+
+
+def batch_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Scores of each batch's kept rows with that batch's own terminal rates."""
+    return spark.read.parquet(f"{out_dir}/candidates").select(
+        "batch_id", "transaction_id", "percent_fraud_on_terminal", "probability", "prediction"
+    )
+
+
 def final_clean(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per transaction id over the whole stream: the earliest message, then lower partition and offset."""
-    candidates = spark.read.parquet(f"{out_dir}/candidates").drop("batch_id")
+    candidates = spark.read.parquet(f"{out_dir}/candidates").select(*TX_COLUMNS, "timestamp", "partition", "offset")
     return msg.earliest_per_transaction(candidates).select(*TX_COLUMNS, "partition", "offset")
 
 
@@ -148,7 +157,7 @@ def final_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def final_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     """The prediction of each transaction's kept message (earliest), one per transaction id."""
-    preds = spark.read.parquet(f"{out_dir}/predictions").drop("batch_id")
+    preds = spark.read.parquet(f"{out_dir}/candidates").drop("batch_id")
     best = preds.groupBy("transaction_id").agg(
         F.min(F.struct("timestamp", "partition", "offset", "prediction", "probability")).alias("b")
     )

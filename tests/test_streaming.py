@@ -215,7 +215,7 @@ def test_prediction_sink_keys_and_values(spark, sf001):
         s = scores[v["transaction_id"]]
         assert str(v["transaction_id"]) == bytes(r["key"]).decode()
         assert v["prediction"] == s["prediction"] and v["probability"] == s["probability"]
-    published = spark.read.parquet(f"{work}/out/published")
+    published = jobs.published(spark, f"{work}/out")
     assert published.count() >= len(sink)
 
 
