@@ -27,13 +27,13 @@ def running_totals(
     prefix: str = "cum_",
     with_next: bool = False,
 ) -> DataFrame:
-    """Add ``cum_<c>``: the sum of ``c`` over rows of the group with ``order_col`` at or below this row's.
+    """One row per group and order value with the summed ``c`` and ``cum_<c>``.
 
-    ``df`` should hold one row per group and order value (aggregate first);
-    equal order values in several rows all get the same, inclusive total.
-    With ``with_next``, ``next_<order_col>`` is the next larger value of the
-    group (NULL for the largest), found the same way: inside the range, else
-    the first value of the following non-empty range.
+    ``cum_<c>`` is the sum of ``c`` over the group's rows with ``order_col``
+    at or below this value (inclusive).  With ``with_next``,
+    ``next_<order_col>`` is the next larger value of the group (NULL for the
+    largest), found the same way: inside the range, else the first value of
+    the following non-empty range.
     """
     group_cols = list(group_cols)
     keyed = df if group_cols else df.withColumn(_GROUP, F.lit(0))
@@ -70,11 +70,11 @@ def running_totals(
     extra = []
     if with_next:
         extra = [F.coalesce(F.lead(order_col).over(in_range), F.col("__rt_next_start")).alias(f"next_{order_col}")]
-    cumulative = per_value.join(offsets, keys + ["__rt_range"], "inner").select(
+    out = per_value.join(offsets, keys + ["__rt_range"], "inner").select(
         *keys,
         order_col,
+        *[F.col(f"__rt_v_{c}").alias(c) for c in sum_cols],
         *[(F.col(f"__rt_o_{c}") + F.sum(f"__rt_v_{c}").over(upto)).alias(f"{prefix}{c}") for c in sum_cols],
         *extra,
     )
-    out = tagged.drop("__rt_range").join(cumulative, keys + [order_col], "inner")
     return out.drop(_GROUP) if not group_cols else out

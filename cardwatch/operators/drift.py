@@ -228,8 +228,7 @@ def dataset_drift(
     counts: DataFrame,
     batches: Sequence[str],
     columns: Sequence[str],
-    reference_rows: int | None = None,
-    reference_rows_col=None,
+    reference_rows: int,
     share_threshold: float = 0.5,
 ) -> DataFrame:
     """Share of drifted columns per batch under the default per-column test choice.
@@ -237,9 +236,11 @@ def dataset_drift(
     Above 1,000 baseline rows: normed Wasserstein, or Jensen-Shannon for
     columns with at most five distinct baseline values (drift at 0.1 or
     more).  Otherwise: Kolmogorov-Smirnov for columns with more than five
-    distinct baseline values and the categorical test for the rest (drift
-    at p < 0.05).  The baseline size is a scalar subquery.
+    distinct baseline values and the categorical test for the rest (drift at
+    p < 0.05).  The choice needs one small number per column, which is read
+    first, so each column runs only its own test.
     """
+    columns = list(columns)
     distinct_ref = (
         counts.where(F.col("n_ref") > 0)
         .groupBy("column_name", "value")
@@ -247,22 +248,26 @@ def dataset_drift(
         .groupBy("column_name")
         .agg(F.count("*").alias("ref_values"))
     )
-    few = distinct_ref.where(F.col("ref_values") <= 5).select("column_name")
-    many = distinct_ref.where(F.col("ref_values") > 5).select("column_name")
-    columns = list(columns)
-    dist = distance_drift(counts, batches, columns, columns)
-    # Distance rule: Wasserstein rows for many-valued columns, Jensen-Shannon rows for few-valued ones.
-    dist = dist.join(distinct_ref, "column_name", "left").where(
-        ((F.col("method") == "wasserstein") & (F.coalesce(F.col("ref_values"), F.lit(0)) > 5))
-        | ((F.col("method") == "jensenshannon") & (F.coalesce(F.col("ref_values"), F.lit(0)) <= 5))
-    ).select(*KEYS, F.col("drifted").alias("d_distance"))
-    ks = ks_test(counts, batches, columns).join(many, "column_name", "left_semi").select(*KEYS, "drifted")
-    cat = categorical_test(counts, batches, columns).join(many, "column_name", "left_anti").select(*KEYS, "drifted")
-    small = ks.unionByName(cat).withColumnRenamed("drifted", "d_small")
-    per_col = _all_pairs(counts, batches, columns).join(dist, KEYS, "left").join(small, KEYS, "left")
-    big = reference_rows_col if reference_rows_col is not None else F.lit(reference_rows)
-    chosen = F.when(big > 1000, F.col("d_distance")).otherwise(F.col("d_small"))
-    per_col = per_col.withColumn("drifted", F.coalesce(chosen, F.lit(False)))
+    values = {r["column_name"]: r["ref_values"] for r in distinct_ref.collect()}
+    few = [c for c in columns if values.get(c, 0) <= 5]
+    many = [c for c in columns if values.get(c, 0) > 5]
+    parts = []
+    if reference_rows > 1000:
+        if many:
+            parts.append(wasserstein_normed(counts, batches, many).select(*KEYS, (F.col("score") >= 0.1).alias("drifted")))
+        if few:
+            parts.append(jensen_shannon(counts, batches, few).select(*KEYS, (F.col("score") >= 0.1).alias("drifted")))
+    else:
+        if many:
+            parts.append(ks_test(counts, batches, many).select(*KEYS, "drifted"))
+        if few:
+            parts.append(categorical_test(counts, batches, few).select(*KEYS, "drifted"))
+    tested = parts[0]
+    for p in parts[1:]:
+        tested = tested.unionByName(p)
+    per_col = _all_pairs(counts, batches, columns).join(tested, KEYS, "left").withColumn(
+        "drifted", F.coalesce(F.col("drifted"), F.lit(False))
+    )
     return per_col.groupBy("batch").agg(
         F.count("*").alias("n_columns"), F.count_if("drifted").alias("n_drifted")
     ).select(

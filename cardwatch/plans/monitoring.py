@@ -99,8 +99,8 @@ def drift_anderson(spark: SparkSession, base_dir: str) -> DataFrame:
 def dataset_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = tagged(spark, base_dir)
     c = drift.value_counts(rows, NUMERIC, BASELINE, BATCHES)
-    reference_rows = rows.where(F.col("period") == BASELINE).agg(F.count("*").alias("n")).select("n").scalar()
-    return drift.dataset_drift(c, BATCHES, NUMERIC, reference_rows_col=reference_rows)
+    reference_rows = rows.where(F.col("period") == BASELINE).count()
+    return drift.dataset_drift(c, BATCHES, NUMERIC, reference_rows)
 
 
 # Column types for the custom test: the monitored numbers and the few-valued categories.
@@ -167,8 +167,8 @@ def monitor_demand_batches(spark: SparkSession, base_dir: str, history_dir: str
     report = batch_report(spark, base_dir)
     history_dir = history_dir or new_work_dir(spark, "run-history")
     # The report is small (one row per batch); write it once so logging and the result agree.
-    report_dir = f"{history_dir}/batch_reports"
-    report.write.mode("append").parquet(report_dir)
+    report_dir = f"{history_dir}/batch_reports/report={uuid.uuid4().hex}"
+    report.write.mode("overwrite").parquet(report_dir)
     written = spark.read.parquet(report_dir)
     log_batch_runs(written, history_dir)
     return written

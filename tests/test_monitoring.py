@@ -152,3 +152,30 @@ def test_custom_test_respects_allowed_types(spark, sf001):
     assert {r["column_name"] for r in out} == set(monitoring.NUMERIC)
     for r in out:
         assert r["drifted"] == (r["score"] is not None and r["score"] < monitoring.MONITOR_THRESHOLD)
+
+
+def test_dataset_drift_follows_per_column_tests(spark, sf001):
+    rows = monitoring.tagged(spark, sf001)
+    base_rows = rows.where(F.col("period") == "baseline").count()
+    out = {r["batch"]: r["n_drifted"] for r in monitoring.dataset_drift(spark, sf001).collect()}
+    counts = monitoring.counts(spark, sf001, monitoring.NUMERIC)
+    ref_values = {
+        r["column_name"]: r["k"]
+        for r in counts.where(F.col("n_ref") > 0).groupBy("column_name").agg(F.countDistinct("value").alias("k")).collect()
+    }
+    if base_rows > 1000:
+        per = drift.distance_drift(counts, monitoring.BATCHES, monitoring.NUMERIC, monitoring.NUMERIC).collect()
+        chosen = [
+            r for r in per
+            if (r["method"] == "wasserstein") == (ref_values.get(r["column_name"], 0) > 5)
+        ]
+    else:
+        ks = drift.ks_test(counts, monitoring.BATCHES, monitoring.NUMERIC).collect()
+        cat = drift.categorical_test(counts, monitoring.BATCHES, monitoring.NUMERIC).collect()
+        chosen = [r for r in ks if ref_values.get(r["column_name"], 0) > 5] + [
+            r for r in cat if ref_values.get(r["column_name"], 0) <= 5
+        ]
+    expected = {}
+    for r in chosen:
+        expected[r["batch"]] = expected.get(r["batch"], 0) + int(bool(r["drifted"]))
+    assert out == {b: expected.get(b, 0) for b in monitoring.BATCHES}
