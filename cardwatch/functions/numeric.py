@@ -15,8 +15,12 @@ def half_up_percent(part: Column, whole: Column) -> Column:
     ``(20000 * part + whole) div (2 * whole)`` is the ratio in hundredths of a
     percent, rounded half up.  NULL when ``whole`` is 0 or either side is NULL.
     """
-    hundredths = F.try_divide(F.lit(20000) * part + whole, F.lit(2) * whole)
-    return F.floor(hundredths) / F.lit(100.0)
+    numerator = F.lit(20000) * part + whole
+    denominator = F.lit(2) * whole
+    # An exact multiple of the denominator divides exactly in decimal arithmetic, at any count.
+    multiple = (numerator - F.pmod(numerator, denominator)).cast("decimal(38,0)")
+    hundredths = F.when(denominator != 0, (multiple / denominator.cast("decimal(38,0)")).cast("bigint"))
+    return hundredths / F.lit(100.0)
 
 
 def hash_uniform(seed: str | int, key: Column) -> Column:

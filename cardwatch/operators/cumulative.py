@@ -38,14 +38,17 @@ def running_totals(
     group_cols = list(group_cols)
     keyed = df if group_cols else df.withColumn(_GROUP, F.lit(0))
     keys = group_cols if group_cols else [_GROUP]
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = keyed.groupBy(*keys).agg(
-        F.percentile_approx(F.col(order_col), probs, 10000).alias("__rt_bounds")
-    )
-    tagged = keyed.join(bounds, keys, "left").withColumn(
-        "__rt_range",
-        F.size(F.filter(F.col("__rt_bounds"), lambda b: b < F.col(order_col))),
-    ).drop("__rt_bounds")
+    if ranges <= 1:
+        tagged = keyed.withColumn("__rt_range", F.lit(0))
+    else:
+        probs = [i / ranges for i in range(1, ranges)]
+        bounds = keyed.groupBy(*keys).agg(
+            F.percentile_approx(F.col(order_col), probs, 10000).alias("__rt_bounds")
+        )
+        tagged = keyed.join(bounds, keys, "left").withColumn(
+            "__rt_range",
+            F.coalesce(F.size(F.filter(F.col("__rt_bounds"), lambda b: b < F.col(order_col))), F.lit(0)),
+        ).drop("__rt_bounds")
 
     # Totals per range and order value, then offsets over the ranges (a small table).
     per_value = tagged.groupBy(*keys, "__rt_range", order_col).agg(

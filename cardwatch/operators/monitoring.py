@@ -39,6 +39,30 @@ def periods_column(periods: Sequence[Period]) -> Column:
     )
 
 
+@dataclass(frozen=True)
+class ColumnRoles:
+    """Which columns are the target, the prediction, numerical and categorical features."""
+
+    target: str
+    prediction: str | None
+    numerical: Sequence[str]
+    categorical: Sequence[str]
+
+    def columns(self) -> list[str]:
+        extra = [self.target] + ([self.prediction] if self.prediction else [])
+        return list(self.numerical) + list(self.categorical) + extra
+
+
+def select_by_role(df: DataFrame, roles: ColumnRoles, keep: Sequence[str] = ()) -> DataFrame:
+    """Project the role columns (features, target, prediction) plus any key columns to keep."""
+    return df.select(*keep, *roles.columns())
+
+
+def sort_by_time(df: DataFrame, time_col: str) -> DataFrame:
+    """Time order for output (a range-partitioned sort, so it scales with the data)."""
+    return df.orderBy(time_col)
+
+
 def tag_periods(df: DataFrame, periods: Sequence[Period], date_col: str, out: str = "period") -> DataFrame:
     """One row per input row and period containing its date (both ends inclusive); rows in none are dropped."""
     d = F.col(date_col)

@@ -99,6 +99,16 @@ def repair_transactions(df: DataFrame) -> DataFrame:
     )
 
 
+def filter_by_label(df: DataFrame, value: int, label: str = "tx_fraud") -> DataFrame:
+    """The rows of one class: fraud (1) or legitimate (0)."""
+    return df.where(F.col(label) == value)
+
+
+def limit_rows(df: DataFrame, n: int | None, key: str = "transaction_id") -> DataFrame:
+    """An optional, repeatable cap on input rows: the ``n`` smallest keys (a per-task top-k); no cap when ``n`` is None."""
+    return df if n is None else df.orderBy(key).limit(n)
+
+
 def with_hour(df: DataFrame, ts: str = "tx_datetime", name: str = "hour_tx_datetime") -> DataFrame:
     """The hour of day (session time zone, UTC in these jobs) as a feature."""
     return df.withColumn(name, F.hour(F.col(ts)))

@@ -86,3 +86,37 @@ def parse_transaction_lines(lines: DataFrame) -> DataFrame:
     return evaluate_once(
         lines.where(data_line(F.col("line"))).select("file_path", "line_no", *[parsed[c].alias(c) for c in TX_COLUMNS])
     )
+
+
+def read_transactions_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Headerless transaction CSV files with the fixed schema; ``#`` lines are skipped, bad fields become NULL."""
+    from cardwatch.schemas import TX_SCHEMA
+
+    return (
+        spark.read.schema(TX_SCHEMA)
+        .option("comment", "#")
+        .option("mode", "PERMISSIVE")
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+        .csv(paths)
+    )
+
+
+def list_input_files(spark: SparkSession, directory: str, pattern: str = "*.txt") -> DataFrame:
+    """The raw files below a folder with their size and modification time, without reading their content."""
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(directory)
+        .select("path", "length", "modificationTime")
+    )
+    path = F.col("path")
+    return listing.select(
+        path.alias("file_path"), feed_of(path).alias("feed"), stem_of(path).alias("stem"), "length", "modificationTime"
+    )
+
+
+def read_csv_with_header(spark: SparkSession, path: str, date_columns: tuple[str, ...] = ()) -> DataFrame:
+    """A CSV file with a header row and inferred types; the named columns are parsed as dates."""
+    df = spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    return df.withColumns({c: F.to_date(F.col(c)) for c in date_columns})
