@@ -61,7 +61,7 @@ def land_topic_files(
     micro-batch holds at most that many records.  The range partitioning
     keeps arrival order across files while many tasks write in parallel.
     """
-    parts = max(1, messages.rdd.getNumPartitions())
+    parts = max(1, messages.sparkSession.sparkContext.defaultParallelism)
     ordered = messages.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     ordered.write.mode(mode).option("maxRecordsPerFile", max_records_per_file).parquet(out_dir)
 
