@@ -76,6 +76,7 @@ def model_round_trip(spark: SparkSession, base_dir: str, model_dir: str | None =
     before = trained.scorer.transform(base).select("transaction_id", F.col("probability").alias("probability_before"))
     before.write.mode("overwrite").parquet(f"{model_dir}/scores_before")
     trained.scorer.save(f"{model_dir}/scorer")
+    trained.release()
 
     other = spark.newSession()
     loaded = fm.FraudScorer.load(other, f"{model_dir}/scorer")
@@ -163,6 +164,7 @@ def run_fraud_training(
     if promoted:
         trained.scorer.save(f"{work_dir}/champion")
     scored_test.unpersist()
+    trained.release()
     return spark.createDataFrame(
         [(run_id, float(test_auc), float(mean), champion_id, p_value, promoted)],
         "run_id string, test_auc double, roc_auc_mean double, champion_run_id string, p_value double, promoted boolean",
@@ -178,6 +180,7 @@ def score_requests_model(spark: SparkSession, base_dir: str, model_dir: str | No
     model_dir = model_dir or new_work_dir(spark, "request-model")
     trained = fm.train_fraud_classifier(base_rows(spark, base_dir))
     trained.scorer.save(model_dir)
+    trained.release()
     model = PipelineModel.load(f"{model_dir}/pipeline")
     checked = rq.validate_requests(score_requests(spark, base_dir))
     valid = fm.apply_classifier(model, checked.where(F.col("error").isNull()))
