@@ -101,20 +101,16 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def _written_outputs(spark: SparkSession, out_dir: str, output_root: str) -> DataFrame | None:
-    """Output paths of the (feed, day) datasets this job already wrote into ``out_dir``."""
+    """Output paths of the files this job already cleaned, from its small per-file audit table.
+
+    The audit is appended after the data of a run is written, so a run that
+    stopped in between is simply cleaned again, replacing its own partitions.
+    """
     try:
-        done = spark.read.parquet(f"{out_dir}/data").select("feed", "source_date").distinct()
+        audited = spark.read.parquet(f"{out_dir}/audit").select("file_path").distinct()
     except AnalysisException:
         return None
-    return done.select(
-        F.concat(
-            F.lit(output_root.rstrip("/") + "/"),
-            F.col("feed"),
-            F.lit("/"),
-            F.date_format("source_date", "yyyy-MM-dd"),
-            F.lit(".parquet"),
-        ).alias("path")
-    )
+    return audited.select(raw_files.output_path_of(F.col("file_path"), output_root).alias("path"))
 
 
 def run_clean_daily_files(
