@@ -27,13 +27,14 @@ def running_totals(
     prefix: str = "cum_",
     with_next: bool = False,
 ) -> DataFrame:
-    """One row per group and order value with the summed ``c`` and ``cum_<c>``.
+    """Add ``cum_<c>`` and ``total_<c>`` to a table with one row per group and order value.
 
     ``cum_<c>`` is the sum of ``c`` over the group's rows with ``order_col``
-    at or below this value (inclusive).  With ``with_next``,
-    ``next_<order_col>`` is the next larger value of the group (NULL for the
-    largest), found the same way: inside the range, else the first value of
-    the following non-empty range.
+    at or below this value (inclusive); ``total_<c>`` is the group's sum.
+    With ``with_next``, ``next_<order_col>`` is the next larger value of the
+    group (NULL for the largest), found the same way: inside the range, else
+    the first value of the following non-empty range.  Aggregate first: the
+    input must not repeat an order value within a group.
     """
     group_cols = list(group_cols)
     keyed = df if group_cols else df.withColumn(_GROUP, F.lit(0))
@@ -50,34 +51,30 @@ def running_totals(
             F.coalesce(F.size(F.filter(F.col("__rt_bounds"), lambda b: b < F.col(order_col))), F.lit(0)),
         ).drop("__rt_bounds")
 
-    # Totals per range and order value, then offsets over the ranges (a small table).
-    per_value = tagged.groupBy(*keys, "__rt_range", order_col).agg(
-        *[F.sum(c).alias(f"__rt_v_{c}") for c in sum_cols]
+    # Per range: its sums and first value; then offsets and group totals over the ranges (a small table).
+    range_totals = tagged.groupBy(*keys, "__rt_range").agg(
+        *[F.sum(c).alias(f"__rt_r_{c}") for c in sum_cols],
+        F.min(order_col).alias("__rt_start"),
     )
-    range_totals = per_value.groupBy(*keys, "__rt_range").agg(
-        *[F.sum(f"__rt_v_{c}").alias(f"__rt_r_{c}") for c in sum_cols]
-    )
-    before = Window.partitionBy(*keys).orderBy("__rt_range").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = Window.partitionBy(*keys).orderBy("__rt_range")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
     offsets = range_totals.select(
         *keys,
         "__rt_range",
         *[F.coalesce(F.sum(f"__rt_r_{c}").over(before), F.lit(0)).alias(f"__rt_o_{c}") for c in sum_cols],
+        *[F.sum(f"__rt_r_{c}").over(whole).alias(f"total_{c}") for c in sum_cols],
+        F.lead("__rt_start").over(ordered).alias("__rt_next_start"),
     )
-    if with_next:
-        starts = per_value.groupBy(*keys, "__rt_range").agg(F.min(order_col).alias("__rt_start"))
-        following = Window.partitionBy(*keys).orderBy("__rt_range")
-        starts = starts.select(*keys, "__rt_range", F.lead("__rt_start").over(following).alias("__rt_next_start"))
-        offsets = offsets.join(starts, keys + ["__rt_range"], "inner")
     in_range = Window.partitionBy(*keys, "__rt_range").orderBy(order_col)
     upto = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     extra = []
     if with_next:
         extra = [F.coalesce(F.lead(order_col).over(in_range), F.col("__rt_next_start")).alias(f"next_{order_col}")]
-    out = per_value.join(offsets, keys + ["__rt_range"], "inner").select(
-        *keys,
-        order_col,
-        *[F.col(f"__rt_v_{c}").alias(c) for c in sum_cols],
-        *[(F.col(f"__rt_o_{c}") + F.sum(f"__rt_v_{c}").over(upto)).alias(f"{prefix}{c}") for c in sum_cols],
+    out = tagged.join(offsets, keys + ["__rt_range"], "inner").select(
+        *[c for c in tagged.columns if c != "__rt_range"],
+        *[(F.col(f"__rt_o_{c}") + F.sum(c).over(upto)).alias(f"{prefix}{c}") for c in sum_cols],
+        *[f"total_{c}" for c in sum_cols],
         *extra,
     )
     return out.drop(_GROUP) if not group_cols else out

@@ -63,9 +63,10 @@ def _all_pairs(counts: DataFrame, batches: Sequence[str], columns: Sequence[str]
 def ks_test(counts: DataFrame, batches: Sequence[str], columns: Sequence[str], alpha: float = 0.05) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov: D = max |F_batch - F_base|, asymptotic p-value, drift at p < alpha."""
     sub = counts.where(F.col("column_name").isin(list(columns)))
-    cum = running_totals(sub, "value", ["n_ref", "n_cur"], KEYS)
-    totals = sub.groupBy(*KEYS).agg(F.sum("n_ref").alias("m"), F.sum("n_cur").alias("n"))
-    gaps = cum.join(totals, KEYS).groupBy(*KEYS, "n", "m").agg(
+    cum = running_totals(sub, "value", ["n_ref", "n_cur"], KEYS).withColumnsRenamed(
+        {"total_n_ref": "m", "total_n_cur": "n"}
+    )
+    gaps = cum.groupBy(*KEYS, "n", "m").agg(
         F.max(F.abs(F.col("cum_n_cur") / F.col("n") - F.col("cum_n_ref") / F.col("m"))).alias("d")
     )
     out = _all_pairs(counts, batches, columns).join(gaps, KEYS, "left")
@@ -126,24 +127,27 @@ def categorical_test(
 def wasserstein_normed(counts: DataFrame, batches: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """1-Wasserstein distance between the empirical distributions over the baseline's population deviation."""
     sub = counts.where(F.col("column_name").isin(list(columns)))
-    cum = running_totals(sub, "value", ["n_ref", "n_cur"], KEYS, with_next=True)
-    totals = sub.groupBy(*KEYS).agg(
-        F.sum("n_ref").alias("m"),
-        F.sum("n_cur").alias("n"),
-        F.sum(F.col("n_ref") * F.col("value")).alias("s1"),
-        F.sum(F.col("n_ref") * F.col("value") * F.col("value")).alias("s2"),
+    moments = sub.withColumns(
+        {"s1": F.col("n_ref") * F.col("value"), "s2": F.col("n_ref") * F.col("value") * F.col("value")}
     )
-    step = F.abs(F.col("cum_n_cur") / F.col("n") - F.col("cum_n_ref") / F.col("m")) * (
+    cum = running_totals(moments, "value", ["n_ref", "n_cur", "s1", "s2"], KEYS, with_next=True)
+    step = F.abs(F.col("cum_n_cur") / F.col("total_n_cur") - F.col("cum_n_ref") / F.col("total_n_ref")) * (
         F.col("next_value") - F.col("value")
     )
-    dist = cum.join(totals, KEYS).groupBy(*KEYS).agg(F.coalesce(F.sum(step), F.lit(0.0)).alias("w"))
+    totals = cum.groupBy(*KEYS).agg(
+        F.first("total_n_ref").alias("m"),
+        F.first("total_n_cur").alias("n"),
+        F.first("total_s1").alias("s1"),
+        F.first("total_s2").alias("s2"),
+        F.coalesce(F.sum(step), F.lit(0.0)).alias("w"),
+    )
     var_pop = F.col("s2") / F.col("m") - (F.col("s1") / F.col("m")) ** 2
     std = F.sqrt(F.greatest(var_pop, F.lit(0.0)))
     ok = (F.col("n") > 0) & (F.col("m") > 0)
     # A deviation that is zero up to rounding means a constant baseline.
     scale = F.greatest(F.abs(F.col("s1") / F.col("m")), F.lit(1.0))
     score = F.when(ok & (std > scale * F.lit(1e-12)), F.col("w") / std)
-    out = _all_pairs(counts, batches, columns).join(totals.join(dist, KEYS), KEYS, "left")
+    out = _all_pairs(counts, batches, columns).join(totals, KEYS, "left")
     return out.select(*KEYS, F.lit("wasserstein").alias("method"), score.alias("score"))
 
 
@@ -195,12 +199,12 @@ def anderson_darling(
     [0.001, 0.25].  Drift when p < ``threshold``; a pooled-constant or empty
     column gives NULL and no drift.
     """
-    sub = counts.where(F.col("column_name").isin(list(columns))).withColumn("l", F.col("n_ref") + F.col("n_cur"))
-    cum = running_totals(sub, "value", ["n_ref", "n_cur", "l"], KEYS)
-    totals = sub.groupBy(*KEYS).agg(
-        F.sum("n_ref").alias("n1"), F.sum("n_cur").alias("n2"), F.count("*").alias("distinct_values")
+    sub = counts.where(F.col("column_name").isin(list(columns))).withColumns(
+        {"l": F.col("n_ref") + F.col("n_cur"), "one": F.lit(1)}
+    )
+    j = running_totals(sub, "value", ["n_ref", "n_cur", "l", "one"], KEYS).withColumnsRenamed(
+        {"total_n_ref": "n1", "total_n_cur": "n2", "total_one": "distinct_values"}
     )
-    j = cum.join(totals, KEYS)
     big_n = (F.col("n1") + F.col("n2")).cast("double")
     b = F.col("cum_l") - F.col("l") / 2.0
     denom = b * (big_n - b) - big_n * F.col("l") / 4.0

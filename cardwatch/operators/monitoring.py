@@ -148,9 +148,8 @@ def exact_quantiles(values: DataFrame, group_cols: Sequence[str], value_col: str
     group_cols = list(group_cols)
     counts = values.groupBy(*group_cols, value_col).agg(F.count("*").alias("__c"))
     cum = running_totals(counts, value_col, ["__c"], group_cols)
-    totals = counts.groupBy(*group_cols).agg(F.sum("__c").alias("__n"))
-    grid = cum.join(totals, group_cols).withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
-    reached = grid.where(F.col("cum___c") / F.col("__n") >= F.col("q"))
+    grid = cum.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs])))
+    reached = grid.where(F.col("cum___c") / F.col("total___c") >= F.col("q"))
     return reached.groupBy(*group_cols, "q").agg(F.min(value_col).alias("quantile"))
 
 
