@@ -20,7 +20,7 @@ from cardwatch.functions.stats import (
     anderson_p_udf,
     anderson_t_udf,
     chi2_p_udf,
-    kolmogorov_p_udf,
+    kolmogorov_p,
     nan_to_null,
     normal_p_udf,
 )
@@ -72,7 +72,7 @@ def ks_test(counts: DataFrame, batches: Sequence[str], columns: Sequence[str], a
     out = _all_pairs(counts, batches, columns).join(gaps, KEYS, "left")
     ok = (F.col("n") > 0) & (F.col("m") > 0)
     lam = F.col("d") * F.sqrt(F.col("n") * F.col("m") / (F.col("n") + F.col("m")))
-    p = F.when(ok, nan_to_null(kolmogorov_p_udf(lam.cast("double"))))
+    p = F.when(ok, kolmogorov_p(lam.cast("double")))
     return out.select(
         *KEYS,
         F.when(ok, F.col("d")).alias("statistic"),

@@ -179,3 +179,11 @@ def test_dataset_drift_follows_per_column_tests(spark, sf001):
     for r in chosen:
         expected[r["batch"]] = expected.get(r["batch"], 0) + int(bool(r["drifted"]))
     assert out == {b: expected.get(b, 0) for b in monitoring.BATCHES}
+
+
+def test_kolmogorov_expression_matches_series(spark):
+    lams = [0.0, 0.05, 0.3, 0.7, 0.99, 1.0, 1.2, 1.36, 2.0, 5.0]
+    df = spark.createDataFrame([(x,) for x in lams], "lam double")
+    got = [r[0] for r in df.select(stats.kolmogorov_p(F.col("lam"))).collect()]
+    for lam, p in zip(lams, got):
+        assert abs(p - stats.kolmogorov_sf(lam)) < 1e-12, lam
