@@ -16,6 +16,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _GROUP = "__rt_group"
+# Up to this many groups, the range boundaries are read once and reused as a literal table.
+MAX_FIXED_GROUPS = 10000
+
+
+def _fixed(bounds: DataFrame) -> DataFrame:
+    """The boundaries as a table computed once.
+
+    An approximate percentile can come out slightly differently when a lost
+    task is recomputed; reading the boundaries once makes every branch of the
+    plan, and every retry, cut the values at the same points.  The table has
+    at most ``MAX_FIXED_GROUPS`` rows of ``ranges - 1`` values; with more
+    groups the boundaries stay a lazy join.
+    """
+    rows = bounds.limit(MAX_FIXED_GROUPS + 1).collect()
+    if len(rows) > MAX_FIXED_GROUPS:
+        return bounds
+    return F.broadcast(bounds.sparkSession.createDataFrame(rows, bounds.schema))
 
 
 def running_totals(
@@ -46,6 +63,7 @@ def running_totals(
         bounds = keyed.groupBy(*keys).agg(
             F.percentile_approx(F.col(order_col), probs, 10000).alias("__rt_bounds")
         )
+        bounds = _fixed(bounds)
         tagged = keyed.join(bounds, keys, "left").withColumn(
             "__rt_range",
             F.coalesce(F.size(F.filter(F.col("__rt_bounds"), lambda b: b < F.col(order_col))), F.lit(0)),
