@@ -256,3 +256,22 @@ def test_counter_state_handles_late_reset():
     late = pd.DataFrame({"received_us": [25], "request_id": [9], "is_reset": [True], "pred": [0]})
     out = list(jobs.update_counters(("r",), iter([late]), st))[0]
     assert out.loc[0, "alert_count"] == 1 and out.loc[0, "requests"] == 4 and out.loc[0, "zero_answered"] == 3
+
+
+def test_watermark_dedupe_keeps_each_id_once(spark, sf001, raw):
+    work = tempfile.mkdtemp(prefix="wm-")
+    land_topic_files(read_table(spark, sf001, "tx_messages"), f"{work}/topic", max_records_per_file=1000)
+    rows, _ = msg.clean_messages(read_topic_files(spark, f"{work}/topic"))
+    query = (
+        msg.dedupe_within_watermark(rows, "1000 days")
+        .writeStream.format("parquet")
+        .option("path", f"{work}/out")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    out = spark.read.parquet(f"{work}/out")
+    ids = [r["transaction_id"] for r in out.select("transaction_id").collect()]
+    assert len(ids) == len(set(ids))
+    assert set(ids) == set(_reference_clean(raw))
