@@ -20,6 +20,18 @@ _GROUP = "__rt_group"
 MAX_FIXED_GROUPS = 10000
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """The already aggregated input, written once to the shared checkpoint folder when there is one.
+
+    The boundaries and the running totals both read it, so the work before
+    it (scans, de-duplication, scoring) runs once instead of twice, and a
+    lost executor never needs it recomputed.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def _fixed(bounds: DataFrame) -> DataFrame:
     """The boundaries as a table computed once.
 
@@ -54,6 +66,8 @@ def running_totals(
     input must not repeat an order value within a group.
     """
     group_cols = list(group_cols)
+    if ranges > 1:
+        df = _saved(df)
     keyed = df if group_cols else df.withColumn(_GROUP, F.lit(0))
     keys = group_cols if group_cols else [_GROUP]
     if ranges <= 1:
