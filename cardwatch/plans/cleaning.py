@@ -134,7 +134,9 @@ def run_clean_daily_files(
         done = done.unionByName(written)
     pending = raw_files.pending_inputs(inputs, done).select("file_path")
     todo = lines.join(pending, "file_path", "left_semi")
-    cleaned = clean_lines(todo)
+    # Rebalancing by dataset lets adaptive execution write a few right-sized files per feed and day
+    # (splitting a very large day) instead of one small file per task in every partition.
+    cleaned = clean_lines(todo).hint("rebalance", "feed", "source_date")
     (
         cleaned.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
