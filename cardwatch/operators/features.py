@@ -41,6 +41,7 @@ def point_in_time_join(
     spine_time: str,
     prefix: str = "",
     feature_time_alias: str = "feature_ts",
+    bucket_seconds: int | None = None,
 ) -> DataFrame:
     """As-of join: for each spine row, the newest feature row of its entity in ``[t - ttl, t]``.
 
@@ -50,11 +51,15 @@ def point_in_time_join(
     Spine rows are kept one for one, repeats included.
 
     Spine and feature rows are unioned and scanned by one window per entity
-    and time bucket of the TTL's length; each feature row is also copied into
-    the following bucket, which is all a lookup can reach.  A busy entity is
-    therefore split across as many tasks as its data has buckets.
+    and time bucket (the TTL's length unless ``bucket_seconds`` is smaller);
+    each feature row is also copied into the following buckets its TTL
+    reaches, which is all a lookup can see.  A busy entity is therefore split
+    across as many tasks as its data has buckets; smaller buckets split it
+    further at the cost of more copies of the feature rows.
     """
-    bucket_us = view.ttl_seconds * 1_000_000
+    bucket_s = min(bucket_seconds or view.ttl_seconds, view.ttl_seconds)
+    bucket_us = bucket_s * 1_000_000
+    reach = -(-view.ttl_seconds // bucket_s)
     ttl = F.make_dt_interval(secs=F.lit(view.ttl_seconds))
     order_cols = _order_cols(view)
     feat_struct = F.struct(
@@ -68,7 +73,7 @@ def point_in_time_join(
         feat_struct.alias("__feat"),
     ).where(F.col("__key").isNotNull() & F.col("__ts").isNotNull())
     first_bucket = F.floor(F.unix_micros(F.col("__ts")) / F.lit(bucket_us))
-    f_rows = f_rows.withColumn("__bucket", F.explode(F.array(first_bucket, first_bucket + 1)))
+    f_rows = f_rows.withColumn("__bucket", F.explode(F.array(*[first_bucket + i for i in range(reach + 1)])))
 
     spine_cols = spine.columns
     s_rows = spine.select(

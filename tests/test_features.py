@@ -83,3 +83,16 @@ def test_feature_log_appends(spark, sf001):
     first = features.feature_service_retrieval(spark, sf001, log).count()
     second = features.feature_service_retrieval(spark, sf001, log).count()
     assert second == 2 * first
+
+
+def test_finer_buckets_give_the_same_lookup(spark, sf001):
+    from cardwatch.sources.tables import read_table
+
+    spine = read_table(spark, sf001, "entity_spine")
+    orders = read_table(spark, sf001, "order_features")
+    cols = ["customer_id", "event_timestamp", "tax_value", "feature_ts", "order_qty_cnt", "order_cost_with_tax_amt"]
+    daily = fs.point_in_time_join(spine, orders, features.DAILY_VIEW, "customer_id", "event_timestamp").select(*cols)
+    hourly_buckets = fs.point_in_time_join(
+        spine, orders, features.DAILY_VIEW, "customer_id", "event_timestamp", bucket_seconds=3600 * 5
+    ).select(*cols)
+    assert daily.exceptAll(hourly_buckets).count() == 0 and hourly_buckets.exceptAll(daily).count() == 0
