@@ -131,6 +131,46 @@ def _read_batches(spark: SparkSession, path: str, schema: str | None = None) ->
         return spark.createDataFrame([], schema)
 
 
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame] | None:
+    try:
+        versions = spark.read.parquet(f"{out_dir}/compacted").select("upto").distinct().collect()
+    except Exception:
+        return None
+    if not versions:
+        return None
+    upto = max(r["upto"] for r in versions)
+    return upto, spark.read.parquet(f"{out_dir}/compacted/upto={upto}")
+
+
+def current_candidates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Kept rows so far: the latest compacted snapshot plus the batches written after it."""
+    candidates = spark.read.parquet(f"{out_dir}/candidates")
+    snapshot = _latest_snapshot(spark, out_dir)
+    if snapshot is None:
+        return candidates.drop("batch_id")
+    upto, rows = snapshot
+    newer = candidates.where(F.col("batch_id") > upto).drop("batch_id")
+    return rows.unionByName(newer, allowMissingColumns=True)
+
+
+def compact_candidates(spark: SparkSession, out_dir: str) -> int:
+    """Fold every batch written so far into one snapshot with the earliest row per transaction id.
+
+    The snapshot is a new folder named by the last batch it covers, so a
+    failed compaction leaves the previous one in use; the final views then
+    read the snapshot and only the batches after it.
+    """
+    candidates = spark.read.parquet(f"{out_dir}/candidates")
+    upto = candidates.agg(F.max("batch_id")).first()[0]
+    snapshot = _latest_snapshot(spark, out_dir)
+    since = snapshot[0] if snapshot else -1
+    rows = candidates.where((F.col("batch_id") > since) & (F.col("batch_id") <= upto)).drop("batch_id")
+    if snapshot:
+        rows = snapshot[1].unionByName(rows, allowMissingColumns=True)
+    msg.earliest_per_transaction(rows).write.mode("overwrite").parquet(f"{out_dir}/compacted/upto={upto}")
+    return upto
+
+
 def published(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every keyed output record published by the scoring batches."""
     return spark.read.parquet(f"{out_dir}/candidates").select("key", "value")
@@ -145,7 +185,7 @@ def batch_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def final_clean(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per transaction id over the whole stream: the earliest message, then lower partition and offset."""
-    candidates = spark.read.parquet(f"{out_dir}/candidates").select(*TX_COLUMNS, "timestamp", "partition", "offset")
+    candidates = current_candidates(spark, out_dir).select(*TX_COLUMNS, "timestamp", "partition", "offset")
     return msg.earliest_per_transaction(candidates).select(*TX_COLUMNS, "partition", "offset")
 
 
@@ -157,7 +197,7 @@ def final_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def final_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     """The prediction of each transaction's kept message (earliest), one per transaction id."""
-    preds = spark.read.parquet(f"{out_dir}/candidates").drop("batch_id")
+    preds = current_candidates(spark, out_dir)
     best = preds.groupBy("transaction_id").agg(
         F.min(F.struct("timestamp", "partition", "offset", "prediction", "probability")).alias("b")
     )

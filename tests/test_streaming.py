@@ -275,3 +275,21 @@ def test_watermark_dedupe_keeps_each_id_once(spark, sf001, raw):
     ids = [r["transaction_id"] for r in out.select("transaction_id").collect()]
     assert len(ids) == len(set(ids))
     assert set(ids) == set(_reference_clean(raw))
+
+
+def test_compaction_keeps_the_final_views(spark, sf001, raw):
+    work = tempfile.mkdtemp(prefix="compact-")
+    topic = read_table(spark, sf001, "tx_messages")
+    cut = topic.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    land_topic_files(topic.where(F.col("timestamp") <= cut), f"{work}/topic", max_records_per_file=900)
+    profile = streams.saved_profile(spark, sf001, work)
+    writer = jobs.TransactionBatchWriter(f"{work}/out", scorer=lambda rows: jobs.score_fixed(rows, profile))
+    jobs.run_transaction_stream(read_topic_files(spark, f"{work}/topic"), writer, f"{work}/checkpoint")
+    jobs.compact_candidates(spark, f"{work}/out")
+    land_topic_files(topic.where(F.col("timestamp") > cut), f"{work}/topic", max_records_per_file=900, mode="append")
+    jobs.run_transaction_stream(read_topic_files(spark, f"{work}/topic"), writer, f"{work}/checkpoint")
+    _check_clean(jobs.final_clean(spark, f"{work}/out").collect(), _reference_clean(raw))
+    preds = jobs.final_predictions(spark, f"{work}/out")
+    assert preds.count() == preds.select("transaction_id").distinct().count() == len(_reference_clean(raw))
+    jobs.compact_candidates(spark, f"{work}/out")
+    _check_clean(jobs.final_clean(spark, f"{work}/out").collect(), _reference_clean(raw))
