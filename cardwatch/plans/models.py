@@ -46,7 +46,7 @@ def _score_test(trained: fm.TrainedFraudModel) -> DataFrame:
 
 
 def lr_reference_preset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The reference settings (one iteration, regularisation 0.2, mixing 0.8), scored on the test rows."""
+    """The legacy preset (one iteration, regularisation 0.2, mixing 0.8), scored on the test rows."""
     trained = fm.train_fraud_classifier(base_rows(spark, base_dir), fm.REFERENCE_PRESET)
     return _score_test(trained).select("transaction_id", "probability", "prediction")
 

@@ -103,7 +103,7 @@ def raw(spark, sf001):
     return read_table(spark, sf001, "tx_messages").collect()
 
 
-def test_decode_matches_reference(spark, sf001, raw):
+def test_decode_matches_rules(spark, sf001, raw):
     got = {(r["partition"], r["offset"]): r for r in streams.decode_messages(spark, sf001).collect()}
     expected = {}
     for r in raw:
@@ -121,7 +121,7 @@ def test_decode_matches_reference(spark, sf001, raw):
                 assert g[name] == v, (k, name, g[name], v)
 
 
-def test_quarantine_matches_reference(spark, sf001, raw):
+def test_quarantine_matches_rules(spark, sf001, raw):
     got = {(r["partition"], r["offset"]): r["reason"] for r in streams.quarantine_bad_messages(spark, sf001).collect()}
     expected = {}
     for r in raw:
@@ -131,7 +131,7 @@ def test_quarantine_matches_reference(spark, sf001, raw):
     assert got == expected
 
 
-def _reference_clean(raw):
+def _expected_clean(raw):
     best = {}
     for r in raw:
         reason, row = ref_clean(r["value"])
@@ -152,9 +152,9 @@ def _check_clean(rows, expected):
             assert got[tid][k] == v, (tid, k, got[tid][k], v)
 
 
-def test_clean_stream_matches_reference(spark, sf001, raw):
+def test_clean_stream_matches_rules(spark, sf001, raw):
     out = streams.stream_clean_messages(spark, sf001, tempfile.mkdtemp(prefix="clean-"))
-    _check_clean(out.collect(), _reference_clean(raw))
+    _check_clean(out.collect(), _expected_clean(raw))
 
 
 def test_clean_stream_resumes_without_loss_or_repeats(spark, sf001, raw):
@@ -171,7 +171,7 @@ def test_clean_stream_resumes_without_loss_or_repeats(spark, sf001, raw):
     batches = spark.read.parquet(f"{work}/out/throughput")
     assert first_batches > 1 and batches.count() > first_batches
     assert batches.agg(F.sum("records")).first()[0] == len(raw)
-    _check_clean(jobs.final_clean(spark, f"{work}/out").collect(), _reference_clean(raw))
+    _check_clean(jobs.final_clean(spark, f"{work}/out").collect(), _expected_clean(raw))
     assert batches.where(F.col("records") > 700).count() == 0
 
 
@@ -274,7 +274,7 @@ def test_watermark_dedupe_keeps_each_id_once(spark, sf001, raw):
     out = spark.read.parquet(f"{work}/out")
     ids = [r["transaction_id"] for r in out.select("transaction_id").collect()]
     assert len(ids) == len(set(ids))
-    assert set(ids) == set(_reference_clean(raw))
+    assert set(ids) == set(_expected_clean(raw))
 
 
 def test_compaction_keeps_the_final_views(spark, sf001, raw):
@@ -288,8 +288,8 @@ def test_compaction_keeps_the_final_views(spark, sf001, raw):
     jobs.compact_candidates(spark, f"{work}/out")
     land_topic_files(topic.where(F.col("timestamp") > cut), f"{work}/topic", max_records_per_file=900, mode="append")
     jobs.run_transaction_stream(read_topic_files(spark, f"{work}/topic"), writer, f"{work}/checkpoint")
-    _check_clean(jobs.final_clean(spark, f"{work}/out").collect(), _reference_clean(raw))
+    _check_clean(jobs.final_clean(spark, f"{work}/out").collect(), _expected_clean(raw))
     preds = jobs.final_predictions(spark, f"{work}/out")
-    assert preds.count() == preds.select("transaction_id").distinct().count() == len(_reference_clean(raw))
+    assert preds.count() == preds.select("transaction_id").distinct().count() == len(_expected_clean(raw))
     jobs.compact_candidates(spark, f"{work}/out")
-    _check_clean(jobs.final_clean(spark, f"{work}/out").collect(), _reference_clean(raw))
+    _check_clean(jobs.final_clean(spark, f"{work}/out").collect(), _expected_clean(raw))
