@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from cardwatch.session import new_work_dir
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once below the shared checkpoint folder and read it back.
+
+    Later steps start from the files, so the work before them runs once and
+    a lost executor costs only its own unfinished tasks.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
