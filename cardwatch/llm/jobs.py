@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import language, mixing, near_duplicates, packing, quality, token_files
+from cardwatch.llm import (
+    language,
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    quality,
+    token_files,
+)
 from cardwatch.llm.tokens import default_tokenizer
 from cardwatch.llm.work import saved
 from cardwatch.session import new_work_dir
@@ -63,3 +73,40 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.fit_languages(docs.where(_fold(4) != 2))
     found = language.identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans; the basic kinds also as a digest."""
+    found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    basic = F.filter("spans", lambda span: span["basic"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(basic, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listed(basic), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def license_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License statements in every document: exact ones with their places, and the labels of all rules."""
+    found = licenses.scan_licenses(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    exact = F.filter("finds", lambda find: find["rank"] == 0)
+    labels = lambda finds: F.array_join(F.array_sort(F.array_distinct(F.transform(finds, lambda f: f["label"]))), ",")
+    starts = F.transform(exact, lambda find: find["start"].cast("long"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(exact).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(exact).alias("base_labels"),
+        labels(F.col("finds")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("finds", lambda find: find["weight"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return neighbours.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
