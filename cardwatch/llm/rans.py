@@ -13,8 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LANES = 1024
-STRIDE = 512
+LANES = 4096
+STRIDE = 128
 PRECISION = 22
 _LOW = np.uint64(1 << 32)
 _WORD = np.uint64(32)

@@ -52,11 +52,12 @@ def id_counts(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), ID_TYPE))
-                if len(found) > len(counts):
-                    counts = np.pad(counts, (0, len(found) - len(counts)))
-                counts[: len(found)] += found
+            _, places, data = batch.column(0).buffers()
+            ends = np.frombuffer(places, np.int32)[batch.column(0).offset :][[0, batch.num_rows]]
+            found = np.bincount(np.frombuffer(data, np.uint8)[ends[0] : ends[1]].view(ID_TYPE))
+            if len(found) > len(counts):
+                counts = np.pad(counts, (0, len(found) - len(counts)))
+            counts[: len(found)] += found
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["id", "n"])
 

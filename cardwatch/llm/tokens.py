@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ID_TYPE = np.dtype("<u4")
-# Unicode white space. A byte-level vocabulary never joins a character before a run of it to the run.
+# Unicode white space. A byte-level vocabulary never joins a character before a run of it to the run,
+# nor a letter to a sign, digit or space after it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_WORD = " ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?![^\x00-@\\[-`{-\x7f])"
+_CHUNK = re.compile(f"{_WORD}|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # Distinct chunks that a worker process remembers before it starts afresh.
-_REMEMBERED = 400_000
+_REMEMBERED = 800_000
 
 
 def default_tokenizer() -> str:
@@ -26,12 +28,11 @@ def default_tokenizer() -> str:
 
 
 class TextEncoder:
-    """Encodes texts chunk by chunk (a word with the white space before it), each distinct chunk once.
+    """Encodes texts chunk by chunk (mostly a word with the space before it), each distinct chunk once.
 
-    Byte-level tokenizers split a text before every run of white space, so
+    Byte-level tokenizers split a text at all places where it is cut here, so
     the ids of the chunks, joined, are the ids of the whole text.  Words
-    repeat, so few chunks reach the tokenizer, and a text of any length
-    needs no more memory than its ids.
+    repeat, so few chunks reach the tokenizer.
     """
 
     def __init__(self, path: str):
@@ -44,19 +45,15 @@ class TextEncoder:
 
     def __call__(self, texts: Sequence[str | None], end_id: int) -> list[bytes]:
         end = np.array([end_id], ID_TYPE).tobytes()
-        return [self._encode(text) + end if text else end for text in texts]
-
-    def _encode(self, text: str) -> bytes:
-        chunks = _CHUNK.findall(text)
-        known = self._known
-        new = [c for c in set(chunks) if c not in known]
-        if new:
-            if len(known) > _REMEMBERED:
-                known.clear()
-                new = list(set(chunks))
-            for chunk, encoded in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[chunk] = np.array(encoded.ids, ID_TYPE).tobytes()
-        return b"".join(map(known.__getitem__, chunks))
+        chunks = [_CHUNK.findall(text) if text else [] for text in texts]
+        every = set().union(*chunks)
+        if len(self._known) + len(every) > _REMEMBERED:
+            self._known.clear()
+        new = list(every - self._known.keys())
+        for chunk, encoded in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
+            self._known[chunk] = np.array(encoded.ids, ID_TYPE).tobytes()
+        ids_of = self._known.__getitem__
+        return [b"".join(map(ids_of, own)) + end for own in chunks]
 
 
 _ENCODERS: dict[str, TextEncoder] = {}
@@ -96,8 +93,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             # Few documents at a time keep long texts from piling up.
-            for at in range(0, batch.num_rows, 2000):
-                rows = batch.slice(at, 2000)
+            for at in range(0, batch.num_rows, 500):
+                rows = batch.slice(at, 500)
                 ids = encoder(rows.column(1).to_pylist(), end_id)
                 sizes = np.fromiter((len(x) // ID_TYPE.itemsize for x in ids), np.int64, len(ids))
                 starts = start + np.cumsum(sizes) - sizes
@@ -119,8 +116,9 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 def part_offsets(rows: DataFrame, size: str) -> DataFrame:
     """Second pass of the prefix sum: for each ``part`` the total of ``size`` over all earlier parts.
 
-    The table has one row per partition, so one task can order it.
+    The table has one row per partition, so one task can order it and every
+    task can hold it: joining it moves no ids.
     """
     totals = rows.groupBy("part").agg(F.sum(size).alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("part_offset"))
+    return F.broadcast(totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("part_offset")))
