@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.work import saved
+from cardwatch.session import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:

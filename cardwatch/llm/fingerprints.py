@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.rows import evaluate_once
-from cardwatch.llm.work import saved
+from cardwatch.session import saved
 
 SUBSETS = 32
 

@@ -17,8 +17,7 @@ from cardwatch.llm import (
     token_files,
 )
 from cardwatch.llm.tokens import default_tokenizer
-from cardwatch.llm.work import saved
-from cardwatch.session import new_work_dir
+from cardwatch.session import new_work_dir, saved
 from cardwatch.sources.tables import read_table
 
 

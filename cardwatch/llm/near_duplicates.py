@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from cardwatch.llm.components import connected_components
 from cardwatch.llm.shingles import mixed, shingle_sets
-from cardwatch.llm.work import saved
+from cardwatch.session import saved
 
 # With 36 bands of 7 a pair of similarity 0.8 shares no band once in 4,000 cases, at 0.85 once in a million.
 BANDS, ROWS = 36, 7

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.tokens import encode_documents, part_offsets
-from cardwatch.llm.work import saved
+from cardwatch.session import saved
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 1024, end_id: int = 0) -> DataFrame:

@@ -98,8 +98,8 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     Spans that overlap become one, named by the first.  Texts without
     personal data, null ones included, stay as they are.
     """
-    found = find_personal_data(docs.drop("spans"))
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    found = evaluate_once(docs.withColumn("__spans", personal_spans(F.coalesce("text", F.lit("")))))
+    ordered = F.array_sort(F.transform("__spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(done: Column, span: Column) -> Column:
@@ -116,5 +116,5 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
         )
 
     end = lambda done: F.concat(done["text"], F.substr("text", done["at"] + 1, F.length("text")))
-    cleaned = F.when(F.size("spans") > 0, F.aggregate(ordered, begin, step, end)).otherwise(F.col("text"))
+    cleaned = F.when(F.size("__spans") > 0, F.aggregate(ordered, begin, step, end)).otherwise(F.col("text"))
     return found.withColumn("text", cleaned).select(*docs.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.shingles import utf8_bytes, word_hashes
-from cardwatch.llm.work import saved
+from cardwatch.session import saved
 
 _BYTES = np.arange(256)
 _CLASSES = [

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from cardwatch.llm import rans
 from cardwatch.llm.tokens import ENCODED, ID_TYPE, encode_documents, part_offsets
-from cardwatch.llm.work import saved
+from cardwatch.session import saved
 
 # Ids of a block; a longer document makes its block longer.
 BLOCK_IDS = 1 << 20
