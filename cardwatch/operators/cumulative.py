@@ -1,11 +1,11 @@
 """Running totals over an ordered column without funnelling a group into one task.
 
-A window ordered over a whole column runs in a single task.  Instead the
-ordered values of each group are cut into ranges at approximate quantiles
-(a bounded list per group), every range is summed on its own, the range
-totals are turned into offsets on that small table, and each row adds its
-offset to the running total inside its range.  A group as large as the whole
-table is therefore spread over ``ranges`` tasks.
+A window ordered over a whole column runs in a single task.  Instead the rows
+are range-partitioned by group and value and saved with the number of their
+partition.  Every range is summed on its own, the range totals are turned
+into offsets on that small table, and each row adds its offset to the running
+total inside its range.  The number of ranges follows the data, and a group as
+large as the whole table is spread over all of them.
 """
 
 from __future__ import annotations
@@ -15,36 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_GROUP = "__rt_group"
-# Up to this many groups, the range boundaries are read once and reused as a literal table.
-MAX_FIXED_GROUPS = 10000
-
-
-def _saved(df: DataFrame) -> DataFrame:
-    """The already aggregated input, written once to the shared checkpoint folder when there is one.
-
-    The boundaries and the running totals both read it, so the work before
-    it (scans, de-duplication, scoring) runs once instead of twice, and a
-    lost executor never needs it recomputed.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+from cardwatch.session import saved
 
-
-def _fixed(bounds: DataFrame) -> DataFrame:
-    """The boundaries as a table computed once.
-
-    An approximate percentile can come out slightly differently when a lost
-    task is recomputed; reading the boundaries once makes every branch of the
-    plan, and every retry, cut the values at the same points.  The table has
-    at most ``MAX_FIXED_GROUPS`` rows of ``ranges - 1`` values; with more
-    groups the boundaries stay a lazy join.
-    """
-    rows = bounds.limit(MAX_FIXED_GROUPS + 1).collect()
-    if len(rows) > MAX_FIXED_GROUPS:
-        return bounds
-    return F.broadcast(bounds.sparkSession.createDataFrame(rows, bounds.schema))
+_GROUP = "__rt_group"
 
 
 def running_totals(
@@ -52,7 +25,6 @@ def running_totals(
     order_col: str,
     sum_cols: Sequence[str],
     group_cols: Sequence[str] = (),
-    ranges: int = 64,
     prefix: str = "cum_",
     with_next: bool = False,
 ) -> DataFrame:
@@ -66,22 +38,11 @@ def running_totals(
     input must not repeat an order value within a group.
     """
     group_cols = list(group_cols)
-    if ranges > 1:
-        df = _saved(df)
     keyed = df if group_cols else df.withColumn(_GROUP, F.lit(0))
     keys = group_cols if group_cols else [_GROUP]
-    if ranges <= 1:
-        tagged = keyed.withColumn("__rt_range", F.lit(0))
-    else:
-        probs = [i / ranges for i in range(1, ranges)]
-        bounds = keyed.groupBy(*keys).agg(
-            F.percentile_approx(F.col(order_col), probs, 10000).alias("__rt_bounds")
-        )
-        bounds = _fixed(bounds)
-        tagged = keyed.join(bounds, keys, "left").withColumn(
-            "__rt_range",
-            F.coalesce(F.size(F.filter(F.col("__rt_bounds"), lambda b: b < F.col(order_col))), F.lit(0)),
-        ).drop("__rt_bounds")
+    ranged = keyed.repartitionByRange(*keys, order_col).withColumn("__rt_range", F.spark_partition_id())
+    # Saved, the ranges stay as they are for every reader and every retried task.
+    tagged = saved(ranged, "running-totals")
 
     # Per range: its sums and first value; then offsets and group totals over the ranges (a small table).
     range_totals = tagged.groupBy(*keys, "__rt_range").agg(

@@ -67,11 +67,11 @@ def ks_test(counts: DataFrame, batches: Sequence[str], columns: Sequence[str], a
         {"total_n_ref": "m", "total_n_cur": "n"}
     )
     gaps = cum.groupBy(*KEYS, "n", "m").agg(
-        F.max(F.abs(F.col("cum_n_cur") / F.col("n") - F.col("cum_n_ref") / F.col("m"))).alias("d")
+        F.max(F.abs(F.try_divide("cum_n_cur", "n") - F.try_divide("cum_n_ref", "m"))).alias("d")
     )
     out = _all_pairs(counts, batches, columns).join(gaps, KEYS, "left")
     ok = (F.col("n") > 0) & (F.col("m") > 0)
-    lam = F.col("d") * F.sqrt(F.col("n") * F.col("m") / (F.col("n") + F.col("m")))
+    lam = F.col("d") * F.sqrt(F.try_divide(F.col("n") * F.col("m"), F.col("n") + F.col("m")))
     p = F.when(ok, kolmogorov_p(lam.cast("double")))
     return out.select(
         *KEYS,
@@ -93,7 +93,7 @@ def categorical_test(
         F.max("value").alias("high"),
     )
     j = sub.join(per, KEYS)
-    expected = F.col("n_ref") / F.col("m") * F.col("n")
+    expected = F.try_divide("n_ref", "m") * F.col("n")
     terms = j.groupBy(*KEYS, "k", "m", "n").agg(
         F.sum(F.try_divide((F.col("n_cur") - expected) ** 2, expected)).alias("chi2"),
         F.max(F.when((expected == 0) & (F.col("n_cur") > 0), 1).otherwise(0)).alias("impossible"),
@@ -101,9 +101,9 @@ def categorical_test(
         F.sum(F.when(F.col("value") == F.col("high"), F.col("n_ref")).otherwise(0)).alias("ref_high"),
     )
     n, m = F.col("n").cast("double"), F.col("m").cast("double")
-    p1, p2 = F.col("cur_high") / n, F.col("ref_high") / m
-    pooled = (F.col("cur_high") + F.col("ref_high")) / (n + m)
-    z = F.try_divide(p1 - p2, F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m)))
+    p1, p2 = F.try_divide("cur_high", n), F.try_divide("ref_high", m)
+    pooled = F.try_divide(F.col("cur_high") + F.col("ref_high"), n + m)
+    z = F.try_divide(p1 - p2, F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), n) + F.try_divide(F.lit(1), m))))
     two = F.col("k") == 2
     ok = (F.col("n") > 0) & (F.col("m") > 0)
     statistic = F.when(F.col("k") == 1, F.lit(0.0)).when(two, z).otherwise(F.col("chi2"))
@@ -131,7 +131,7 @@ def wasserstein_normed(counts: DataFrame, batches: Sequence[str], columns: Seque
         {"s1": F.col("n_ref") * F.col("value"), "s2": F.col("n_ref") * F.col("value") * F.col("value")}
     )
     cum = running_totals(moments, "value", ["n_ref", "n_cur", "s1", "s2"], KEYS, with_next=True)
-    step = F.abs(F.col("cum_n_cur") / F.col("total_n_cur") - F.col("cum_n_ref") / F.col("total_n_ref")) * (
+    step = F.abs(F.try_divide("cum_n_cur", "total_n_cur") - F.try_divide("cum_n_ref", "total_n_ref")) * (
         F.col("next_value") - F.col("value")
     )
     totals = cum.groupBy(*KEYS).agg(
@@ -141,12 +141,12 @@ def wasserstein_normed(counts: DataFrame, batches: Sequence[str], columns: Seque
         F.first("total_s2").alias("s2"),
         F.coalesce(F.sum(step), F.lit(0.0)).alias("w"),
     )
-    var_pop = F.col("s2") / F.col("m") - (F.col("s1") / F.col("m")) ** 2
+    var_pop = F.try_divide("s2", "m") - F.try_divide("s1", "m") ** 2
     std = F.sqrt(F.greatest(var_pop, F.lit(0.0)))
     ok = (F.col("n") > 0) & (F.col("m") > 0)
     # A deviation that is zero up to rounding means a constant baseline.
-    scale = F.greatest(F.abs(F.col("s1") / F.col("m")), F.lit(1.0))
-    score = F.when(ok & (std > scale * F.lit(1e-12)), F.col("w") / std)
+    scale = F.greatest(F.abs(F.try_divide("s1", "m")), F.lit(1.0))
+    score = F.when(ok & (std > scale * F.lit(1e-12)), F.try_divide("w", std))
     out = _all_pairs(counts, batches, columns).join(totals, KEYS, "left")
     return out.select(*KEYS, F.lit("wasserstein").alias("method"), score.alias("score"))
 
@@ -156,7 +156,7 @@ def jensen_shannon(counts: DataFrame, batches: Sequence[str], columns: Sequence[
     sub = counts.where(F.col("column_name").isin(list(columns)))
     per = sub.groupBy(*KEYS).agg(F.sum("n_ref").alias("m"), F.sum("n_cur").alias("n"))
     j = sub.join(per, KEYS)
-    p, q = F.col("n_cur") / F.col("n"), F.col("n_ref") / F.col("m")
+    p, q = F.try_divide("n_cur", "n"), F.try_divide("n_ref", "m")
     mid = (p + q) / 2
 
     def kl_term(x):
@@ -211,15 +211,16 @@ def anderson_darling(
 
     def term(cum_i, count_i, size_i):
         m_i = F.col(cum_i) - F.col(count_i) / 2.0
-        return F.try_divide(F.col("l") * (big_n * m_i - F.col(size_i) * b) ** 2, denom) / F.col(size_i)
+        return F.try_divide(F.col("l") * (big_n * m_i - F.col(size_i) * b) ** 2, denom * F.col(size_i))
 
     sums = j.groupBy(*KEYS, "n1", "n2", "distinct_values").agg(
         F.sum(term("cum_n_ref", "n_ref", "n1") + term("cum_n_cur", "n_cur", "n2")).alias("inner")
     )
     n_all = (F.col("n1") + F.col("n2")).cast("double")
-    a2 = (n_all - 1) / (n_all * n_all) * F.col("inner")
+    a2 = F.try_divide(n_all - 1, n_all * n_all) * F.col("inner")
     ok = (F.col("n1") > 0) & (F.col("n2") > 0) & (F.col("distinct_values") >= 2)
-    args = (a2, n_all, F.col("n1").cast("double"), F.col("n2").cast("double"))
+    # The function runs on every row, also where its result is not used.
+    args = [F.when(ok, x) for x in (a2, n_all, F.col("n1").cast("double"), F.col("n2").cast("double"))]
     stat = F.when(ok, nan_to_null(anderson_t_udf(*args)))
     p = F.when(ok, nan_to_null(anderson_p_udf(*args)))
     out = _all_pairs(counts, batches, columns).join(sums, KEYS, "left")

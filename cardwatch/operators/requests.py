@@ -32,10 +32,6 @@ def dedupe_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
 def _terminal_value(sub: Column) -> Column:
     """A JSON integer, a number with zero fraction, or a string of ASCII digits, in 64-bit range."""
     kind = F.schema_of_variant(sub)
@@ -43,7 +39,8 @@ def _terminal_value(sub: Column) -> Column:
     as_dec = F.try_variant_get(sub, "$", "decimal(38,10)")
     as_double = F.try_variant_get(sub, "$", "double")
     numeric = kind.rlike(_NUMBER_TYPES)
-    whole_decimal = as_dec.isNotNull() & (as_dec == F.floor(as_dec))
+    # A decimal is cut to ten places, so the double has to be whole as well.
+    whole_decimal = as_dec.isNotNull() & (as_dec == F.floor(as_dec)) & (as_double == F.floor(as_double))
     whole_double = as_double.isNotNull() & (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(9.3e18))
     from_number = F.when(
         numeric & (whole_decimal | (as_dec.isNull() & whole_double)), F.try_variant_get(sub, "$", "bigint")
@@ -64,20 +61,21 @@ def _float_value(sub: Column) -> Column:
 def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Typed features and an error code per request.
 
-    The body must be a standard JSON object (``NaN``, truncated text, text
-    after the object and repeated keys are ``invalid_json``).  Fields are
+    The body must be one standard JSON object: it is read as the only element
+    of an array, so ``NaN``, truncated text and text after the object are
+    ``invalid_json``, while other keys may be there and repeat.  Fields are
     checked in order; the first absent or null one gives ``missing:FIELD``,
     the first of the wrong type ``invalid:FIELD``.  Invalid requests carry
     NULL features.
     """
-    v = F.try_parse_json(F.col(body))
+    fields = ", ".join(f"{name}: variant" for name in REQUEST_FIELDS)
+    v = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<struct<{fields}>>", {"allowNonNumericNumbers": "false"})
     parsed = evaluate_once(requests.withColumn("__v", v))
-    subs = {name: _field(F.col("__v"), name) for name in REQUEST_FIELDS}
+    subs = {name: F.try_element_at("__v", F.lit(1))[name] for name in REQUEST_FIELDS}
     values = {"terminal_id": _terminal_value(subs["terminal_id"])}
     values.update({name: _float_value(subs[name]) for name in FLOAT_FIELDS})
-    is_object = F.coalesce(F.schema_of_variant(F.col("__v")).startswith("OBJECT"), F.lit(False)) & F.col(body).rlike(
-        r"\}\s*\z"
-    )
+    one_object = (F.size("__v") == 1) & F.try_element_at("__v", F.lit(1)).isNotNull()
+    is_object = F.coalesce(one_object & F.col(body).rlike(r"^\s*\{"), F.lit(False))
     error = F.when(~is_object, F.lit("invalid_json"))
     for name in REQUEST_FIELDS:
         sub = subs[name]

@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from cardwatch.functions.rows import evaluate_once
 from cardwatch.operators.transactions import SCHEMA_ORDER, dedupe_by_key, is_complete
 from cardwatch.schemas import TX_COLUMNS
-from cardwatch.session import new_work_dir
+from cardwatch.session import new_work_dir, saved
 from cardwatch.sources import raw_files
 from cardwatch.sources.tables import read_table
 
@@ -133,6 +133,9 @@ def run_clean_daily_files(
     if written is not None:
         done = done.unionByName(written)
     pending = raw_files.pending_inputs(inputs, done).select("file_path")
+    pending = saved(pending, "pending-files")
+    if pending.isEmpty():
+        return clean_lines(lines.where(F.lit(False))).drop("feed")
     todo = lines.join(pending, "file_path", "left_semi")
     # Rebalancing by dataset lets adaptive execution write a few right-sized files per feed and day
     # (splitting a very large day) instead of one small file per task in every partition.

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import features as fs
 from cardwatch.session import new_work_dir
+from cardwatch.sources.snapshot import latest_version, snapshot_table
 from cardwatch.sources.tables import read_table
 
 ORDER_FEATURES = ["order_qty_cnt", "order_cost_with_tax_amt"]
@@ -71,12 +73,13 @@ def retrieve_daily_bundle(spine: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def feature_service_retrieval(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
-    """Serve the daily bundle and append what was served to a feature log table."""
+    """Serve the daily bundle, append it to a feature log table and return what this call served."""
     spine, orders = _tables(spark, base_dir)
     served = retrieve_daily_bundle(spine, orders)
     log_dir = log_dir or new_work_dir(spark, "feature-log")
-    served.withColumn("served_at", F.current_timestamp()).write.mode("append").parquet(log_dir)
-    return spark.read.parquet(log_dir).drop("served_at")
+    call = uuid.uuid4().hex
+    served.withColumns({"served_at": F.current_timestamp(), "call_id": F.lit(call)}).write.mode("append").parquet(log_dir)
+    return spark.read.parquet(log_dir).where(F.col("call_id") == call).drop("served_at", "call_id")
 
 
 def latest_features(spark: SparkSession, base_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -107,9 +110,10 @@ def materialize_window(
 
 
 def materialize_online_features(spark: SparkSession, base_dir: str, online_dir: str | None = None) -> DataFrame:
+    """Merge the windows into the online table, going on from the newest version in ``online_dir``."""
     orders = read_table(spark, base_dir, "order_features")
     online_dir = online_dir or new_work_dir(spark, "online-features")
-    version = 0
+    version = latest_version(spark, online_dir)
     for start, end in MATERIALIZE_WINDOWS:
         version = materialize_window(spark, orders, online_dir, version, start, end)
     return spark.read.parquet(f"{online_dir}/v={version}")
@@ -122,11 +126,9 @@ def lookup_entities(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot_feature_source(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Copy the order-feature source into a columnar snapshot partitioned by event date."""
-    from cardwatch.sources.snapshot import snapshot_table
-
     out_dir = out_dir or new_work_dir(spark, "order-features-snapshot")
-    snapshot_table(read_table(spark, base_dir, "order_features"), out_dir, "order_item_work_dt")
-    return spark.read.parquet(out_dir).drop("event_date")
+    path = snapshot_table(read_table(spark, base_dir, "order_features"), out_dir, "order_item_work_dt")
+    return spark.read.parquet(path).drop("event_date")
 
 
 # --- DuckDB statements of the same results --------------------------------

@@ -25,7 +25,7 @@ from cardwatch.operators.sampling import split_part
 from cardwatch.operators.transactions import base_transactions
 from cardwatch.plans import monitoring
 from cardwatch.plans.service import score_requests
-from cardwatch.session import new_work_dir
+from cardwatch.session import new_work_dir, path_exists
 from cardwatch.sources.tables import read_table
 
 EXPERIMENT = "fraud-scoring"
@@ -117,12 +117,15 @@ def run_fraud_training(
     scored_test = _score_test(trained).persist(StorageLevel.MEMORY_AND_DISK)
     test_auc = evaluation.roc_auc(scored_test, "probability").select("auc").first()["auc"]
     boot = evaluation.bootstrap_auc(scored_test, "probability").orderBy("replicate").collect()
-    aucs = [r["auc"] for r in boot]
-    mean = sum(aucs) / len(aucs)
+    # A replicate without rows of both classes has no AUC.
+    aucs = [r["auc"] for r in boot if r["auc"] is not None]
+    mean = sum(aucs) / len(aucs) if aucs else None
 
     champ = runs.best_run(history).first()
     p_value, promoted, champion_id = None, True, None
-    if champ is not None:
+    if mean is None:
+        promoted = False
+    elif champ is not None:
         champion_id = champ["run_id"]
         reps = [
             r["value"]
@@ -141,11 +144,12 @@ def run_fraud_training(
     summary = summarise_training(trained).first()
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     metric_rows = [
-        ("accuracy_trainingSummary", 0, float(summary["accuracy"])),
-        ("areaUnderROC_trainingSummary", 0, float(summary["train_auc"])),
-        *[("roc_auc", i, float(a)) for i, a in enumerate(aucs)],
-        ("roc_auc_mean", 0, float(mean)),
+        ("accuracy_trainingSummary", 0, summary["accuracy"]),
+        ("areaUnderROC_trainingSummary", 0, summary["train_auc"]),
+        *[("roc_auc", i, a) for i, a in enumerate(aucs)],
+        ("roc_auc_mean", 0, mean),
     ]
+    metric_rows = [(key, step, float(value)) for key, step, value in metric_rows if value is not None]
     if p_value is not None:
         metric_rows.append(("p-value", 0, float(p_value)))
     metrics = spark.createDataFrame(
@@ -166,7 +170,7 @@ def run_fraud_training(
     scored_test.unpersist()
     trained.release()
     return spark.createDataFrame(
-        [(run_id, float(test_auc), float(mean), champion_id, p_value, promoted)],
+        [(run_id, test_auc, mean, champion_id, p_value, promoted)],
         "run_id string, test_auc double, roc_auc_mean double, champion_run_id string, p_value double, promoted boolean",
     )
 
@@ -176,11 +180,15 @@ def train_fraud_model(spark: SparkSession, base_dir: str, work_dir: str | None =
 
 
 def score_requests_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score validated requests with the saved classifier on their four given features."""
+    """Score validated requests with the classifier saved in ``model_dir``, on their four given features.
+
+    Where none is saved yet, one is trained and saved first.
+    """
     model_dir = model_dir or new_work_dir(spark, "request-model")
-    trained = fm.train_fraud_classifier(base_rows(spark, base_dir))
-    trained.scorer.save(model_dir)
-    trained.release()
+    if not path_exists(spark, f"{model_dir}/pipeline"):
+        trained = fm.train_fraud_classifier(base_rows(spark, base_dir))
+        trained.scorer.save(model_dir)
+        trained.release()
     model = PipelineModel.load(f"{model_dir}/pipeline")
     checked = rq.validate_requests(score_requests(spark, base_dir))
     valid = fm.apply_classifier(model, checked.where(F.col("error").isNull()))

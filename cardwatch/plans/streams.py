@@ -31,21 +31,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def files_per_batch(spark: SparkSession) -> int:
-    """Files per micro-batch: one per core, so each batch of at most 30,000 records uses every core."""
-    return max(1, spark.sparkContext.defaultParallelism)
+# Landed files are of one size on any cluster; a micro-batch reads at most so many.
+FILES_PER_BATCH = 10
 
 
 def topic_source(spark: SparkSession, base_dir: str, work: str) -> DataFrame:
     """The captured topic as a file stream, landed once per work folder (a rerun reuses the same files).
 
-    Files hold ``30,000 / k`` records and each trigger reads ``k`` of them,
-    so a micro-batch never exceeds 30,000 records and is read by ``k`` tasks.
+    Each trigger reads ``FILES_PER_BATCH`` files, 30,000 records at most.
     """
-    k = files_per_batch(spark)
     if not _exists(spark, f"{work}/topic"):
-        land_topic_files(read_table(spark, base_dir, "tx_messages"), f"{work}/topic", MAX_RECORDS_PER_BATCH // k)
-    return read_topic_files(spark, f"{work}/topic", files_per_trigger=k)
+        land_topic_files(read_table(spark, base_dir, "tx_messages"), f"{work}/topic", MAX_RECORDS_PER_BATCH // FILES_PER_BATCH)
+    return read_topic_files(spark, f"{work}/topic", files_per_trigger=FILES_PER_BATCH)
 
 
 def saved_profile(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
@@ -111,11 +108,16 @@ def stream_throughput(spark: SparkSession, base_dir: str, work: str | None = Non
 
 
 def stream_score_transactions(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
-    """Train and save the fraud pipeline on the card transactions, then score the message stream with it."""
+    """Score the message stream with a saved fraud pipeline, trained when the stream first starts.
+
+    A stream that goes on in the same ``work`` folder keeps its model.
+    """
     from cardwatch.plans.models import run_fraud_training
 
     work = work or new_work_dir(spark, "score-stream")
-    run = run_fraud_training(spark, base_dir, f"{work}/training").first()
+    if not _exists(spark, f"{work}/model"):
+        run_fraud_training(spark, base_dir, f"{work}/training").write.parquet(f"{work}/model")
+    run = spark.read.parquet(f"{work}/model").first()
     scorer = FraudScorer.load(spark, f"{work}/training/models/{run['run_id']}")
     writer = jobs.TransactionBatchWriter(f"{work}/out", scorer=scorer.transform)
     jobs.run_transaction_stream(topic_source(spark, base_dir, work), writer, f"{work}/checkpoint")
@@ -132,15 +134,14 @@ def stream_batch_terminal_rates(spark: SparkSession, base_dir: str, work: str |
 
 def stream_counters(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     work = work or new_work_dir(spark, "counters")
-    k = files_per_batch(spark)
     if not _exists(spark, f"{work}/requests"):
         land_topic_files(
             read_table(spark, base_dir, "score_requests"),
             f"{work}/requests",
-            MAX_RECORDS_PER_BATCH // k,
+            MAX_RECORDS_PER_BATCH // FILES_PER_BATCH,
             order=("received_at", "request_id"),
         )
-    source = read_topic_files(spark, f"{work}/requests", files_per_trigger=k, schema=REQUEST_SCHEMA)
+    source = read_topic_files(spark, f"{work}/requests", files_per_trigger=FILES_PER_BATCH, schema=REQUEST_SCHEMA)
     jobs.run_counter_stream(source, f"{work}/out", f"{work}/checkpoint")
     return jobs.final_counters(spark, f"{work}/out")
 

@@ -83,8 +83,9 @@ def parse_fields(line: Column) -> dict[str, Column]:
 def parse_transaction_lines(lines: DataFrame) -> DataFrame:
     """Every data line as one typed row (nothing dropped, nothing de-duplicated)."""
     parsed = parse_fields(F.col("line"))
+    origin = [c for c in ("file_path", "line_no") if c in lines.columns]
     return evaluate_once(
-        lines.where(data_line(F.col("line"))).select("file_path", "line_no", *[parsed[c].alias(c) for c in TX_COLUMNS])
+        lines.where(data_line(F.col("line"))).select(*origin, *[parsed[c].alias(c) for c in TX_COLUMNS])
     )
 
 

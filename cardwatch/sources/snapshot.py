@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +32,25 @@ def read_jdbc_partitioned(
     )
 
 
-def snapshot_table(source: DataFrame, out_dir: str, event_time: str, mode: str = "overwrite") -> None:
-    """Write a source as Parquet partitioned by the event date, so lookups prune to the days they need."""
-    (
-        source.withColumn("event_date", F.to_date(F.col(event_time)))
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
-        .parquet(out_dir)
-    )
+def latest_version(spark: SparkSession, store: str) -> int:
+    """The highest ``v=<n>`` folder of a store, 0 if there is none yet."""
+    try:
+        versions = spark.read.parquet(store)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return 0
+    return versions.agg(F.max("v")).first()[0] or 0
+
+
+def snapshot_table(source: DataFrame, out_dir: str, event_time: str) -> str:
+    """Write a source as the next version of a snapshot and return the version's folder.
+
+    Rows are partitioned by event date, so lookups prune to the days they
+    need, with a few files for each day.  A version holds just what the
+    source held, so days that have gone from it are gone; older versions stay.
+    """
+    path = f"{out_dir}/v={latest_version(source.sparkSession, out_dir) + 1}"
+    dated = source.withColumn("event_date", F.to_date(F.col(event_time)))
+    dated.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
+    return path

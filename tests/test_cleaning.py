@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from cardwatch.plans import cleaning
+from cardwatch.sources import raw_files
 from cardwatch.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.oracle import assert_matches, duckdb_result
@@ -54,3 +55,23 @@ def test_clean_partial_rerun_writes_only_the_rest(spark, sf001):
     assert not rest_files & set(files[: len(files) // 2])
     total = spark.read.parquet(os.path.join(out_dir, "data")).count()
     assert total == first + rest.count()
+
+
+def test_cleans_text_files_and_an_idle_rerun_writes_nothing(spark, tmp_path):
+    feed = tmp_path / "landing" / "feed-001"
+    feed.mkdir(parents=True)
+    # Made-up transactions.
+    (feed / "2024-03-02.txt").write_text(
+        "# id,time,customer,terminal,amount,seconds,days,fraud,scenario\n"
+        "11,2024-03-02 10:00:00,5,7,12.5,122400,1,0,0\n"
+        "11,2024-03-02 10:00:00,5,7,12.5,122400,1,0,0\n"
+        "12,2024-03-02 11:00:00,5,,9.0,126000,1,0,0\n"
+    )
+    lines = raw_files.read_raw_lines(spark, f"{tmp_path}/landing/*/*.txt")
+    listed = spark.createDataFrame([], "path string")
+    out = tmp_path / "clean"
+    first = cleaning.run_clean_daily_files(spark, lines, listed, str(out))
+    assert [r["transaction_id"] for r in first.collect()] == [11]
+    before = sorted(out.rglob("*"))
+    again = cleaning.run_clean_daily_files(spark, lines, listed, str(out))
+    assert again.isEmpty() and again.columns == first.columns and sorted(out.rglob("*")) == before

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import features as fs
 from cardwatch.plans import features
+from cardwatch.sources.snapshot import latest_version, snapshot_table
 from tests.conftest import data_dir
 from tests.oracle import assert_matches
 
@@ -82,7 +83,8 @@ def test_feature_log_appends(spark, sf001):
     log = tempfile.mkdtemp(prefix="flog-") + "/log"
     first = features.feature_service_retrieval(spark, sf001, log).count()
     second = features.feature_service_retrieval(spark, sf001, log).count()
-    assert second == 2 * first
+    assert second == first == spark.read.parquet(f"{sf001}/entity_spine.parquet").count()
+    assert spark.read.parquet(log).count() == 2 * first
 
 
 def test_finer_buckets_give_the_same_lookup(spark, sf001):
@@ -96,3 +98,20 @@ def test_finer_buckets_give_the_same_lookup(spark, sf001):
         spine, orders, features.DAILY_VIEW, "customer_id", "event_timestamp", bucket_seconds=3600 * 5
     ).select(*cols)
     assert daily.exceptAll(hourly_buckets).count() == 0 and hourly_buckets.exceptAll(daily).count() == 0
+
+
+def test_online_features_go_on_from_the_stored_version(spark, sf001, tmp_path):
+    online = str(tmp_path / "online")
+    # A customer that only the store knows.
+    known = features.materialize_online_features(spark, sf001, online)
+    kept = known.limit(1).withColumn("customer_id", F.lit(-5).cast("long"))
+    known.unionByName(kept).write.parquet(f"{online}/v={latest_version(spark, online) + 1}")
+    again = features.materialize_online_features(spark, sf001, online)
+    assert again.where("customer_id = -5").count() == 1 and again.count() == known.count() + 1
+
+
+def test_snapshot_drops_days_that_left_the_source(spark, tmp_path):
+    rows = spark.sql("SELECT id, timestamp'2024-03-01 10:00:00' + make_dt_interval(cast(id AS int)) AS at FROM range(3)")
+    snapshot_table(rows, str(tmp_path), "at")
+    path = snapshot_table(rows.where("id < 2"), str(tmp_path), "at")
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [0, 1]

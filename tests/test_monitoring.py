@@ -187,3 +187,37 @@ def test_kolmogorov_expression_matches_series(spark):
     got = [r[0] for r in df.select(stats.kolmogorov_p(F.col("lam"))).collect()]
     for lam, p in zip(lams, got):
         assert abs(p - stats.kolmogorov_sf(lam)) < 1e-12, lam
+
+
+@pytest.mark.parametrize("baseline, current", [([1.0, 2.0, 2.0], [None]), ([None], [1.0, 2.0, 2.0]), ([None], [None])])
+def test_a_column_without_values_has_no_drift(spark, baseline, current):
+    rows = [("base", v) for v in baseline] + [("late", v) for v in current]
+    counts = drift.value_counts(spark.createDataFrame(rows, "period string, x double"), ["x"], "base", ["late", "absent"])
+    batches = ["late", "absent"]
+    results = [
+        drift.ks_test(counts, batches, ["x"]),
+        drift.categorical_test(counts, batches, ["x"]),
+        drift.anderson_darling(counts, batches, ["x"]),
+        drift.distance_drift(counts, batches, ["x"], []).withColumnRenamed("score", "statistic"),
+        drift.distance_drift(counts, batches, [], ["x"]).withColumnRenamed("score", "statistic"),
+    ]
+    for result in results:
+        assert sorted((r["batch"], r["statistic"], r["drifted"]) for r in result.collect()) == [
+            ("absent", None, False),
+            ("late", None, False),
+        ]
+
+
+def test_tails_at_published_points():
+    for t, df in ((12.7062047, 1), (4.3026527, 2), (2.7764451, 4), (2.2281389, 10), (2.5705818, 5)):
+        assert abs(stats.student_t_two_sided(t, df) - 0.05) < 1e-8
+    for x, df in ((7.8147279, 3), (18.3070381, 10), (19.6751376, 11)):
+        assert abs(stats.chi2_sf(x, df) - 0.05) < 1e-8
+
+
+def test_anderson_variance_terms_match_plain_sums():
+    for n in (4, 10, 1000):
+        h, squares = stats._harmonic_sums(n - 1)
+        double = sum(1 / ((n - i) * j) for i in range(1, n - 1) for j in range(i + 1, n))
+        assert math.isclose(squares - 2 * h / n, double, rel_tol=1e-10)
+    assert stats.anderson_sigma(10**12, [10**11, 9 * 10**11]) > 0

@@ -2,6 +2,7 @@
 
 import itertools
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -15,11 +16,22 @@ VALUES = st.lists(
 )
 
 
+@pytest.fixture
+def many_ranges(spark):
+    """Keep small ranges apart, as large data would be."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=VALUES, ranges=st.sampled_from([1, 2, 3, 64]))
-def test_running_totals_match_a_plain_cumulative_sum(spark, rows, ranges):
+@given(rows=VALUES, ranges=st.sampled_from(["1", "2", "3", "16"]))
+def test_running_totals_match_a_plain_cumulative_sum(spark, many_ranges, rows, ranges):
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
     df = spark.createDataFrame(rows, "g string, v long, w long").groupBy("g", "v").agg(F.sum("w").alias("w"))
-    out = {(r["g"], r["v"]): (r["cum_w"], r["next_v"]) for r in running_totals(df, "v", ["w"], ["g"], ranges, with_next=True).collect()}
+    out = {(r["g"], r["v"]): (r["cum_w"], r["next_v"]) for r in running_totals(df, "v", ["w"], ["g"], with_next=True).collect()}
     expected = {}
     for g, grp in itertools.groupby(sorted({(g, v) for g, v, _ in rows}), key=lambda x: x[0]):
         vals = [v for _, v in grp]
@@ -43,3 +55,11 @@ def test_split_and_dedupe_do_not_depend_on_partitioning(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     # Idempotent: cleaning the cleaned rows changes nothing.
     assert dedupe_by_key(a, "transaction_id", TIME_FIRST_ORDER).exceptAll(a).count() == 0
+
+
+def test_running_totals_of_many_groups_and_of_one_large_group(spark, many_ranges):
+    many = spark.range(24_000).select((F.col("id") % 12_000).alias("g"), F.floor(F.col("id") / 12_000).alias("v"))
+    out = running_totals(many.withColumn("w", F.col("g") + 1), "v", ["w"], ["g"])
+    assert out.where(F.col("cum_w") != (F.col("v") + 1) * (F.col("g") + 1)).isEmpty() and out.count() == 24_000
+    one = running_totals(spark.range(1, 20_001).withColumn("w", F.lit(2)), "id", ["w"])
+    assert one.where("cum_w != 2 * id or total_w != 40000").isEmpty() and one.count() == 20_000

@@ -100,3 +100,17 @@ def test_latency_percentiles_within_rank_error(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == r[name]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_body_must_be_one_object(spark):
+    rest = '"hour_tx_datetime": 1, "tx_amount": 2.5, "percent_fraud_on_terminal": 0.1'
+    bodies = {
+        f'{{"terminal_id": 5, {rest}}} {{"a": 1}}': "invalid_json",
+        f'{{"terminal_id": 5, {rest}}} x}}': "invalid_json",
+        f'{{"terminal_id": 5, {rest}}}, {{"a": 1}}': "invalid_json",
+        f'{{"terminal_id": 5.00000000001, {rest}}}': "invalid:terminal_id",
+        f'{{"terminal_id": 5, "x": 1, "x": 2, {rest}}}': None,
+        f'  {{"terminal_id": 5.0, {rest}}} ': None,
+    }
+    checked = rq.validate_requests(spark.createDataFrame([(b,) for b in bodies], "body string"))
+    assert {r["body"]: r["error"] for r in checked.collect()} == bodies
