@@ -15,7 +15,7 @@ import numpy as np
 
 LANES = 4096
 STRIDE = 128
-PRECISION = 22
+PRECISION = 20
 _LOW = np.uint64(1 << 32)
 _WORD = np.uint64(32)
 _BITS = np.uint64(PRECISION)

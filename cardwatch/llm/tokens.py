@@ -50,7 +50,7 @@ class TextEncoder:
         if len(self._known) + len(every) > _REMEMBERED:
             self._known.clear()
         new = list(every - self._known.keys())
-        for chunk, encoded in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
+        for chunk, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self._known[chunk] = np.array(encoded.ids, ID_TYPE).tobytes()
         ids_of = self._known.__getitem__
         return [b"".join(map(ids_of, own)) + end for own in chunks]
