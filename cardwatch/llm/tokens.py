@@ -21,6 +21,8 @@ _WORD = " ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?![^\x00-@\\[-`{-\x7f])"
 _CHUNK = re.compile(f"{_WORD}|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # Distinct chunks that a worker process remembers before it starts afresh.
 _REMEMBERED = 800_000
+# New words that are encoded as one text.
+_TOGETHER = 1000
 
 
 def default_tokenizer() -> str:
@@ -42,6 +44,10 @@ class TextEncoder:
         # The strings of special tokens are ordinary text inside a document.
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        # A byte-level vocabulary writes a token with one sign for each of its bytes.
+        vocabulary = self._tokenizer.get_vocab()
+        self._bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes_of[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def __call__(self, texts: Sequence[str | None], end_id: int) -> list[bytes]:
         end = np.array([end_id], ID_TYPE).tobytes()
@@ -49,12 +55,30 @@ class TextEncoder:
         every = set().union(*chunks)
         if len(self._known) + len(every) > _REMEMBERED:
             self._known.clear()
-        new = list(every - self._known.keys())
-        for chunk, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[chunk] = np.array(encoded.ids, ID_TYPE).tobytes()
+        self._learn(every - self._known.keys())
         ids_of = self._known.__getitem__
         return [b"".join(map(ids_of, own)) + end for own in chunks]
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode new chunks; words that begin with a space never join each other, so many make one text."""
+        words = [chunk for chunk in new if chunk[0] == " " and chunk[1:].isalpha()]
+        groups = [words[at : at + _TOGETHER] for at in range(0, len(words), _TOGETHER)]
+        for group, ids in zip(groups, self._encode(["".join(group) for group in groups])):
+            token_ends = np.cumsum(self._bytes_of[ids])
+            word_ends = np.cumsum([len(word.encode()) for word in group])
+            cuts = (np.searchsorted(token_ends, word_ends) + 1) * ID_TYPE.itemsize
+            joined, begin = ids.tobytes(), 0
+            for word, end in zip(group, cuts.tolist()):
+                self._known[word] = joined[begin:end]
+                begin = end
+        others = list(new.difference(words))
+        self._known.update(zip(others, (ids.tobytes() for ids in self._encode(others))))
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        # The fast form leaves out the places of tokens in the text.
+        for encoded in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(encoded.ids, ID_TYPE)
+
 
 _ENCODERS: dict[str, TextEncoder] = {}
 
