@@ -55,7 +55,7 @@ class TextEncoder:
         every = set().union(*chunks)
         if len(self._known) + len(every) > _REMEMBERED:
             self._known.clear()
-        self._learn(every - self._known.keys())
+        self._learn(every.difference(self._known))
         ids_of = self._known.__getitem__
         return [b"".join(map(ids_of, own)) + end for own in chunks]
 
