@@ -82,8 +82,10 @@ def personal_spans(text: Column, least: float = 0.5) -> Column:
         (text.rlike(r"[0-9]/?[\x20-]?[0-9]"), ("phone", LOCAL_PHONE, in_range(8, 15), 0.3, False)),
         (text.rlike(r"[A-Z]{2}[0-9]{2}"), ("iban", IBAN, lambda found: _mod_97(found) == 1, 0.8, False)),
     ]
-    every = F.concat(*[F.when(gate, _scored(text, *kind)).otherwise(nothing) for gate, kind in kinds])
-    return F.filter(every, lambda span: span["score"] >= least)
+    found = [F.when(gate, _scored(text, *kind)).otherwise(nothing) for gate, kind in kinds]
+    # Both forms of phone numbers, by place.
+    found[3:5] = [F.array_sort(F.concat(*found[3:5]))]
+    return F.filter(F.concat(*found), lambda span: span["score"] >= least)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

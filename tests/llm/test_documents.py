@@ -123,6 +123,13 @@ def test_personal_data_is_found_and_replaced(spark):
             assert found[text] == expected
 
 
+def test_phone_numbers_of_both_forms_are_in_order(spark):
+    # Made up for the test.
+    docs = spark.createDataFrame([("tel 030 1234567 or +49 30 7654321",)], "text string")
+    spans = personal_data.find_personal_data(docs).first()["spans"]
+    assert [(s["kind"], s["start"], s["basic"]) for s in spans] == [("phone", 4, False), ("phone", 19, True)]
+
+
 def test_license_statements_and_overlaps(spark):
     texts = {
         "Released UNDER the MIT license. Under the\nmit-license": (9, [1, 5], {"mit"}),
