@@ -106,7 +106,7 @@ def alert_counter(
     time_col: str = "received_at",
     tie_col: str = "request_id",
     reset: Column | None = None,
-    bucket: str = "day",
+    bucket: str = "hour",
 ) -> DataFrame:
     """Running count of requests since the last reset request, per replica.
 

@@ -25,6 +25,10 @@ def terminal_fraud_profile(tx: DataFrame, terminal: str = "terminal_id", label:
         F.count("*").alias("cnt_transactions_on_terminal_id"),
         F.nullif(F.count_if(F.col(label) == 1), F.lit(0)).alias("cnt_fraud_transactions_on_terminal_id"),
     )
+    return _with_percent(counts)
+
+
+def _with_percent(counts: DataFrame) -> DataFrame:
     return counts.withColumn(
         "percent_fraud_on_terminal",
         half_up_percent(F.col("cnt_fraud_transactions_on_terminal_id"), F.col("cnt_transactions_on_terminal_id")).cast(
@@ -33,6 +37,28 @@ def terminal_fraud_profile(tx: DataFrame, terminal: str = "terminal_id", label:
     )
 
 
+def terminal_profile_history(tx: DataFrame, days: int = 30) -> DataFrame:
+    """The fraud profile of every terminal as known when each UTC day begins, over the ``days`` days before it.
+
+    Scoring with the row of its own day never uses a transaction's own or a
+    later label.  Counts are aggregated by day first, so only one row per
+    terminal and day is copied to the days whose window it lies in.  The last
+    day is the one after the latest transaction.
+    """
+    daily = tx.groupBy("terminal_id", F.to_date("tx_datetime").alias("seen")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("tx_fraud") == 1).alias("frauds")
+    )
+    last = tx.select(F.date_add(F.to_date(F.max("tx_datetime")), 1)).scalar()
+    windows = F.explode(F.sequence(F.date_add("seen", 1), F.least(F.date_add("seen", days), F.col("last"))))
+    reached = daily.withColumn("last", last).select("terminal_id", windows.alias("day"), "n", "frauds")
+    return _with_percent(
+        reached.groupBy("terminal_id", "day").agg(
+            F.sum("n").alias("cnt_transactions_on_terminal_id"),
+            F.nullif(F.sum("frauds"), F.lit(0)).alias("cnt_fraud_transactions_on_terminal_id"),
+        )
+    )
+
+
 def enrich_terminal_risk(
     tx: DataFrame, profile: DataFrame, fill_percent: float | None = None, terminal: str = "terminal_id"
 ) -> DataFrame:

@@ -50,6 +50,11 @@ def terminal_fraud_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return terminals.terminal_fraud_profile(base_rows(spark, base_dir)).select(*terminals.PROFILE_COLUMNS)
 
 
+def terminal_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily terminal profiles over the 30 days before, to score with rates known at transaction time."""
+    return terminals.terminal_profile_history(base_rows(spark, base_dir))
+
+
 def drop_incomplete(spark: SparkSession, base_dir: str) -> DataFrame:
     return transactions.drop_incomplete(card_tx(spark, base_dir))
 

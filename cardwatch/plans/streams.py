@@ -96,6 +96,7 @@ def prediction_sink(spark: SparkSession, base_dir: str, work: str | None = None)
     work = work or new_work_dir(spark, "prediction-sink")
     writer = jobs.TransactionBatchWriter(f"{work}/out", scorer=_fixed_scorer(saved_profile(spark, base_dir, work)))
     jobs.run_transaction_stream(topic_source(spark, base_dir, work), writer, f"{work}/checkpoint")
+    jobs.publish_once(spark, f"{work}/out", f"{work}/published-checkpoint")
     return msg.prediction_records(jobs.final_predictions(spark, f"{work}/out"))
 
 
@@ -121,6 +122,7 @@ def stream_score_transactions(spark: SparkSession, base_dir: str, work: str | No
     scorer = FraudScorer.load(spark, f"{work}/training/models/{run['run_id']}")
     writer = jobs.TransactionBatchWriter(f"{work}/out", scorer=scorer.transform)
     jobs.run_transaction_stream(topic_source(spark, base_dir, work), writer, f"{work}/checkpoint")
+    jobs.publish_once(spark, f"{work}/out", f"{work}/published-checkpoint")
     return jobs.final_predictions(spark, f"{work}/out")
 
 

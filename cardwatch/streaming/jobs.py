@@ -12,20 +12,18 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cardwatch.functions.numeric import fixed_margin, sigmoid
 from cardwatch.operators import requests as rq
 from cardwatch.operators import terminals
 from cardwatch.operators.runs import THROUGHPUT_KEY
 from cardwatch.schemas import TX_COLUMNS
+from cardwatch.session import path_exists
 from cardwatch.streaming import messages as msg
 
 
@@ -91,15 +89,17 @@ class TransactionBatchWriter:
         )
         msg.quarantined(classified).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
         kept = msg.earliest_per_transaction(msg.cleaned(classified))
+        cached = [classified]
         if self.batch_local_rates:
-            kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(kept.persist(StorageLevel.MEMORY_AND_DISK))
             kept = score_fixed(kept, terminals.terminal_fraud_profile(kept))
         if self.scorer is not None:
             kept = self.scorer(kept)
             # The keyed output records travel with the kept rows; the published topic is their projection.
             kept = kept.withColumns(msg.prediction_record_columns())
         kept.write.mode("overwrite").parquet(self._path("candidates", batch_id))
-        classified.unpersist()
+        for table in cached:
+            table.unpersist()
         records = seen.get["records"]
         seconds = time.perf_counter() - started
         tps = records / seconds if seconds > 0 else None
@@ -122,20 +122,10 @@ def run_transaction_stream(source: DataFrame, writer: TransactionBatchWriter, ch
     query.awaitTermination()
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame] | None:
-    try:
-        versions = spark.read.parquet(f"{out_dir}/compacted").select("upto").distinct().collect()
-    except Exception:
+    if not path_exists(spark, f"{out_dir}/compacted"):
         return None
+    versions = spark.read.parquet(f"{out_dir}/compacted").select("upto").distinct().collect()
     if not versions:
         return None
     upto = max(r["upto"] for r in versions)
@@ -171,9 +161,19 @@ def compact_candidates(spark: SparkSession, out_dir: str) -> int:
     return upto
 
 
+def publish_once(spark: SparkSession, out_dir: str, checkpoint_dir: str) -> None:
+    """Append new keyed output records to ``published``, each key once over all batches, then stop.
+
+    The keys that were published are kept as state of this second stream, so
+    a message that is sent again in a later batch adds no record.
+    """
+    records = spark.readStream.schema("key binary, value binary").parquet(f"{out_dir}/candidates/batch_id=*")
+    ingest_raw(spark, records.dropDuplicates(["key"]), f"{out_dir}/published", checkpoint_dir)
+
+
 def published(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every keyed output record published by the scoring batches."""
-    return spark.read.parquet(f"{out_dir}/candidates").select("key", "value")
+    """Every keyed output record that was published."""
+    return spark.read.parquet(f"{out_dir}/published")
 
 
 def batch_scores(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -189,12 +189,6 @@ def final_clean(spark: SparkSession, out_dir: str) -> DataFrame:
     return msg.earliest_per_transaction(candidates).select(*TX_COLUMNS, "partition", "offset")
 
 
-def final_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_batches(spark, f"{out_dir}/quarantine", "partition int, offset long, reason string, batch_id int").drop(
-        "batch_id"
-    )
-
-
 def final_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
     """The prediction of each transaction's kept message (earliest), one per transaction id."""
     preds = current_candidates(spark, out_dir)
@@ -208,86 +202,58 @@ def throughput(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/throughput").drop("batch_id")
 
 
-# --- Request counters kept as state per replica -----------------------------
-
-COUNTER_STATE = T.StructType(
-    [
-        T.StructField("requests", T.LongType()),
-        T.StructField("zero_answered", T.LongType()),
-        T.StructField("has_reset", T.BooleanType()),
-        T.StructField("reset_us", T.LongType()),
-        T.StructField("reset_id", T.LongType()),
-        T.StructField("after_us", T.ArrayType(T.LongType())),
-        T.StructField("after_id", T.ArrayType(T.LongType())),
-    ]
-)
-COUNTER_OUT = T.StructType(
-    [
-        T.StructField("replica", T.StringType()),
-        T.StructField("requests", T.LongType()),
-        T.StructField("zero_answered", T.LongType()),
-        T.StructField("alert_count", T.LongType()),
-    ]
-)
-
-
-def update_counters(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per replica: total valid requests, zero answers, and the requests after the latest reset request.
-
-    Rows of a batch are sorted by time and id inside the function; the state
-    keeps only the keys that follow the latest reset, so a late request, even
-    a late reset, still gives the right count.
-    """
-    (replica,) = key
-    if state.exists:
-        requests, zeros, has_reset, reset_us, reset_id, after_us, after_id = state.get
-        after = list(zip(after_us or [], after_id or []))
-    else:
-        requests, zeros, has_reset, reset_us, reset_id, after = 0, 0, False, None, None, []
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pdf = pdf.sort_values(["received_us", "request_id"])
-        requests += len(pdf)
-        zeros += int((pdf["pred"] == 0).sum())
-        resets = pdf[pdf["is_reset"]]
-        if not resets.empty:
-            last = resets.iloc[-1]
-            candidate = (int(last["received_us"]), int(last["request_id"]))
-            if not has_reset or candidate > (reset_us, reset_id):
-                has_reset, (reset_us, reset_id) = True, candidate
-        others = pdf[~pdf["is_reset"]]
-        after.extend(zip(others["received_us"].astype("int64").tolist(), others["request_id"].astype("int64").tolist()))
-    if has_reset:
-        after = [k for k in after if k > (reset_us, reset_id)]
-    state.update((requests, zeros, has_reset, reset_us, reset_id, [k[0] for k in after], [k[1] for k in after]))
-    yield pd.DataFrame([{"replica": replica, "requests": requests, "zero_answered": zeros, "alert_count": len(after)}])
-
-
-def counter_stream(requests: DataFrame) -> DataFrame:
-    """Validated, scored requests (each request id once) folded into per-replica counter state."""
-    unique = requests.dropDuplicates(["request_id"])
-    scored = rq.fixed_prediction(rq.validate_requests(unique)).where(F.col("error").isNull())
-    prepared = scored.select(
+# --- Request counters --------------------------------------------------------
+
+ANSWERED = "replica string, request_id long, received_at timestamp, is_reset boolean, pred int, batch_id long, hour long"
+
+
+def answered_requests(requests: DataFrame) -> DataFrame:
+    """Valid requests with their answer, and the hour (since 1970) they came in."""
+    scored = rq.fixed_prediction(rq.validate_requests(requests)).where(F.col("error").isNull())
+    return scored.select(
         "replica",
         "request_id",
-        F.unix_micros("received_at").alias("received_us"),
+        "received_at",
         (F.col("terminal_id") == rq.RESET_TERMINAL).alias("is_reset"),
         "pred",
+        F.floor(F.unix_seconds("received_at") / 3600).alias("hour"),
     )
-    return prepared.groupBy("replica").applyInPandasWithState(
-        update_counters, COUNTER_OUT, COUNTER_STATE, "update", GroupStateTimeout.NoTimeout
+
+
+def hourly_counters(answered: DataFrame) -> DataFrame:
+    """Per replica and hour: requests, zero answers, and the requests after the hour's last reset (all without one).
+
+    A request that was logged twice counts once.  Everything is aggregated
+    before it is shuffled by replica, so a busy one costs no task more.
+    """
+    keys, place = ["replica", "hour"], F.struct("received_at", "request_id")
+    unique = answered.dropDuplicates(["request_id"])
+    resets = unique.where("is_reset").groupBy(keys).agg(F.max(place).alias("reset"))
+    return unique.join(resets, keys, "left").groupBy(keys).agg(
+        F.count("*").alias("requests"),
+        F.count_if(F.col("pred") == 0).alias("zero_answered"),
+        F.count_if(F.col("reset").isNull() | (place > F.col("reset"))).alias("since_reset"),
+        F.count("reset").cast("boolean").alias("has_reset"),
     )
 
 
 def run_counter_stream(source: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+    """Keep hourly counters up to date; a batch counts again only the hours that its requests came in.
+
+    Requests may be late by any time: their hour is counted anew.  A
+    replayed batch replaces what it wrote before.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/counters/batch_id={batch_id}")
+        new = answered_requests(batch).repartition("hour")
+        new.write.mode("overwrite").partitionBy("hour").parquet(f"{out_dir}/answered/batch_id={batch_id}")
+        answered = batch.sparkSession.read.schema(ANSWERED).parquet(f"{out_dir}/answered")
+        touched = answered.where(F.col("batch_id") == batch_id).select("hour").distinct()
+        counters = hourly_counters(answered.join(touched, "hour", "left_semi"))
+        counters.write.mode("overwrite").parquet(f"{out_dir}/counters/batch_id={batch_id}")
 
     query = (
-        counter_stream(source)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
+        source.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -296,10 +262,14 @@ def run_counter_stream(source: DataFrame, out_dir: str, checkpoint_dir: str) ->
 
 
 def final_counters(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest counter row of every replica."""
-    rows = spark.read.parquet(f"{out_dir}/counters")
-    latest = rows.groupBy("replica").agg(F.max(F.struct("batch_id", "requests", "zero_answered", "alert_count")).alias("b"))
-    return latest.select(
-        "replica", F.col("b.requests").alias("requests"), F.col("b.zero_answered").alias("zero_answered"),
-        F.col("b.alert_count").alias("alert_count"),
+    """Counters of every replica, from the latest count of each of its hours."""
+    values = ["requests", "zero_answered", "since_reset", "has_reset"]
+    hours = spark.read.parquet(f"{out_dir}/counters").groupBy("replica", "hour")
+    latest = hours.agg(F.max_by(F.struct(*values), "batch_id").alias("b")).select("replica", "hour", "b.*")
+    last_reset = F.max(F.when(F.col("has_reset"), F.col("hour"))).over(Window.partitionBy("replica"))
+    counted = F.col("last_reset").isNull() | (F.col("hour") >= F.col("last_reset"))
+    return latest.withColumn("last_reset", last_reset).groupBy("replica").agg(
+        F.sum("requests").alias("requests"),
+        F.sum("zero_answered").alias("zero_answered"),
+        F.sum(F.when(counted, F.col("since_reset")).otherwise(0)).alias("alert_count"),
     )

@@ -1,8 +1,11 @@
 """Fraud-table jobs against their DuckDB statements, on the regular and the odd tables."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch.operators import terminals
 from cardwatch.plans import fraud
 from tests.oracle import assert_matches
 
@@ -59,3 +62,22 @@ def test_auc_of_negated_score(spark, sf001):
     a = roc_auc(base, "tx_amount").first()["auc"]
     b = roc_auc(base.withColumn("neg", -F.col("tx_amount")), "neg").first()["auc"]
     assert abs(a + b - 1.0) < 1e-12
+
+
+def test_profile_history_uses_only_earlier_days(spark):
+    day = lambda d, hour=0: dt.datetime(2024, 3, d, hour)
+    rows = [(1, day(1, 23), 0), (1, day(2), 1), (1, day(2, 5), 0), (2, day(5), 0)]
+    tx = spark.createDataFrame(rows, "terminal_id long, tx_datetime timestamp, tx_fraud long")
+    found = {(r["terminal_id"], r["day"].day): tuple(r)[2:] for r in terminals.terminal_profile_history(tx, 2).collect()}
+    assert {k: v[:2] for k, v in found.items()} == {(1, 2): (1, None), (1, 3): (3, 1), (1, 4): (2, 1), (2, 6): (1, None)}
+    assert found[1, 4][2] == 50 and found[2, 6][2] is None
+
+
+def test_long_profile_history_ends_in_the_whole_profile(spark, sf001):
+    history = fraud.terminal_profile_history(spark, sf001)
+    assert history.groupBy("terminal_id", "day").count().where("count > 1").isEmpty()
+    base = fraud.base_rows(spark, sf001)
+    long = terminals.terminal_profile_history(base, 1000)
+    last = long.join(long.agg(F.max("day").alias("day")), "day").select(*terminals.PROFILE_COLUMNS)
+    whole = fraud.terminal_fraud_profile(spark, sf001)
+    assert sorted(map(str, last.collect())) == sorted(map(str, whole.collect()))

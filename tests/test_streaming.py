@@ -216,7 +216,7 @@ def test_prediction_sink_keys_and_values(spark, sf001):
         assert str(v["transaction_id"]) == bytes(r["key"]).decode()
         assert v["prediction"] == s["prediction"] and v["probability"] == s["probability"]
     published = jobs.published(spark, f"{work}/out")
-    assert published.count() >= len(sink)
+    assert published.count() == published.select("key").distinct().count() == len(sink)
 
 
 def test_counters_match_batch(spark, sf001):
@@ -239,23 +239,32 @@ def test_counters_match_batch(spark, sf001):
         assert r["alert_count"] == last[k]
 
 
-def test_counter_state_handles_late_reset():
-    import pandas as pd
-
-    class State:
-        exists = False
-        get = None
-
-        def update(self, v):
-            self.exists, self.get = True, v
-
-    st = State()
-    first = pd.DataFrame({"received_us": [10, 20, 30], "request_id": [1, 2, 3], "is_reset": [False] * 3, "pred": [0, 1, 0]})
-    list(jobs.update_counters(("r",), iter([first]), st))
-    # A reset that happened between the second and third request arrives late.
-    late = pd.DataFrame({"received_us": [25], "request_id": [9], "is_reset": [True], "pred": [0]})
-    out = list(jobs.update_counters(("r",), iter([late]), st))[0]
-    assert out.loc[0, "alert_count"] == 1 and out.loc[0, "requests"] == 4 and out.loc[0, "zero_answered"] == 3
+def test_counters_of_late_requests(spark):
+    """One replica, batch by batch: no reset at first, then late requests, a repeated one and a late reset."""
+    work = tempfile.mkdtemp(prefix="late-")
+    body = '{"terminal_id": %d, "hour_tx_datetime": 1, "tx_amount": 2, "percent_fraud_on_terminal": 3}'
+    schema = "request_id long, received_at timestamp, replica string, body string"
+
+    def counters(*requests):
+        rows = [(i, dt.datetime(2024, 3, 1, hour, minute), "r", body % terminal) for i, hour, minute, terminal in requests]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        source = spark.readStream.schema(schema).parquet(f"{work}/in")
+        jobs.run_counter_stream(source, f"{work}/out", f"{work}/checkpoint")
+        return tuple(jobs.final_counters(spark, f"{work}/out").first())
+
+    assert counters((1, 5, 0, 1), (2, 6, 0, 1), (3, 7, 30, 1)) == ("r", 3, 3, 3)
+    assert counters((4, 5, 30, 1), (2, 6, 0, 1)) == ("r", 4, 4, 4)
+    assert counters((5, 6, 30, 13)) == ("r", 5, 5, 1)
+    assert counters((6, 6, 45, 1), (7, 6, 15, 1)) == ("r", 7, 7, 2)
+
+
+def test_a_message_sent_again_is_published_once(spark):
+    out = tempfile.mkdtemp(prefix="again-")
+    for batch, keys in enumerate([["1", "2"], ["2", "3"]]):
+        rows = spark.createDataFrame([(k, "v") for k in keys], "key string, value string")
+        rows.select(F.col("key").cast("binary"), F.col("value").cast("binary")).write.parquet(f"{out}/candidates/batch_id={batch}")
+        jobs.publish_once(spark, out, f"{out}/checkpoint")
+    assert sorted(bytes(r["key"]) for r in jobs.published(spark, out).collect()) == [b"1", b"2", b"3"]
 
 
 def test_watermark_dedupe_keeps_each_id_once(spark, sf001, raw):
