@@ -204,7 +204,7 @@ def throughput(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- Request counters --------------------------------------------------------
 
-ANSWERED = "replica string, request_id long, received_at timestamp, is_reset boolean, pred int, batch_id long, hour long"
+ANSWERED = "replica string, request_id long, received_at timestamp, is_reset boolean, pred int, hour long, batch_id long, day long"
 
 
 def answered_requests(requests: DataFrame) -> DataFrame:
@@ -245,11 +245,12 @@ def run_counter_stream(source: DataFrame, out_dir: str, checkpoint_dir: str) ->
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = answered_requests(batch).repartition("hour")
-        new.write.mode("overwrite").partitionBy("hour").parquet(f"{out_dir}/answered/batch_id={batch_id}")
+        # Folders by day keep files few; hours are picked inside them.
+        new = answered_requests(batch).withColumn("day", F.floor(F.col("hour") / 24)).repartition("day")
+        new.write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/answered/batch_id={batch_id}")
         answered = batch.sparkSession.read.schema(ANSWERED).parquet(f"{out_dir}/answered")
-        touched = answered.where(F.col("batch_id") == batch_id).select("hour").distinct()
-        counters = hourly_counters(answered.join(touched, "hour", "left_semi"))
+        touched = answered.where(F.col("batch_id") == batch_id).select("day", "hour").distinct()
+        counters = hourly_counters(answered.join(touched, ["day", "hour"], "left_semi"))
         counters.write.mode("overwrite").parquet(f"{out_dir}/counters/batch_id={batch_id}")
 
     query = (
