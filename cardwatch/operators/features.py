@@ -41,7 +41,7 @@ def point_in_time_join(
     spine_time: str,
     prefix: str = "",
     feature_time_alias: str = "feature_ts",
-    bucket_seconds: int | None = None,
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """As-of join: for each spine row, the newest feature row of its entity in ``[t - ttl, t]``.
 
@@ -51,15 +51,10 @@ def point_in_time_join(
     Spine rows are kept one for one, repeats included.
 
     Spine and feature rows are unioned and scanned by one window per entity
-    and time bucket (the TTL's length unless ``bucket_seconds`` is smaller);
-    each feature row is also copied into the following buckets its TTL
-    reaches, which is all a lookup can see.  A busy entity is therefore split
-    across as many tasks as its data has buckets; smaller buckets split it
-    further at the cost of more copies of the feature rows.
+    and time bucket, so a busy entity is split over as many tasks as its data
+    has buckets.  The newest feature row before each bucket is carried into
+    it; it comes from a summary with one row per entity and bucket.
     """
-    bucket_s = min(bucket_seconds or view.ttl_seconds, view.ttl_seconds)
-    bucket_us = bucket_s * 1_000_000
-    reach = -(-view.ttl_seconds // bucket_s)
     ttl = F.make_dt_interval(secs=F.lit(view.ttl_seconds))
     order_cols = _order_cols(view)
     feat_struct = F.struct(
@@ -72,8 +67,7 @@ def point_in_time_join(
         *[F.col(c).alias(f"__o{i}") for i, c in enumerate(order_cols)],
         feat_struct.alias("__feat"),
     ).where(F.col("__key").isNotNull() & F.col("__ts").isNotNull())
-    first_bucket = F.floor(F.unix_micros(F.col("__ts")) / F.lit(bucket_us))
-    f_rows = f_rows.withColumn("__bucket", F.explode(F.array(*[first_bucket + i for i in range(reach + 1)])))
+    bucket = F.floor(F.unix_seconds("__ts") / bucket_seconds).alias("__bucket")
 
     spine_cols = spine.columns
     s_rows = spine.select(
@@ -81,9 +75,24 @@ def point_in_time_join(
         F.col(spine_time).alias("__ts"),
         F.lit(1).alias("__side"),
         F.struct(*[F.col(c) for c in spine_cols]).alias("__row"),
-    ).withColumn("__bucket", F.floor(F.unix_micros(F.col("__ts")) / F.lit(bucket_us)))
+    )
+
+    newest = F.max(F.struct("__ts", *[f"__o{i}" for i in range(len(order_cols))], "__side", "__feat")).alias("__newest")
+    summary = f_rows.groupBy("__key", bucket).agg(newest)
+    asked = s_rows.select("__key", bucket).distinct()
+    before = Window.partitionBy("__key").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        summary.withColumn("__asked", F.lit(False))
+        .unionByName(asked.withColumn("__asked", F.lit(True)), allowMissingColumns=True)
+        .groupBy("__key", "__bucket")
+        .agg(F.first("__newest", ignorenulls=True).alias("__newest"), F.bool_or("__asked").alias("__asked"))
+        .withColumn("__newest", F.last("__newest", ignorenulls=True).over(before))
+        .where(F.col("__asked") & F.col("__newest").isNotNull())
+        .select("__key", "__bucket", "__newest.*")
+    )
 
-    rows = f_rows.unionByName(s_rows, allowMissingColumns=True)
+    rows = f_rows.unionByName(s_rows, allowMissingColumns=True).select("*", bucket)
+    rows = rows.unionByName(carried, allowMissingColumns=True)
     w = (
         Window.partitionBy("__key", "__bucket")
         .orderBy("__ts", "__side", *[F.col(f"__o{i}").asc_nulls_first() for i in range(len(order_cols))])

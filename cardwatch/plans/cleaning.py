@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cardwatch.functions.rows import evaluate_once
 from cardwatch.operators.transactions import SCHEMA_ORDER, dedupe_by_key, is_complete
 from cardwatch.schemas import TX_COLUMNS
-from cardwatch.session import new_work_dir, saved
+from cardwatch.session import new_work_dir, path_exists, saved
 from cardwatch.sources import raw_files
 from cardwatch.sources.tables import read_table
 
@@ -38,22 +37,14 @@ def pending_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_files.pending_inputs(inputs, outputs).select("file_path", "output_path")
 
 
-def audit_counts(lines: DataFrame) -> DataFrame:
+def audit_counts(parsed: DataFrame) -> DataFrame:
     """Per file: all lines, data lines, complete rows, kept rows (distinct ids of complete rows), distinct ids.
 
     Distinct counts are taken by grouping (file, id) once instead of two
     distinct aggregates, so no row is expanded.
     """
-    parsed = raw_files.parse_fields(F.col("line"))
     flagged = evaluate_once(
-        lines.select(
-            "file_path",
-            raw_files.data_line(F.col("line")).alias("is_data"),
-            *[parsed[c].alias(c) for c in TX_COLUMNS],
-        )
-    )
-    flagged = evaluate_once(
-        flagged.select(
+        parsed.select(
             "file_path",
             "is_data",
             "transaction_id",
@@ -83,13 +74,12 @@ def audit_counts(lines: DataFrame) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit_counts(tx_files(spark, base_dir))
+    return audit_counts(raw_files.parse_lines(tx_files(spark, base_dir)))
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Parse, drop incomplete rows, keep one row per transaction id within each file."""
-    parsed = raw_files.parse_transaction_lines(lines).drop("line_no")
-    complete = parsed.where(is_complete())
+def clean_lines(parsed: DataFrame) -> DataFrame:
+    """Drop incomplete rows, keep one row per transaction id within each file."""
+    complete = parsed.where("is_data").drop("is_data", "line_no").where(is_complete())
     kept = dedupe_by_key(complete, ["file_path", "transaction_id"], SCHEMA_ORDER)
     path = F.col("file_path")
     return kept.select(
@@ -100,17 +90,42 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _written_outputs(spark: SparkSession, out_dir: str, output_root: str) -> DataFrame | None:
-    """Output paths of the files this job already cleaned, from its small per-file audit table.
+def _pending(
+    spark: SparkSession, inputs: DataFrame, listed_outputs: DataFrame, out_dir: str, output_root: str
+) -> DataFrame:
+    """Paths of the inputs that are neither listed as cleaned nor in this job's own per-file audit table.
 
     The audit is appended after the data of a run is written, so a run that
     stopped in between is simply cleaned again, replacing its own partitions.
     """
-    try:
+    done = listed_outputs.select("path")
+    if path_exists(spark, f"{out_dir}/audit"):
         audited = spark.read.parquet(f"{out_dir}/audit").select("file_path").distinct()
-    except AnalysisException:
-        return None
-    return audited.select(raw_files.output_path_of(F.col("file_path"), output_root).alias("path"))
+        done = done.union(audited.select(raw_files.output_path_of(F.col("file_path"), output_root)))
+    return saved(raw_files.pending_inputs(inputs, done).select("file_path"), "pending-files")
+
+
+def _write_cleaned(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Clean the lines into ``out_dir`` and return the rows written; no lines, no change.
+
+    Lines are parsed once, for the data and the audit.
+    """
+    parsed = saved(raw_files.parse_lines(lines), "parsed-lines")
+    if parsed.isEmpty():
+        return clean_lines(parsed).drop("feed")
+    # Rebalancing by dataset lets adaptive execution write a few right-sized files per feed and day
+    # (splitting a very large day) instead of one small file per task in every partition.
+    cleaned = clean_lines(parsed).hint("rebalance", "feed", "source_date")
+    (
+        cleaned.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("feed", "source_date")
+        .parquet(f"{out_dir}/data")
+    )
+    audit = saved(audit_counts(parsed), "audit")
+    audit.write.mode("append").parquet(f"{out_dir}/audit")
+    result = spark.read.parquet(f"{out_dir}/data").join(audit, "file_path", "left_semi")
+    return result.select("file_path", "source_date", *TX_COLUMNS)
 
 
 def run_clean_daily_files(
@@ -127,28 +142,28 @@ def run_clean_daily_files(
     ``out_dir/audit`` receives the per-file counts.  A rerun finds the
     partitions already written and does nothing for them.
     """
-    inputs = raw_files.discover_inputs(lines, output_root)
-    done = listed_outputs.select("path")
-    written = _written_outputs(spark, out_dir, output_root)
-    if written is not None:
-        done = done.unionByName(written)
-    pending = raw_files.pending_inputs(inputs, done).select("file_path")
-    pending = saved(pending, "pending-files")
-    if pending.isEmpty():
-        return clean_lines(lines.where(F.lit(False))).drop("feed")
-    todo = lines.join(pending, "file_path", "left_semi")
-    # Rebalancing by dataset lets adaptive execution write a few right-sized files per feed and day
-    # (splitting a very large day) instead of one small file per task in every partition.
-    cleaned = clean_lines(todo).hint("rebalance", "feed", "source_date")
-    (
-        cleaned.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", "source_date")
-        .parquet(f"{out_dir}/data")
+    pending = _pending(spark, raw_files.discover_inputs(lines, output_root), listed_outputs, out_dir, output_root)
+    return _write_cleaned(spark, lines.join(pending, "file_path", "left_semi"), out_dir)
+
+
+def run_clean_text_files(
+    spark: SparkSession,
+    folder: str,
+    listed_outputs: DataFrame,
+    out_dir: str,
+    output_root: str = raw_files.DEFAULT_OUTPUT_ROOT,
+) -> DataFrame:
+    """The same for text files below ``folder``: their listing tells which are pending, and only those are read.
+
+    The paths of one run's files pass through the Spark driver, as they do in
+    every file scan.
+    """
+    inputs = raw_files.list_input_files(spark, folder).withColumn(
+        "output_path", raw_files.output_path_of(F.col("file_path"), output_root)
     )
-    audit_counts(todo).write.mode("append").parquet(f"{out_dir}/audit")
-    result = spark.read.parquet(f"{out_dir}/data").join(pending, "file_path", "left_semi")
-    return result.select("file_path", "source_date", *TX_COLUMNS)
+    paths = [row["file_path"] for row in _pending(spark, inputs, listed_outputs, out_dir, output_root).collect()]
+    nothing = spark.createDataFrame([], "file_path string, line string")
+    return _write_cleaned(spark, raw_files.read_raw_lines(spark, paths) if paths else nothing, out_dir)
 
 
 def clean_daily_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

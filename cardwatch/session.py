@@ -33,6 +33,13 @@ def build_session(master: str | None = None, app_name: str = "cardwatch", **conf
     return builder.getOrCreate()
 
 
+def require_utc(spark: SparkSession) -> None:
+    """Refuse a session in another time zone: its hours, days and parsed times would silently differ."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    if zone not in ("UTC", "Etc/UTC", "GMT", "Etc/GMT", "Z", "+00:00"):
+        raise RuntimeError(f"times are in UTC; set spark.sql.session.timeZone to UTC, not {zone}")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

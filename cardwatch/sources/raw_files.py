@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from cardwatch.functions.parsing import strict_double, strict_long, strict_timestamp, strip_one_cr
 from cardwatch.functions.rows import evaluate_once
 from cardwatch.schemas import TX_COLUMNS, TX_INTEGER_COLUMNS
+from cardwatch.session import require_utc
 
 DEFAULT_OUTPUT_ROOT = "/clean/tx"
 
 
-def read_raw_lines(spark: SparkSession, path_glob: str) -> DataFrame:
+def read_raw_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read text files as ``(file_path, line)`` rows, one per line, in parallel over files."""
-    return spark.read.text(path_glob).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+    return spark.read.text(paths).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
 def feed_of(path: Column) -> Column:
@@ -80,13 +81,18 @@ def parse_fields(line: Column) -> dict[str, Column]:
     return out
 
 
-def parse_transaction_lines(lines: DataFrame) -> DataFrame:
-    """Every data line as one typed row (nothing dropped, nothing de-duplicated)."""
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its origin, whether it carries data (``is_data``) and its typed fields."""
+    require_utc(lines.sparkSession)
     parsed = parse_fields(F.col("line"))
     origin = [c for c in ("file_path", "line_no") if c in lines.columns]
-    return evaluate_once(
-        lines.where(data_line(F.col("line"))).select(*origin, *[parsed[c].alias(c) for c in TX_COLUMNS])
-    )
+    is_data = data_line(F.col("line")).alias("is_data")
+    return evaluate_once(lines.select(*origin, is_data, *[parsed[c].alias(c) for c in TX_COLUMNS]))
+
+
+def parse_transaction_lines(lines: DataFrame) -> DataFrame:
+    """Every data line as one typed row (nothing dropped, nothing de-duplicated)."""
+    return parse_lines(lines.where(data_line(F.col("line")))).drop("is_data")
 
 
 def read_transactions_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -75,3 +75,21 @@ def test_cleans_text_files_and_an_idle_rerun_writes_nothing(spark, tmp_path):
     before = sorted(out.rglob("*"))
     again = cleaning.run_clean_daily_files(spark, lines, listed, str(out))
     assert again.isEmpty() and again.columns == first.columns and sorted(out.rglob("*")) == before
+
+
+def test_text_files_are_read_only_while_pending(spark, tmp_path):
+    feed, out = tmp_path / "landing" / "feed-001", str(tmp_path / "clean")
+    feed.mkdir(parents=True)
+    listed = spark.createDataFrame([("/clean/tx/feed-001/2024-03-01.parquet",)], "path string")
+    # Made-up transactions; the first day is cleaned already.
+    for day in (1, 2):
+        (feed / f"2024-03-0{day}.txt").write_text(f"# header\n{day},2024-03-0{day} 10:00:00,5,7,12.5,0,0,0,0\n")
+    run = lambda: cleaning.run_clean_text_files(spark, str(tmp_path / "landing"), listed, out)
+    assert [r["transaction_id"] for r in run().collect()] == [2]
+    (feed / "2024-03-02.txt").write_text("changed after it was cleaned\n")
+    (feed / "2024-03-03.txt").write_text("3,2024-03-03 10:00:00,5,7,12.5,0,0,0,0\n")
+    assert [r["transaction_id"] for r in run().collect()] == [3]
+    before = sorted((tmp_path / "clean").rglob("*"))
+    assert run().isEmpty() and sorted((tmp_path / "clean").rglob("*")) == before
+    written = spark.read.parquet(f"{out}/data").select("transaction_id").collect()
+    assert sorted(r[0] for r in written) == [2, 3]

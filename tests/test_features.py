@@ -110,6 +110,12 @@ def test_online_features_go_on_from_the_stored_version(spark, sf001, tmp_path):
     assert again.where("customer_id = -5").count() == 1 and again.count() == known.count() + 1
 
 
+def test_snapshot_holds_the_source(spark, odd):
+    source = spark.read.parquet(f"{odd}/order_features.parquet")
+    copied = features.snapshot_feature_source(spark, odd).select(source.columns)
+    assert copied.exceptAll(source).isEmpty() and source.exceptAll(copied).isEmpty()
+
+
 def test_snapshot_drops_days_that_left_the_source(spark, tmp_path):
     rows = spark.sql("SELECT id, timestamp'2024-03-01 10:00:00' + make_dt_interval(cast(id AS int)) AS at FROM range(3)")
     snapshot_table(rows, str(tmp_path), "at")

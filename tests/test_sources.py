@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardwatch.operators import monitoring, transactions
 from cardwatch.sources import raw_files
+from cardwatch.sources.tables import read_table
 
 
 def _write(folder, name, text):
@@ -31,6 +33,16 @@ def test_csv_reader_and_listing(spark, tmp_path):
     assert lines.count() == 5
 
 
+def test_tables_with_times_need_a_utc_session(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        with pytest.raises(RuntimeError, match="UTC"):
+            read_table(spark, sf001, "card_tx")
+        assert not read_table(spark, sf001, "documents").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_header_csv_with_dates(spark, tmp_path):
     _write(str(tmp_path), "day.csv", "dteday,hr,cnt\n2024-03-01,1,5\n2024-03-02,2,7\n")
     df = raw_files.read_csv_with_header(spark, str(tmp_path / "day.csv"), ("dteday",))
