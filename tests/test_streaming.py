@@ -219,6 +219,32 @@ def test_prediction_sink_keys_and_values(spark, sf001):
     assert published.count() == published.select("key").distinct().count() == len(sink)
 
 
+def test_throughput_counts_every_record(spark, sf001, tmp_path):
+    rows = streams.stream_throughput(spark, sf001, str(tmp_path)).collect()
+    assert sum(r["records"] for r in rows) == read_table(spark, sf001, "tx_messages").count()
+    assert all(r["value"] == pytest.approx(r["records"] / r["seconds"]) for r in rows)
+
+
+def test_batch_rates_come_from_the_batch(spark, sf001, tmp_path):
+    found = streams.stream_batch_terminal_rates(spark, sf001, str(tmp_path)).collect()
+    seen, frauds, terminal = {}, {}, {}
+    for r in spark.read.parquet(f"{tmp_path}/out/candidates").collect():
+        key = terminal[r["batch_id"], r["transaction_id"]] = r["batch_id"], r["terminal_id"]
+        seen[key] = seen.get(key, 0) + 1
+        frauds[key] = frauds.get(key, 0) + (r["tx_fraud"] == 1)
+    assert len(found) == len(terminal) > 0 and sum(frauds.values()) > 0
+    for r in found:
+        key = terminal[r["batch_id"], r["transaction_id"]]
+        assert r["percent_fraud_on_terminal"] == pytest.approx(100 * frauds[key] / seen[key], abs=0.51)
+
+
+def test_a_resumed_scoring_stream_keeps_its_model(spark, sf001, tmp_path):
+    first = sorted(streams.stream_score_transactions(spark, sf001, str(tmp_path)).collect())
+    again = sorted(streams.stream_score_transactions(spark, sf001, str(tmp_path)).collect())
+    assert first and again == first
+    assert len(list((tmp_path / "training" / "models").iterdir())) == 1
+
+
 def test_counters_match_batch(spark, sf001):
     out = {r["replica"]: r for r in streams.stream_counters(spark, sf001, tempfile.mkdtemp(prefix="cnt-")).collect()}
     scored = service.score_requests_fixed(spark, sf001).join(
