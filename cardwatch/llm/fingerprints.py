@@ -31,9 +31,9 @@ def build_lexicon(docs: DataFrame, least: int = 2, most: float = 0.1) -> DataFra
     return counted.where(F.col("documents").between(F.lit(least), highest)).select("term")
 
 
-def _sampled(hashes: str, level: str) -> Column:
+def _sampled(hashes: str, level: str | Column) -> Column:
     """Terms of a subset of the lexicon that keeps one in ``2 ** level``."""
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(level)) - 1
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(level) if isinstance(level, str) else level) - 1
     return F.filter(hashes, lambda term: F.shiftrightunsigned(term, 8).bitwiseAND(mask) == 0)
 
 
@@ -41,9 +41,8 @@ def fingerprint(docs: DataFrame, lexicon: DataFrame, columns: dict[str, str]) ->
     """Replace text columns by fingerprints: ``columns`` maps a new column to the text column it is made of.
 
     The lexicon is dealt into ``SUBSETS`` random subsets, and each is thinned
-    until a text of this length has about one term in it; the next thinner
-    subsets count too, so that texts of somewhat different length can be
-    compared.  A fingerprint lists, for each subset, the hash of the sorted
+    until a text of this length has about one term in it; all thinner subsets
+    count too, so that texts of any two lengths can be compared.  A fingerprint lists, for each subset, the hash of the sorted
     distinct terms that the text has there.  Equal texts have equal
     fingerprints.  A text without any term of the lexicon gets a digest of
     its characters instead; null counts as empty.  Other columns stay, and
@@ -84,30 +83,29 @@ def fingerprint(docs: DataFrame, lexicon: DataFrame, columns: dict[str, str]) ->
 
 
 def _entries(terms: str, level: str) -> Column:
-    """``level.subset.hash`` for each subset that has terms, at this level and the next."""
+    """``level.subset.hash`` for each subset that has terms, at this level and all thinner ones."""
     subset = lambda term: F.pmod(term, F.lit(SUBSETS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(level))
-    thinner = F.filter(terms, lambda term: F.shiftrightunsigned(term, 8).bitwiseAND(bit) == 0)
+    bits = lambda term: F.shiftrightunsigned(term, 8).bitwiseOR(F.lit(1 << 55))
+    # A term is in the subsets of every level up to the number of zeros that its bits end with.
+    thinnest = F.array_max(F.transform(terms, lambda term: F.bit_count(bits(term).bitwiseAND(-bits(term)) - 1)))
 
-    def listed(level: Column, terms: Column) -> Column:
+    def listed(level: Column) -> Column:
+        sampled = _sampled(terms, level)
         return F.transform(
-            F.array_sort(F.array_distinct(F.transform(terms, subset))),
+            F.array_sort(F.array_distinct(F.transform(sampled, subset))),
             lambda s: F.format_string(
-                "%02d.%02d.%08x", level, s, F.xxhash64(F.filter(terms, lambda term: subset(term) == s)).bitwiseAND(0xFFFFFFFF)
+                "%02d.%02d.%08x", level, s, F.xxhash64(F.filter(sampled, lambda term: subset(term) == s)).bitwiseAND(0xFFFFFFFF)
             ),
         )
 
-    return F.array_join(F.concat(listed(F.col(level), F.col(terms)), listed(F.col(level) + 1, thinner)), " ")
+    return F.array_join(F.flatten(F.transform(F.sequence(F.col(level), thinnest), listed)), " ")
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of equal hashes among the subsets that either text has terms in, at the levels both have."""
+    """Share of equal hashes among the subsets that either text has terms in, from the thinner text's first level on."""
     first, second = F.split(a, " "), F.split(b, " ")
-    levels = lambda entries: F.array_distinct(F.transform(entries, lambda e: F.substring(e, 1, 2)))
-    both = F.array_intersect(levels(first), levels(second))
-    subsets = lambda entries: F.transform(
-        F.filter(entries, lambda e: F.array_contains(both, F.substring(e, 1, 2))), lambda e: F.substring(e, 1, 5)
-    )
+    start = F.greatest(F.substring(a, 1, 2), F.substring(b, 1, 2))
+    subsets = lambda entries: F.transform(F.filter(entries, lambda e: F.substring(e, 1, 2) >= start), lambda e: F.substring(e, 1, 5))
     equal, either = F.size(F.array_intersect(first, second)), F.size(F.array_union(subsets(first), subsets(second)))
     compared = F.coalesce(F.try_divide(equal, either), F.lit(0.0))
     digest = F.startswith(F.col(a), F.lit("text-")) | F.startswith(F.col(b), F.lit("text-"))

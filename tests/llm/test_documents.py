@@ -162,6 +162,19 @@ def test_fingerprints_follow_content(spark):
     assert found[62]["a"] == found[0]["a"] and made.columns == ["doc_id", "a", "b", "near"]
 
 
+def test_fingerprints_compare_texts_of_different_length(spark):
+    words = _words(10, 3000)
+    long = [words[66 * i : 66 * i + 66] for i in range(40)]
+    rows = [(" ".join(own[:28]), " ".join(own), " ".join(other)) for own, other in zip(long, long[1:] + long[:1])]
+    docs = spark.createDataFrame(rows, "short string, long string, other string")
+    lexicon = fingerprints.build_lexicon(docs.select(F.col("long").alias("text")), least=1)
+    made = fingerprints.fingerprint(docs, lexicon, {"a": "short", "b": "long", "c": "other"})
+    found = made.select(fingerprints.likeness("a", "b").alias("part"), fingerprints.likeness("a", "c").alias("other")).collect()
+    assert sum(r["part"] > 0 for r in found) >= 38
+    assert sum(r["part"] for r in found) / 40 == pytest.approx(28 / 66, abs=0.15)
+    assert sum(r["other"] for r in found) == 0
+
+
 def test_neighbours_match_all_products(spark):
     pick = random.Random(8)
     rows = [(i, [pick.gauss(0, 1) for _ in range(6)]) for i in range(300)]
