@@ -8,7 +8,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,7 @@ _BLOCK = 1000
 SIGNED = T.StructType(
     [
         T.StructField("doc_id", T.LongType()),
+        T.StructField("row_key", T.StringType()),
         T.StructField("n_shingles", T.LongType()),
         T.StructField("node", T.BinaryType()),
         T.StructField("bands", T.ArrayType(T.LongType())),
@@ -59,26 +60,31 @@ def _band_keys(signatures: np.ndarray) -> np.ndarray:
     return mixed(mixed((bands * weights).sum(axis=2)) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def _row_key() -> Column:
+    """Digest of a row's ``doc_id`` and text: tells texts under one id, or under none, apart."""
+    return F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"))
+
+
 def sign_documents(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: size of its shingle set, the set's 128-bit digest as ``node``, and its band keys."""
+    """Per document: its row key, size of its shingle set, the set's 128-bit digest as ``node``, and its band keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, _SLICE):
                 rows = batch.slice(at, _SLICE)
                 sizes, nodes, signatures = [], [], []
-                for shingles in shingle_sets(rows.column(1), words):
+                for shingles in shingle_sets(rows.column(2), words):
                     sizes.append(len(shingles))
                     nodes.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                     signatures.append(signature(shingles))
                 keys = pa.array(_band_keys(np.array(signatures)).ravel())
                 bands = pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, BANDS, dtype=np.int32), keys)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), bands],
+                    [rows.column(0), rows.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), bands],
                     names=SIGNED.names,
                 )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sign, SIGNED)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row_key().alias("row_key"), "text").mapInArrow(sign, SIGNED)
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -114,6 +120,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     are repeated in the result; a null ``doc_id`` names no component unless
     nothing else is in it, and such rows are not kept.
     """
+    labelled = _labelled(docs, words, percent)
+    smallest = labelled.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    return labelled.join(smallest, "root", "left").select(
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"),
+    )
+
+
+def _labelled(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The signatures with ``root``, the same for all rows of a group and null for texts without words."""
     signed = saved(sign_documents(docs, words), "signatures")
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
@@ -122,24 +141,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     shared = members.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
     members = saved(members.join(shared, "band"), "buckets")
     wanted = signed.join(members.select("node").distinct(), "node", "left_semi")
-    one_each = wanted.groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
-    sets = saved(_sets(docs.join(one_each, "doc_id", "left_semi"), words).dropDuplicates(["node"]), "sets")
+    one_each = wanted.groupBy("node").agg(F.min("row_key").alias("row_key")).select("row_key")
+    chosen = docs.select("doc_id", "text", _row_key().alias("row_key")).join(one_each, "row_key", "left_semi")
+    sets = saved(_sets(chosen, words).dropDuplicates(["node"]), "sets")
 
     near = saved(_verified(_with_pivots(members, percent), sets, percent), "near")
     roots = connected_components(near)
     roots = connected_components(near.union(_links_across(members, roots, sets, percent)))
 
-    labelled = signed.join(roots, "node", "left").withColumn(
-        "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))
-    )
-    smallest = labelled.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return labelled.join(smallest, "root", "left").select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"),
-    )
+    root = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))
+    return signed.join(roots, "node", "left").withColumn("root", root)
 
 
 def _alike_in_size(percent: int):
@@ -234,6 +245,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, with one left of every group of near duplicates and of repeated rows."""
-    kept = near_duplicate_groups(docs, words, percent).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The documents, with one left of every group of near duplicates and of repeated rows.
+
+    The one with the smallest ``doc_id`` stays.  Rows are repeated if id and
+    text are equal; different texts under one id, or under none, all count.
+    """
+    group = F.coalesce("root", F.col("row_key").cast("binary"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = _labelled(docs, words, percent).groupBy(group).agg(first.alias("first")).select(F.col("first.row_key").alias("__row_key"))
+    keyed = docs.withColumn("__row_key", _row_key())
+    return keyed.join(kept, "__row_key", "left_semi").dropDuplicates(["__row_key"]).drop("__row_key")

@@ -51,6 +51,14 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_dropping_near_duplicates_keeps_texts_that_share_an_id_or_have_none(spark):
+    a, b, c, d, e = _texts(_words(11), 5, 40)
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, c), (None, d), (None, d + " more"), (None, b), (3, e), (None, e), (4, ""), (4, "")]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = [(r["doc_id"], r["text"].removesuffix(" more")) for r in left]
+    assert sorted(found, key=str) == sorted([(1, a), (1, b), (None, c), (None, d), (3, e), (4, "")], key=str)
+
+
 def test_language_shares_and_unknown_texts(spark):
     north, south = _words(4), [w.translate(str.maketrans("abcdefghijklmnop", "klmnopqrstuvwxyz")) for w in _words(5)]
     rows = [(i, t, "xn") for i, t in enumerate(_texts(north, 40, 30))] + [(i, t, "xs") for i, t in enumerate(_texts(south, 40, 30))]
