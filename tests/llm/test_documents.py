@@ -207,3 +207,10 @@ def test_pipeline_on_odd_rows(spark, odd):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, odd)
         assert docs.columns == list(corpus_pipeline.COLUMNS) and not docs.isEmpty()
+
+
+def test_pipeline_keeps_texts_when_no_language_is_labelled(spark, odd):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "some words", None, "a", 10), (2, "12 %", None, "a", 4), (3, None, "xn", "a", 0)], DOCS)
+    assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, odd).collect()] == [1]
