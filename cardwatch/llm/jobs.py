@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm import (
+    byte_pairs,
     language,
     licenses,
     mixing,
@@ -109,3 +110,16 @@ def license_statements(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     return neighbours.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document by token ranks and decode it again, with digests of the ids and of the decoded text."""
+    ranks = byte_pairs.default_ranks()
+    encoded = byte_pairs.encode_texts(read_table(spark, sf_dir, "documents"), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        "ids",
+    )
+    decoded = byte_pairs.decode_ids(encoded, ranks)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))

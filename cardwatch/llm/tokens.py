@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,10 @@ ID_TYPE = np.dtype("<u4")
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = " ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?![^\x00-@\\[-`{-\x7f])"
 _CHUNK = re.compile(f"{_WORD}|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-# Distinct chunks that a worker process remembers before it starts afresh.
-_REMEMBERED = 800_000
+# Distinct chunks that a worker process remembers before it forgets the rare ones.
+_REMEMBERED = 400_000
+# Longer chunks hardly repeat, so they are not kept.
+_LONGEST = 60
 # New words that are encoded as one text.
 _TOGETHER = 1000
 
@@ -29,38 +31,59 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class TextEncoder:
-    """Encodes texts chunk by chunk (mostly a word with the space before it), each distinct chunk once.
+class ChunkMemory:
+    """Ids of texts, chunk by chunk (mostly a word with the space before it), each distinct chunk once.
 
-    Byte-level tokenizers split a text at all places where it is cut here, so
-    the ids of the chunks, joined, are the ids of the whole text.  Words
-    repeat, so few chunks reach the tokenizer.
+    Byte-level vocabularies split a text at all places where it is cut here,
+    so the ids of the chunks, joined, are the ids of the whole text.  ``learn``
+    gives the ids of chunks that are not known yet.  Words repeat, so these are
+    few; when the memory is full, words that came up only once are forgotten.
     """
 
+    def __init__(self, learn: Callable[[set[str]], Mapping[str, bytes]]):
+        self._learn = learn
+        self._known: dict[str, bytes] = {}
+        self._repeated: set[str] = set()
+
+    def __call__(self, texts: Sequence[str | None]) -> list[bytes]:
+        chunks = [_CHUNK.findall(text) if text else [] for text in texts]
+        every = set().union(*chunks)
+        new = every.difference(self._known)
+        self._repeated.update(every.difference(new))
+        if len(self._known) + len(new) > _REMEMBERED:
+            common = self._repeated if len(self._repeated) < _REMEMBERED // 2 else every.difference(new)
+            self._known = {chunk: self._known[chunk] for chunk in common | every.difference(new)}
+            self._repeated = set()
+        self._known.update(self._learn(new))
+        ids = [b"".join(map(self._known.__getitem__, own)) for own in chunks]
+        for chunk in new:
+            if len(chunk) > _LONGEST:
+                del self._known[chunk]
+        return ids
+
+
+class TextEncoder:
+    """Encodes texts with a tokenizer file; few chunks reach the tokenizer."""
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         # The strings of special tokens are ordinary text inside a document.
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
         # A byte-level vocabulary writes a token with one sign for each of its bytes.
         vocabulary = self._tokenizer.get_vocab()
         self._bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._bytes_of[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._ids = ChunkMemory(self._learn)
 
     def __call__(self, texts: Sequence[str | None], end_id: int) -> list[bytes]:
         end = np.array([end_id], ID_TYPE).tobytes()
-        chunks = [_CHUNK.findall(text) if text else [] for text in texts]
-        every = set().union(*chunks)
-        if len(self._known) + len(every) > _REMEMBERED:
-            self._known.clear()
-        self._learn(every.difference(self._known))
-        ids_of = self._known.__getitem__
-        return [b"".join(map(ids_of, own)) + end for own in chunks]
+        return [ids + end for ids in self._ids(texts)]
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: set[str]) -> dict[str, bytes]:
         """Encode new chunks; words that begin with a space never join each other, so many make one text."""
+        known = {}
         words = [chunk for chunk in new if chunk[0] == " " and chunk[1:].isalpha()]
         groups = [words[at : at + _TOGETHER] for at in range(0, len(words), _TOGETHER)]
         for group, ids in zip(groups, self._encode(["".join(group) for group in groups])):
@@ -69,10 +92,11 @@ class TextEncoder:
             cuts = (np.searchsorted(token_ends, word_ends) + 1) * ID_TYPE.itemsize
             joined, begin = ids.tobytes(), 0
             for word, end in zip(group, cuts.tolist()):
-                self._known[word] = joined[begin:end]
+                known[word] = joined[begin:end]
                 begin = end
         others = list(new.difference(words))
-        self._known.update(zip(others, (ids.tobytes() for ids in self._encode(others))))
+        known.update(zip(others, (ids.tobytes() for ids in self._encode(others))))
+        return known
 
     def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         # The fast form leaves out the places of tokens in the text.
