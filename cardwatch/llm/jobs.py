@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from cardwatch.llm import (
     personal_data,
     quality,
     token_files,
+    whitening,
 )
 from cardwatch.llm.tokens import default_tokenizer
 from cardwatch.session import new_work_dir, saved
@@ -123,3 +125,22 @@ def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     decoded = byte_pairs.decode_ids(encoded, ranks)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the 16 leading principal components, one row per component."""
+    whole = whitening.whole_vectors(read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding"), "embedding")
+    model = whitening.fit_whitening(whole)
+    if model is None:
+        model = whitening.Whitening(0, np.zeros(0, int), np.zeros((0, 0)), np.zeros(0), np.zeros(0), 0.0)
+    found = whitening.apply_whitening(whole, model, "vec_id")
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
