@@ -39,3 +39,24 @@ def strict_timestamp(text: Column, allow_t: bool = False) -> Column:
 def strip_one_cr(text: Column) -> Column:
     """Drop one trailing carriage return, as left by files written on Windows."""
     return F.when(text.endswith("\r"), text.substr(F.lit(1), F.length(text) - 1)).otherwise(text)
+
+
+def json_object(text: Column, fields: str) -> Column:
+    """The one standard JSON object that makes up ``text``, as a struct of ``fields``; anything else is NULL.
+
+    Spark's reader stops after the first complete value and so accepts what
+    comes behind it.  Here the text is read as the first of two elements; the
+    second holds a hash of the text, which only comes back if the first one
+    ended where the text does.  Single quotes, ``NaN`` and a second object are
+    refused; keys may repeat and others may be there.
+    """
+    check = F.xxhash64(text).cast("string")
+    pair = F.from_json(
+        F.concat(F.lit("["), text, F.lit(',{"__check":"'), check, F.lit('"}]')),
+        f"array<struct<{fields}, __check: string>>",
+        {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"},
+    )
+    whole = lambda read: (F.size(read) == 2) & (F.get(read, 1)["__check"] == check)
+    # The lambda's variable holds the parsed text, so it is parsed once.
+    found = F.transform(F.array(pair), lambda read: F.when(whole(read), F.get(read, 0)))
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.get(found, 0))

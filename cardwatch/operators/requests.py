@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.numeric import fixed_margin
+from cardwatch.functions.parsing import json_object
 from cardwatch.functions.rows import evaluate_once
 
 REQUEST_FIELDS = ["terminal_id", "hour_tx_datetime", "tx_amount", "percent_fraud_on_terminal"]
@@ -61,22 +62,19 @@ def _float_value(sub: Column) -> Column:
 def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Typed features and an error code per request.
 
-    The body must be one standard JSON object: it is read as the only element
-    of an array, so ``NaN``, truncated text and text after the object are
-    ``invalid_json``, while other keys may be there and repeat.  Fields are
+    The body must be one standard JSON object: single quotes, ``NaN``,
+    truncated text and text after the object are ``invalid_json``, while
+    other keys may be there and repeat.  Fields are
     checked in order; the first absent or null one gives ``missing:FIELD``,
     the first of the wrong type ``invalid:FIELD``.  Invalid requests carry
     NULL features.
     """
     fields = ", ".join(f"{name}: variant" for name in REQUEST_FIELDS)
-    v = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<struct<{fields}>>", {"allowNonNumericNumbers": "false"})
-    parsed = evaluate_once(requests.withColumn("__v", v))
-    subs = {name: F.try_element_at("__v", F.lit(1))[name] for name in REQUEST_FIELDS}
+    parsed = evaluate_once(requests.withColumn("__v", json_object(F.col(body), fields)))
+    subs = {name: F.col("__v")[name] for name in REQUEST_FIELDS}
     values = {"terminal_id": _terminal_value(subs["terminal_id"])}
     values.update({name: _float_value(subs[name]) for name in FLOAT_FIELDS})
-    one_object = (F.size("__v") == 1) & F.try_element_at("__v", F.lit(1)).isNotNull()
-    is_object = F.coalesce(one_object & F.col(body).rlike(r"^\s*\{"), F.lit(False))
-    error = F.when(~is_object, F.lit("invalid_json"))
+    error = F.when(F.col("__v").isNull(), F.lit("invalid_json"))
     for name in REQUEST_FIELDS:
         sub = subs[name]
         missing = sub.isNull() | F.coalesce(F.is_variant_null(sub), F.lit(False))

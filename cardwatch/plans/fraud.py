@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.numeric import fixed_margin, sigmoid
 from cardwatch.ml.features import fit_minmax_features
-from cardwatch.operators import evaluation, sampling, terminals, transactions
+from cardwatch.operators import evaluation, sampling, spending, terminals, transactions
 from cardwatch.schemas import TX_COLUMNS
 from cardwatch.sources.tables import read_table
 
@@ -55,6 +55,37 @@ def terminal_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return terminals.terminal_profile_history(base_rows(spark, base_dir))
 
 
+def with_known_rates(base: DataFrame) -> DataFrame:
+    """Add ``known_percent``: the terminal's fraud percentage over the 30 days before the row's day (0 if there is none).
+
+    It has exactly two decimals, in double precision.
+    """
+    history = terminals.terminal_profile_history(base).select(
+        "terminal_id", "day", F.round(F.col("percent_fraud_on_terminal").cast("double"), 2).alias("known_percent")
+    )
+    joined = base.withColumn("day", F.to_date("tx_datetime")).join(history, ["terminal_id", "day"], "left").drop("day")
+    return joined.withColumn("known_percent", F.coalesce("known_percent", F.lit(0.0)))
+
+
+def choose_decision_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The decision threshold with the best F1 that declines at most 5% of legitimate payments.
+
+    Payments are scored by the fixed formula with the terminal rates known on
+    their day, so the choice does not profit from later labels.
+    """
+    rows = with_known_rates(base_rows(spark, base_dir)).where(F.col("tx_fraud").isin(0, 1))
+    margin = fixed_margin(F.col("tx_amount"), F.col("known_percent"), F.hour("tx_datetime").cast("double"))
+    scored = rows.select("tx_fraud", F.round(sigmoid(margin), 6).alias("score"))
+    return evaluation.choose_threshold(scored, "score")
+
+
+def customer_spending_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often and how much each payment's customer paid in the day, week and 30 days before."""
+    base = base_rows(spark, base_dir).select("transaction_id", "customer_id", "tx_datetime", "tx_amount")
+    found = spending.trailing_means(base, "customer_id", "tx_datetime", "tx_amount")
+    return found.drop("customer_id", "tx_datetime", "tx_amount")
+
+
 def drop_incomplete(spark: SparkSession, base_dir: str) -> DataFrame:
     return transactions.drop_incomplete(card_tx(spark, base_dir))
 
@@ -313,3 +344,40 @@ SELECT sp.transaction_id, sp.part, CAST(c.copy_no AS INTEGER) AS copy_no, sp.ter
 FROM sp LEFT JOIN tp USING (terminal_id), bal,
      LATERAL (SELECT unnest(range(1, CASE WHEN sp.part = 'train' AND sp.tx_fraud = 1 THEN bal.factor ELSE 1 END + 1))
               AS copy_no) c"""
+
+
+CUSTOMER_SPENDING_FEATURES_SQL = f"""WITH {BASE_ROWS_SQL}
+SELECT transaction_id, count(*) OVER d1 AS cnt_1d, avg(tx_amount) OVER d1 AS avg_1d,
+       count(*) OVER d7 AS cnt_7d, avg(tx_amount) OVER d7 AS avg_7d,
+       count(*) OVER d30 AS cnt_30d, avg(tx_amount) OVER d30 AS avg_30d
+FROM base WINDOW
+  d1 AS (PARTITION BY customer_id ORDER BY epoch_us(tx_datetime) RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING),
+  d7 AS (PARTITION BY customer_id ORDER BY epoch_us(tx_datetime) RANGE BETWEEN 604800000000 PRECEDING AND 1 PRECEDING),
+  d30 AS (PARTITION BY customer_id ORDER BY epoch_us(tx_datetime) RANGE BETWEEN 2592000000000 PRECEDING AND 1 PRECEDING)"""
+
+KNOWN_RATES_SQL = """
+days AS (SELECT *, CAST(tx_datetime AT TIME ZONE 'UTC' AS DATE) AS day FROM base),
+rated AS (
+  SELECT d.transaction_id, any_value(d.day) AS day, count(e.terminal_id) AS n,
+         count(*) FILTER (WHERE e.tx_fraud = 1) AS frauds
+  FROM days d LEFT JOIN days e ON e.terminal_id = d.terminal_id AND e.day < d.day AND e.day >= d.day - 30
+  GROUP BY d.transaction_id),
+known AS (
+  SELECT b.*, r.day, CASE WHEN frauds > 0 THEN ((20000 * frauds + n) // (2 * n)) / 100.0 ELSE 0 END AS known_percent
+  FROM base b JOIN rated r USING (transaction_id) WHERE b.tx_fraud IN (0, 1))
+"""
+
+CHOOSE_DECISION_THRESHOLD_SQL = f"""WITH {BASE_ROWS_SQL}, {KNOWN_RATES_SQL},
+scored AS (
+  SELECT tx_fraud, round(1 / (1 + exp(-(-5 + 0.015 * tx_amount + 0.1 * known_percent
+                                        + 0.01 * hour(tx_datetime AT TIME ZONE 'UTC')))), 6) AS threshold
+  FROM known),
+per AS (SELECT threshold, count(*) FILTER (WHERE tx_fraud = 1) AS p, count(*) FILTER (WHERE tx_fraud = 0) AS n
+        FROM scored GROUP BY threshold),
+c AS (SELECT threshold, CAST(sum(p) OVER up AS BIGINT) AS tp, CAST(sum(n) OVER up AS BIGINT) AS fp,
+             CAST(sum(p) OVER () AS BIGINT) AS positive, CAST(sum(n) OVER () AS BIGINT) AS negative
+      FROM per WINDOW up AS (ORDER BY threshold DESC))
+SELECT threshold, tp, fp, positive - tp AS fn, negative - fp AS tn, tp / (tp + fp) AS precision, tp / positive AS recall,
+       2 * tp / (2 * tp + fp + positive - tp) AS f1, fp / negative AS false_positive_rate
+FROM c WHERE positive > 0 AND negative > 0 AND fp / negative <= 0.05
+ORDER BY f1 DESC, threshold DESC LIMIT 1"""

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import terminals
+from cardwatch.operators import evaluation, spending, terminals
 from cardwatch.plans import fraud
 from tests.oracle import assert_matches
 
@@ -26,6 +26,8 @@ CASES = [
     (fraud.confusion_metrics, fraud.CONFUSION_METRICS_SQL),
     (fraud.daily_fraud_rate, fraud.DAILY_FRAUD_RATE_SQL),
     (fraud.leakage_free_training_set, fraud.LEAKAGE_FREE_TRAINING_SET_SQL),
+    (fraud.customer_spending_features, fraud.CUSTOMER_SPENDING_FEATURES_SQL),
+    (fraud.choose_decision_threshold, fraud.CHOOSE_DECISION_THRESHOLD_SQL),
 ]
 
 
@@ -81,3 +83,42 @@ def test_long_profile_history_ends_in_the_whole_profile(spark, sf001):
     last = long.join(long.agg(F.max("day").alias("day")), "day").select(*terminals.PROFILE_COLUMNS)
     whole = fraud.terminal_fraud_profile(spark, sf001)
     assert sorted(map(str, last.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_trailing_means_at_the_edges_of_windows(spark):
+    at = lambda day, hour=0, micros=0: dt.datetime(2024, 3, day, hour, 0, 0, micros)
+    rows = [(1, at(1, 12), 10.0), (1, at(2, 12), 30.0), (1, at(2, 12), 50.0), (1, at(2, 12, 1), 2.0), (1, at(8, 12), 7.0),
+            (2, at(2, 12), 5.0), (None, at(2), 1.0), (None, at(2, 1), 3.0)]
+    table = spark.createDataFrame(rows, "who long, at timestamp, paid double")
+    for bucket in (86400, 3600):
+        found = spending.trailing_means(table, "who", "at", "paid", days=(1, 7), bucket_seconds=bucket).collect()
+        got = {(r["who"], r["paid"]): tuple(r)[3:] for r in found if r["who"]}
+        assert got == {
+            (1, 10.0): (0, None, 0, None),
+            (1, 30.0): (1, 10.0, 1, 10.0),  # exactly one day later: the start counts
+            (1, 50.0): (1, 10.0, 1, 10.0),
+            (1, 2.0): (2, 40.0, 3, 30.0),
+            (1, 7.0): (0, None, 4, 23.0),
+            (2, 5.0): (0, None, 0, None),
+        }
+
+
+def test_a_busy_customer_is_spread_over_tasks(spark):
+    hours = spark.range(24 * 200).selectExpr("7 as who", "timestamp_seconds(id * 3600) as at", "double(id) as paid")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = spending.trailing_means(hours, "who", "at", "paid").withColumn("task", F.spark_partition_id())
+        assert found.groupBy("task").count().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_threshold_choice_by_hand(spark):
+    rows = [(0.9, 1), (0.8, 0), (0.7, 1), (0.7, 0), (0.1, 1), *[(0.05, 0)] * 18, (0.95, None)]
+    scored = spark.createDataFrame(rows, "score double, tx_fraud int")
+    best = evaluation.choose_threshold(scored, "score", most_false_declines=0.1).first()
+    assert tuple(best)[:5] == (0.1, 3, 2, 0, 18) and best["f1"] == 6 / 8
+    strict = evaluation.choose_threshold(scored, "score", most_false_declines=0.05).first()
+    assert tuple(strict)[:5] == (0.9, 1, 0, 2, 20)
+    assert evaluation.choose_threshold(scored.where("tx_fraud = 0"), "score").isEmpty()
+    assert evaluation.choose_threshold(scored.where("score = 0.8 or score = 0.7"), "score").isEmpty()

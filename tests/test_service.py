@@ -108,6 +108,9 @@ def test_body_must_be_one_object(spark):
         f'{{"terminal_id": 5, {rest}}} {{"a": 1}}': "invalid_json",
         f'{{"terminal_id": 5, {rest}}} x}}': "invalid_json",
         f'{{"terminal_id": 5, {rest}}}, {{"a": 1}}': "invalid_json",
+        f'{{"terminal_id": 5, {rest}}}]': "invalid_json",
+        f'{{"terminal_id": 5, {rest}}}] x': "invalid_json",
+        f'{{"terminal_id": 5, {rest}}}'.replace('"', "'"): "invalid_json",
         f'{{"terminal_id": 5.00000000001, {rest}}}': "invalid:terminal_id",
         f'{{"terminal_id": 5, "x": 1, "x": 2, {rest}}}': None,
         f'  {{"terminal_id": 5.0, {rest}}} ': None,

@@ -32,7 +32,8 @@ def ref_decode(value):
         return None
     if text.lstrip().startswith("{"):
         try:
-            obj = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+            refuse = lambda c: (_ for _ in ()).throw(ValueError(c))
+            obj = json.loads(text, parse_constant=refuse, parse_float=str, parse_int=str)
         except ValueError:
             return None
         if not isinstance(obj, dict):
@@ -115,10 +116,19 @@ def test_decode_matches_rules(spark, sf001, raw):
         g = got[k]
         assert g["format"] == fmt
         for name, v in zip(FIELDS, vals):
-            if fmt == "json" and v is not None and g[name] is not None and NUM_RE.fullmatch(v):
-                assert float(g[name]) == float(v), (k, name)
-            else:
-                assert g[name] == v, (k, name, g[name], v)
+            assert g[name] == v, (k, name, g[name], v)
+
+
+def test_a_json_message_is_one_object_and_keeps_its_digits(spark):
+    from cardwatch.streaming import messages as msg
+
+    # Made-up messages.
+    good = '{"transaction_id": 5, "tx_amount": 43.70, "customer_id": 1e3, "terminal_id": "7.0"}'
+    bad = [good + " x", good + " " + good, good + "]", good + ", {}", good.replace('"', "'"), good[:-1], '{"tx_amount": NaN}']
+    rows = [(0, i, text.encode()) for i, text in enumerate([good, " \n" + good + " ", *bad])]
+    decoded = msg.decode_messages(spark.createDataFrame(rows, "partition int, offset long, value binary")).collect()
+    assert sorted(r["offset"] for r in decoded) == [0, 1]
+    assert all((r["transaction_id"], r["tx_amount"], r["customer_id"], r["terminal_id"]) == ("5", "43.70", "1e3", "7.0") for r in decoded)
 
 
 def test_quarantine_matches_rules(spark, sf001, raw):
