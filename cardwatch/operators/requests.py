@@ -105,13 +105,15 @@ def alert_counter(
     tie_col: str = "request_id",
     reset: Column | None = None,
     bucket: str = "hour",
+    with_previous: bool = False,
 ) -> DataFrame:
     """Running count of requests since the last reset request, per replica.
 
     0 after a reset request (terminal 13 by default), otherwise one more than
     after the previous request.  Requests are cut into time buckets so a busy
     replica is spread over many tasks: counts run inside each bucket, and the
-    count carried into a bucket comes from a small per-bucket summary.
+    count carried into a bucket comes from a small per-bucket summary.  With
+    ``with_previous``, ``previous_count`` is the count before the request.
     """
     keys = list(partition_cols)
     reset = reset if reset is not None else (F.col("terminal_id") == RESET_TERMINAL)
@@ -142,8 +144,38 @@ def alert_counter(
     summary = summary.withColumn("__carry", F.coalesce(F.lag("__end").over(ordered), F.lit(0)))
     joined = local.join(summary.select(*keys, "__b", "__carry"), keys + ["__b"])
     count = F.when(F.col("__seg") == 0, F.col("__carry") + F.col("__rn")).otherwise(F.col("__rn") - 1)
-    return joined.withColumn("alert_count", count.cast("bigint")).drop(
-        "__reset", "__b", "__seg", "__rn", "__carry"
+    counted = joined.withColumn("alert_count", count.cast("bigint"))
+    if with_previous:
+        previous = F.coalesce(F.lag("alert_count").over(inner), F.col("__carry")).cast("bigint")
+        counted = counted.withColumn("previous_count", previous)
+    return counted.drop("__reset", "__b", "__seg", "__rn", "__carry")
+
+
+def alert_episodes(valid: DataFrame, threshold: int = 50) -> DataFrame:
+    """When each replica's alert fired and was resolved.
+
+    An alert fires at the request that takes the replica's count from
+    ``threshold`` to one more; the next request for the reset terminal
+    resolves it.  ``peak_count`` is the highest count in between;
+    ``resolved_at`` is NULL while the alert still fires.  Both ends of an alert
+    are told from one row each, so only two rows per alert are brought into
+    order per replica.
+    """
+    counted = alert_counter(valid, with_previous=True)
+    fired = F.col("alert_count") == threshold + 1
+    resolved = (F.col("alert_count") == 0) & (F.col("previous_count") > threshold)
+    ends = counted.where(fired | resolved).select(
+        "replica", "request_id", "received_at", fired.alias("fired"), F.col("previous_count").alias("peak")
+    )
+    now = counted.groupBy("replica").agg(F.max_by("alert_count", F.struct("received_at", "request_id")).alias("now"))
+    order = Window.partitionBy("replica").orderBy("received_at", "request_id")
+    after = F.lead(F.struct("received_at", "peak")).over(order)
+    return ends.withColumn("end", after).where("fired").join(now, "replica").select(
+        "replica",
+        F.col("request_id").alias("fired_request_id"),
+        F.col("received_at").alias("fired_at"),
+        F.col("end.received_at").alias("resolved_at"),
+        F.coalesce("end.peak", "now").alias("peak_count"),
     )
 
 

@@ -8,7 +8,11 @@ reduce each run to ``(n, mean, variance)`` of its replicates first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.stats import nan_to_null, t_test_p_udf
@@ -234,3 +238,22 @@ def log_run(history_dir: str, metrics: DataFrame, params: DataFrame | None = Non
     metrics.write.mode("append").parquet(f"{history_dir}/run_metrics")
     if params is not None:
         params.write.mode("append").parquet(f"{history_dir}/run_params")
+
+
+def log_new_runs(
+    spark: SparkSession, history_dir: str, experiment: str, measured: Sequence[tuple[dict[str, object], dict[str, float | None]]]
+) -> None:
+    """Append one new tracked run for each pair of parameters and metrics; metrics without a value are left out."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    metrics, params = [], []
+    for own_params, values in measured:
+        run_id = uuid.uuid4().hex
+        params += [(experiment, run_id, key, str(value)) for key, value in own_params.items()]
+        metrics += [(experiment, run_id, key, 0, float(value), now) for key, value in values.items() if value is not None]
+    log_run(
+        history_dir,
+        spark.createDataFrame(
+            metrics, "experiment string, run_id string, key string, step int, value double, logged_at timestamp"
+        ),
+        spark.createDataFrame(params, "experiment string, run_id string, key string, value string"),
+    )

@@ -13,18 +13,19 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cardwatch.functions.stats import student_t_two_sided
-from cardwatch.ml import demand
+from cardwatch.ml import demand, tuning, walk_forward
 from cardwatch.ml import fraud as fm
 from cardwatch.operators import evaluation, runs
 from cardwatch.operators import requests as rq
 from cardwatch.operators.monitoring import tag_periods
 from cardwatch.operators.sampling import split_part
-from cardwatch.operators.transactions import base_transactions
+from cardwatch.operators.transactions import base_transactions, with_hour
 from cardwatch.plans import monitoring
+from cardwatch.plans.fraud import with_known_rates
 from cardwatch.plans.service import score_requests
+from cardwatch.schemas import MODEL_FEATURES
 from cardwatch.session import new_work_dir, path_exists
 from cardwatch.sources.tables import read_table
 
@@ -88,11 +89,9 @@ def model_round_trip(spark: SparkSession, base_dir: str, model_dir: str | None =
 
 def _history(spark: SparkSession, base_dir: str, history_dir: str) -> DataFrame:
     metrics = read_table(spark, base_dir, "run_metrics")
-    try:
-        mine = spark.read.parquet(f"{history_dir}/run_metrics")
-    except AnalysisException:
+    if not path_exists(spark, f"{history_dir}/run_metrics"):
         return metrics
-    return metrics.unionByName(mine.select(*metrics.columns))
+    return metrics.unionByName(spark.read.parquet(f"{history_dir}/run_metrics").select(*metrics.columns))
 
 
 def run_fraud_training(
@@ -198,6 +197,106 @@ def score_requests_model(spark: SparkSession, base_dir: str, model_dir: str | No
     )
 
 
+CANDIDATES = [fm.LRSettings(reg_param=r, elastic_net_param=e) for r in (0.01, 0.05, 0.1, 0.2) for e in (0.0, 0.5, 0.8)]
+
+
+def tune_fraud_model(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Choose the regularisation by cross-validation on the training part, then refit, test and save the best model.
+
+    One row per candidate; each is logged as a tracked run.  The highest mean
+    AUC wins, ties by higher regularisation, then higher mixing.
+    """
+    work_dir = work_dir or new_work_dir(spark, "fraud-tuning")
+    base = base_rows(spark, base_dir)
+    train = fm.split(base).where(F.col("part") == "train").drop("part")
+    aucs = tuning.cross_validate(train, CANDIDATES).groupBy("candidate").agg(F.avg("auc").alias("auc")).collect()
+    mean = {row["candidate"]: row["auc"] for row in aucs}
+    measured = [(c.reg_param, c.elastic_net_param, mean.get(i)) for i, c in enumerate(CANDIDATES)]
+    runs.log_new_runs(
+        spark,
+        work_dir,
+        EXPERIMENT,
+        [({"optimal_regParam": r, "optimal_elasticNetParam": e}, {"mean_auc": auc}) for r, e, auc in measured],
+    )
+    best = max(measured, key=lambda m: (m[2] is not None, m[2] or 0.0, m[0], m[1]))
+    trained = fm.train_fraud_classifier(base, fm.LRSettings(reg_param=best[0], elastic_net_param=best[1]))
+    trained.scorer.save(f"{work_dir}/model")
+    test_auc = evaluation.roc_auc(_score_test(trained), "probability").first()["auc"]
+    trained.release()
+    return spark.createDataFrame(
+        [(*m, m is best, test_auc if m is best else None) for m in measured],
+        "reg_param double, elastic_net_param double, mean_auc double, chosen boolean, test_auc double",
+    )
+
+
+def _monthly_models(spark: SparkSession, base_dir: str) -> walk_forward.WalkForward:
+    """One model for each month after the first, on terminal rates known on each row's day."""
+    rows = with_known_rates(base_rows(spark, base_dir)).where(F.col("tx_fraud").isin(0, 1))
+    features = with_hour(rows).withColumnRenamed("known_percent", "percent_fraud_on_terminal")
+    return walk_forward.walk_forward(features.select("tx_datetime", *MODEL_FEATURES, "tx_fraud"))
+
+
+def backtest_fraud_model(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """How well a model trained on all earlier months does in each month; each is logged as a tracked run."""
+    work_dir = work_dir or new_work_dir(spark, "fraud-backtest")
+    walked = _monthly_models(spark, base_dir)
+    scored = walked.scored().persist(StorageLevel.MEMORY_AND_DISK)
+    aucs = {row["month"]: row["auc"] for row in evaluation.roc_auc(scored, "probability", group_cols=["month"]).collect()}
+    counts = {row["month"]: row for row in evaluation.confusion_metrics(scored, group_cols=["month"]).collect()}
+    scored.unpersist()
+    measures = []
+    for judged in walked.months:
+        row = counts.get(judged.month)
+        rates = (row["f1"], row["false_positive_rate"]) if row else (None, None)
+        measures.append((judged.month, judged.train_rows, judged.test_rows, judged.test_fraud, aucs.get(judged.month), *rates))
+    names = ["month", "train_rows", "test_rows", "test_fraud", "auc", "f1", "false_positive_rate"]
+    if measures:
+        runs.log_new_runs(spark, work_dir, EXPERIMENT, [({"month": m[0]}, dict(zip(names[1:], m[1:]))) for m in measures])
+    return spark.createDataFrame(
+        measures,
+        "month string, train_rows long, test_rows long, test_fraud long, auc double, f1 double, false_positive_rate double",
+    )
+
+
+def estimate_fraud_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Money lost to fraud per month: without control, with a plain limit on the amount, and with the model.
+
+    Both limits are the lowest that would have declined at most 5% of the
+    legitimate payments of earlier months.
+    """
+    walked = _monthly_models(spark, base_dir)
+    judged = spark.createDataFrame(
+        [(m.month, m.model is not None) for m in walked.months], "month string, has_model boolean"
+    )
+    earlier = walked.rows.select(F.col("month").alias("seen"), "tx_amount", "tx_fraud").join(judged, F.expr("seen < month"))
+    amount_limit = evaluation.lowest_limit(earlier, "tx_amount", ["month"]).withColumnRenamed("limit", "amount_limit")
+    model_limit = evaluation.lowest_limit(walked.scored(earlier=True), "probability", ["month"])
+    model_limit = model_limit.withColumnRenamed("limit", "model_limit")
+
+    unscored = walked.rows.select("month", "tx_amount", "tx_fraud").join(judged.where("not has_model"), "month").drop("has_model")
+    scored = walked.scored().drop("prediction").unionByName(unscored, allowMissingColumns=True)
+    rows = scored.join(amount_limit, "month", "left").join(model_limit, "month", "left").join(judged, "month")
+    fraud, legitimate = F.col("tx_fraud") == 1, F.col("tx_fraud") == 0
+
+    def outcome(name: str, value: str) -> list:
+        declined = F.coalesce(F.col(value) >= F.col(f"{name}_limit"), F.lit(False))
+        share = F.try_divide(F.count_if(legitimate & declined), F.count_if(legitimate))
+        lost = F.sum(F.when(fraud & ~declined, F.col("tx_amount")).otherwise(0.0))
+        return [share.alias(f"{name}_false_declines"), lost.alias(f"{name}_lost")]
+
+    by_month = rows.groupBy("month", "has_model").agg(
+        F.sum(F.when(fraud, F.col("tx_amount")).otherwise(0.0)).alias("fraud_amount"),
+        F.first("amount_limit").alias("amount_limit"),
+        *outcome("amount", "tx_amount"),
+        *outcome("model", "probability"),
+    )
+    with_model = lambda name: F.when(F.col("has_model"), F.col(name)).alias(name)
+    return by_month.select(
+        "month", "fraud_amount", "amount_limit", "amount_false_declines", "amount_lost",
+        with_model("model_false_declines"), with_model("model_lost"),
+    )
+
+
 DEMAND_SPLIT_SEED = 0
 DEMAND_TRAIN_FRACTION = 0.7
 

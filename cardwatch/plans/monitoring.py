@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from cardwatch.operators import drift, monitoring, runs
 from cardwatch.operators.monitoring import Period
 from cardwatch.operators.transactions import base_transactions
+from cardwatch.schemas import DEMAND_SCHEMA
 from cardwatch.session import new_work_dir
+from cardwatch.sources.raw_files import read_typed_csv
 from cardwatch.sources.tables import read_table
 
 BASELINE = "baseline"
@@ -56,6 +58,13 @@ def assign_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def import_demand_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Load exported CSV files of hourly demand into a typed table with the time index ``ts``, and return that table."""
+    rows = read_typed_csv(spark, csv_path, DEMAND_SCHEMA)
+    rows.withColumn("ts", monitoring.hour_timestamp("dteday", "hr")).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def regression_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.regression_quality(errors(spark, base_dir), ["period"], TARGET)
 

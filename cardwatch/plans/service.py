@@ -30,6 +30,11 @@ def alert_counter(spark: SparkSession, base_dir: str) -> DataFrame:
     return rq.alert_counter(valid).select("request_id", "replica", "received_at", "alert_count")
 
 
+def alert_episodes(spark: SparkSession, base_dir: str, threshold: int = 50) -> DataFrame:
+    """When each replica's alert fired and was resolved, and how high its counter rose."""
+    return rq.alert_episodes(validated(spark, base_dir).where(F.col("error").isNull()), threshold)
+
+
 def prediction_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     return rq.prediction_counters(rq.fixed_prediction(validated(spark, base_dir)))
 
@@ -133,6 +138,15 @@ n AS (SELECT *, row_number() OVER (PARTITION BY replica, seg ORDER BY received_a
 SELECT request_id, replica, received_at, CAST(CASE WHEN seg = 0 THEN rn ELSE rn - 1 END AS BIGINT) AS alert_count
 FROM n"""
 
+ALERT_EPISODES_SQL = f"""WITH c AS ({ALERT_COUNTER_SQL}),
+g AS (SELECT *, count(*) FILTER (WHERE alert_count = 0) OVER (PARTITION BY replica ORDER BY received_at, request_id) AS seg
+      FROM c),
+p AS (SELECT replica, seg, max(alert_count) AS peak_count, min(received_at) FILTER (WHERE alert_count = 0) AS reset_at
+      FROM g GROUP BY replica, seg)
+SELECT g.replica, g.request_id AS fired_request_id, g.received_at AS fired_at, n.reset_at AS resolved_at, p.peak_count
+FROM g JOIN p USING (replica, seg) LEFT JOIN p n ON n.replica = g.replica AND n.seg = g.seg + 1
+WHERE g.alert_count = 51"""
+
 PREDICTION_COUNTERS_SQL = f"""WITH {_VALIDATED},
 w AS (SELECT replica, to_timestamp(floor(epoch_us(received_at) / 10000000) * 10) AS window_start, pred
       FROM scored WHERE error IS NULL)

@@ -9,26 +9,22 @@ outputs below one work folder, so a rerun resumes where the last run stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from cardwatch.ml.fraud import FraudScorer
 from cardwatch.operators import terminals
 from cardwatch.operators.transactions import SCHEMA_ORDER, base_transactions, dedupe_by_key, drop_incomplete
-from cardwatch.session import new_work_dir
+from cardwatch.session import new_work_dir, path_exists
 from cardwatch.sources.tables import read_table
-from cardwatch.sources.topics import MAX_RECORDS_PER_BATCH, land_topic_files, read_topic_files
+from cardwatch.sources.topics import MAX_RECORDS_PER_BATCH, land_in_time_order, land_topic_files, read_topic_files
 from cardwatch.streaming import jobs
 from cardwatch.streaming import messages as msg
 
 REQUEST_SCHEMA = "request_id long, received_at timestamp, replica string, body string"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+def _written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end; what an interrupted run left is written anew."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 # Landed files are of one size on any cluster; a micro-batch reads at most so many.
@@ -40,7 +36,7 @@ def topic_source(spark: SparkSession, base_dir: str, work: str) -> DataFrame:
 
     Each trigger reads ``FILES_PER_BATCH`` files, 30,000 records at most.
     """
-    if not _exists(spark, f"{work}/topic"):
+    if not _written(spark, f"{work}/topic"):
         land_topic_files(read_table(spark, base_dir, "tx_messages"), f"{work}/topic", MAX_RECORDS_PER_BATCH // FILES_PER_BATCH)
     return read_topic_files(spark, f"{work}/topic", files_per_trigger=FILES_PER_BATCH)
 
@@ -55,7 +51,7 @@ def saved_profile(spark: SparkSession, base_dir: str, work: str | None = None) -
     profile = terminals.terminal_fraud_profile(base).select("terminal_id", "percent_fraud_on_terminal")
     if work is None:
         return profile
-    if not _exists(spark, f"{work}/profile"):
+    if not _written(spark, f"{work}/profile"):
         profile.write.mode("overwrite").parquet(f"{work}/profile")
     return spark.read.parquet(f"{work}/profile")
 
@@ -81,6 +77,20 @@ def stream_clean_messages(spark: SparkSession, base_dir: str, work: str | None =
     return jobs.final_clean(spark, f"{work}/out")
 
 
+def stream_dedupe_watermark(spark: SparkSession, base_dir: str, work: str | None = None, bound_seconds: int = 3600) -> DataFrame:
+    """Each transaction of the stream once, as long as its repeats come within an hour; older ids are forgotten."""
+    work = work or new_work_dir(spark, "unique-stream")
+    # The copy of the topic counts once it is complete.
+    if not _written(spark, f"{work}/landed"):
+        topic = new_work_dir(spark, "ordered-topic")
+        land_in_time_order(read_table(spark, base_dir, "tx_messages"), topic)
+        spark.createDataFrame([(topic,)], "path string").write.mode("overwrite").parquet(f"{work}/landed")
+    topic = spark.read.parquet(f"{work}/landed").first()["path"]
+    if path_exists(spark, topic):
+        jobs.run_unique_stream(read_topic_files(spark, topic), f"{work}/rows", f"{work}/checkpoint", bound_seconds)
+    return jobs.unique_rows(spark, f"{work}/rows")
+
+
 def stream_score_fixed(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     clean = stream_clean_messages(spark, base_dir, work)
     scored = jobs.score_fixed(clean, saved_profile(spark, base_dir))
@@ -116,7 +126,7 @@ def stream_score_transactions(spark: SparkSession, base_dir: str, work: str | No
     from cardwatch.plans.models import run_fraud_training
 
     work = work or new_work_dir(spark, "score-stream")
-    if not _exists(spark, f"{work}/model"):
+    if not _written(spark, f"{work}/model"):
         run_fraud_training(spark, base_dir, f"{work}/training").write.parquet(f"{work}/model")
     run = spark.read.parquet(f"{work}/model").first()
     scorer = FraudScorer.load(spark, f"{work}/training/models/{run['run_id']}")
@@ -136,7 +146,7 @@ def stream_batch_terminal_rates(spark: SparkSession, base_dir: str, work: str |
 
 def stream_counters(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     work = work or new_work_dir(spark, "counters")
-    if not _exists(spark, f"{work}/requests"):
+    if not _written(spark, f"{work}/requests"):
         land_topic_files(
             read_table(spark, base_dir, "score_requests"),
             f"{work}/requests",

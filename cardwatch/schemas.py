@@ -43,3 +43,10 @@ TX_INTEGER_COLUMNS = [
 MODEL_FEATURES = ["terminal_id", "hour_tx_datetime", "tx_amount", "percent_fraud_on_terminal"]
 
 SECONDS_PER_DAY = 86400
+
+# Hourly demand per station with the deployed model's forecast, as it is exported.
+DEMAND_SCHEMA = (
+    "station_id bigint, dteday date, hr int, season int, yr int, mnth int, holiday int, weekday int, workingday int,"
+    " weathersit int, temp double, atemp double, hum double, windspeed double, casual bigint, registered bigint,"
+    " cnt bigint, forecast_cnt double"
+)

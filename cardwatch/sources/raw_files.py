@@ -127,3 +127,15 @@ def read_csv_with_header(spark: SparkSession, path: str, date_columns: tuple[str
     """A CSV file with a header row and inferred types; the named columns are parsed as dates."""
     df = spark.read.option("header", "true").option("inferSchema", "true").csv(path)
     return df.withColumns({c: F.to_date(F.col(c)) for c in date_columns})
+
+
+def read_typed_csv(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
+    """CSV files that each begin with a line of column names, read with given types.
+
+    No pass over the data is spent on guessing types, and a column keeps its
+    type whatever a single export holds.  Empty fields are NULL.  A file whose
+    header has other names or another order, or a field that is not of its
+    type, stops the read instead of becoming NULL.
+    """
+    options = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "dateFormat": "yyyy-MM-dd"}
+    return spark.read.schema(schema).options(**options).csv(path)

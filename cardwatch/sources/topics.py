@@ -6,9 +6,14 @@ timestamp, timestampType) and cap each micro-batch at a number of records.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardwatch.session import new_work_dir
+
 TOPIC_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -59,13 +64,40 @@ def land_topic_files(
 
     Read back with ``read_topic_files`` and one file per trigger, each
     micro-batch holds at most that many records.  The range partitioning
-    keeps arrival order across files while many tasks write in parallel.
+    keeps arrival order across files while many tasks write in parallel; the
+    number of ranges follows the records, not the cores.
     """
-    parts = max(1, messages.sparkSession.sparkContext.defaultParallelism)
-    ordered = messages.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ordered = messages.repartitionByRange(_files(messages, max_records_per_file), *order).sortWithinPartitions(*order)
     ordered.write.mode(mode).option("maxRecordsPerFile", max_records_per_file).parquet(out_dir)
 
 
+def _files(messages: DataFrame, max_records: int) -> int:
+    """Ranges are cut from a sample and differ in size, so there are a quarter more than full files."""
+    return max(1, math.ceil(1.25 * messages.count() / max_records))
+
+
+def land_in_time_order(
+    messages: DataFrame,
+    out_dir: str,
+    max_records_per_file: int = MAX_RECORDS_PER_BATCH,
+    order: tuple[str, ...] = ("timestamp", "partition", "offset"),
+) -> None:
+    """Append captured records so that a file stream reads them in arrival order.
+
+    A file stream takes files by the time they were written.  The records are
+    ordered by all tasks together, into one slice per file; then the slices
+    are written one after the other.
+    """
+    spark = messages.sparkSession
+    slices = new_work_dir(spark, "topic-slices")
+    ranged = messages.repartitionByRange(_files(messages, max_records_per_file), *order)
+    ranged.withColumn("slice", F.spark_partition_id()).write.partitionBy("slice").parquet(slices)
+    numbers = spark.read.parquet(slices).select("slice").distinct().orderBy("slice").collect() if messages.take(1) else []
+    for row in numbers:
+        own = spark.read.schema(messages.schema).parquet(f"{slices}/slice={row['slice']}").coalesce(1)
+        own.sortWithinPartitions(*order).write.mode("append").option("maxRecordsPerFile", max_records_per_file).parquet(out_dir)
+
+
 def read_topic_files(spark: SparkSession, path: str, files_per_trigger: int = 1, schema=TOPIC_SCHEMA) -> DataFrame:
     """Stream the files of a landed topic, ``files_per_trigger`` files per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)

@@ -202,6 +202,66 @@ def throughput(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/throughput").drop("batch_id")
 
 
+# --- De-duplication within a bound --------------------------------------------
+
+UNIQUE_ROWS = (
+    "transaction_id long, tx_datetime timestamp, customer_id long, terminal_id long, tx_amount double, tx_time_seconds long,"
+    " tx_time_days long, tx_fraud long, tx_fraud_scenario long, partition int, offset long, timestamp timestamp"
+)
+
+
+def run_unique_stream(source: DataFrame, out_dir: str, checkpoint_dir: str, bound_seconds: int = 3600) -> None:
+    """Append each transaction once: a repeat within ``bound_seconds`` after the row that was kept is dropped.
+
+    The source has to deliver messages in the order of their ``timestamp``.
+    What a batch must remember are the rows written within the bound before
+    it.  The output is kept by day, so only the last days are read, however
+    long the stream runs; older ids are forgotten and may come again.  A
+    replayed batch replaces its own rows, and a rerun resumes from the
+    checkpoint.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = msg.earliest_per_transaction(msg.cleaned(msg.classify(msg.decode(batch)))).persist(StorageLevel.MEMORY_AND_DISK)
+        first = rows.agg(F.unix_seconds(F.min("timestamp"))).first()[0]
+        if first is not None:
+            days = range((first - bound_seconds) // 86400, first // 86400 + 1)
+            paths = [path for day in days if path_exists(spark, path := f"{out_dir}/day={day}")]
+            new = rows
+            if paths:
+                since = F.timestamp_seconds(F.lit(first - bound_seconds))
+                kept = spark.read.option("basePath", out_dir).parquet(*paths).where(F.col("timestamp") >= since)
+                kept = kept.where(F.col("batch_id") < batch_id).select("transaction_id", "timestamp")
+                near = F.expr(f"r.transaction_id = k.transaction_id and r.timestamp <= k.timestamp + interval {bound_seconds} seconds")
+                new = rows.alias("r").join(kept.alias("k"), near, "left_anti")
+            placed = new.select(
+                *TX_COLUMNS,
+                "partition",
+                "offset",
+                "timestamp",
+                F.floor(F.unix_seconds("timestamp") / 86400).alias("day"),
+                F.lit(batch_id).alias("batch_id"),
+            )
+            writer = placed.hint("rebalance", "day").write.partitionBy("day", "batch_id")
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out_dir)
+        rows.unpersist()
+
+    query = (
+        source.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def unique_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    if not path_exists(spark, out_dir):
+        return spark.createDataFrame([], UNIQUE_ROWS)
+    return spark.read.schema(UNIQUE_ROWS).parquet(out_dir)
+
+
 # --- Request counters --------------------------------------------------------
 
 ANSWERED = "replica string, request_id long, received_at timestamp, is_reset boolean, pred int, hour long, batch_id long, day long"

@@ -91,6 +91,87 @@ def test_request_scoring_is_repeatable(spark, sf001, tmp_path):
     assert all(rows[k]["pred"] == v for k, v in again.items())
 
 
+@pytest.fixture(scope="module")
+def backtest(spark, sf001, tmp_path_factory):
+    work = tmp_path_factory.mktemp("backtest")
+    return work, models.backtest_fraud_model(spark, sf001, str(work)).toPandas()
+
+
+def test_backtest_counts_and_quality(spark, sf001, backtest):
+    work, found = backtest
+    base = models.base_rows(spark, sf001).where("tx_fraud in (0, 1)").toPandas()
+    month = base["tx_datetime"].dt.strftime("%Y-%m")
+    assert list(found["month"]) == sorted(month.unique())[1:]
+    for row in found.itertuples():
+        assert (row.train_rows, row.test_rows) == ((month < row.month).sum(), (month == row.month).sum())
+        assert row.test_fraud == base["tx_fraud"][month == row.month].sum()
+    last = found.iloc[-1]
+    amount = roc_auc(spark.createDataFrame(base[month == last["month"]][["tx_amount", "tx_fraud"]]), "tx_amount").first()["auc"]
+    assert last["test_fraud"] < 50 or last["auc"] >= amount - 0.02
+    logged = spark.read.parquet(str(work / "run_params"))
+    assert {r["value"] for r in logged.collect()} == set(found["month"])
+
+
+def test_later_months_do_not_change_a_backtest(spark, sf001, backtest, tmp_path):
+    base = fraud_plans.card_tx(spark, sf001).where("tx_datetime is null or tx_datetime < '2024-05-01'")
+    base.write.parquet(str(tmp_path / "card_tx.parquet"))
+    again = models.backtest_fraud_model(spark, str(tmp_path), str(tmp_path / "w")).toPandas()
+    expected = backtest[1].iloc[: len(again)]
+    assert list(again["month"]) == ["2024-04"]
+    assert again["auc"].to_list() == pytest.approx(expected["auc"].to_list(), abs=1e-6)
+    assert again["test_rows"].to_list() == expected["test_rows"].to_list()
+
+
+def test_losses_by_hand_for_the_amount_rule(spark, sf001):
+    found = models.estimate_fraud_losses(spark, sf001).toPandas().set_index("month")
+    base = models.base_rows(spark, sf001).where("tx_fraud in (0, 1)").toPandas()
+    month = base["tx_datetime"].dt.strftime("%Y-%m")
+    assert sorted(found.index) == sorted(month.unique())[1:]
+    for name, row in found.iterrows():
+        earlier, own = base[month < name], base[month == name]
+        legitimate = earlier["tx_amount"][earlier["tx_fraud"] == 0]
+        limit = min(v for v in earlier["tx_amount"].unique() if (legitimate >= v).mean() <= 0.05)
+        fraud = own["tx_amount"][own["tx_fraud"] == 1]
+        declined = own["tx_amount"][own["tx_fraud"] == 0] >= limit
+        assert row["amount_limit"] == limit
+        assert row["fraud_amount"] == pytest.approx(fraud.sum()) and row["amount_lost"] == pytest.approx(fraud[fraud < limit].sum())
+        assert row["amount_false_declines"] == pytest.approx(declined.mean())
+        assert 0 <= row["model_lost"] <= row["fraud_amount"] and row["model_false_declines"] < 0.2
+
+
+def test_models_need_both_classes(spark):
+    from cardwatch.ml.walk_forward import walk_forward
+
+    rows = spark.sql(
+        "select timestamp_seconds(1709300000 + id * 864000) as tx_datetime, id as terminal_id, 1 as hour_tx_datetime,"
+        " double(id) as tx_amount, 0.0 as percent_fraud_on_terminal, 0L as tx_fraud from range(8)"
+    )
+    walked = walk_forward(rows)
+    assert [m.model for m in walked.months] == [None] * len(walked.months) and walked.scored().isEmpty()
+
+
+def test_tuning_picks_one_of_all_candidates(spark, sf001, tmp_path):
+    found = models.tune_fraud_model(spark, sf001, str(tmp_path)).toPandas()
+    assert len(found) == 12 and found["chosen"].sum() == 1 and found["test_auc"].notna().sum() == 1
+    best = found[found["chosen"]].iloc[0]
+    assert best["mean_auc"] == found["mean_auc"].max() and best["test_auc"] > 0.5
+    assert spark.read.parquet(str(tmp_path / "run_metrics")).where("key = 'mean_auc'").count() == 12
+    assert fm.FraudScorer.load(spark, str(tmp_path / "model")).profile.count() > 0
+
+
+def test_folds_do_not_leak_labels(spark, sf001):
+    """Labels of the scored fold are turned around: its scores, and so one minus its AUC, must stay."""
+    from cardwatch.functions.numeric import hash_uniform
+    from cardwatch.ml import tuning
+
+    train = fm.split(models.base_rows(spark, sf001)).where("part = 'train'").drop("part")
+    first = F.floor(hash_uniform(tuning.FOLD_SEED, F.col("transaction_id")) * 3) == 0
+    turned = train.withColumn("tx_fraud", F.when(first, 1 - F.col("tx_fraud")).otherwise(F.col("tx_fraud")))
+    auc = lambda rows: {r["candidate"]: r["auc"] for r in tuning.cross_validate(rows, models.CANDIDATES[:2]).collect() if r["fold"] == 0}
+    plain, other = auc(train), auc(turned)
+    assert all(plain[i] + other[i] == pytest.approx(1, abs=1e-6) for i in range(2))
+
+
 def test_forecaster_quality(spark, sf001, tmp_path):
     pred = models.train_demand_forecaster(spark, sf001, str(tmp_path))
     assert pred.where(F.col("prediction") < 0).count() == 0

@@ -14,6 +14,7 @@ CASES = [
     (service.validate_requests, service.VALIDATE_REQUESTS_SQL),
     (service.score_requests_fixed, service.SCORE_REQUESTS_FIXED_SQL),
     (service.alert_counter, service.ALERT_COUNTER_SQL),
+    (service.alert_episodes, service.ALERT_EPISODES_SQL),
     (service.prediction_counters, service.PREDICTION_COUNTERS_SQL),
     (service.request_metrics, service.REQUEST_METRICS_SQL),
     (service.replica_error_rate, service.REPLICA_ERROR_RATE_SQL),
@@ -87,6 +88,18 @@ def test_alert_counter_across_buckets(spark):
     assert [out[100 + i] for i in range(len(terms))] == list(range(1, len(terms) + 1))
 
 
+def test_alert_episodes_across_hours(spark):
+    # Terminals of made-up requests, one every 25 minutes on each replica.
+    calls = {"a": [1, 1, 1, 1, 13, 1, 1, 13, 1, 1, 1], "b": [13, 1, 1], "c": [2, 2, 2, 13]}
+    rows = [(i + 100 * ord(r), r, 1709300000 + 1500 * i, t) for r, own in calls.items() for i, t in enumerate(own)]
+    table = spark.createDataFrame(rows, "request_id long, replica string, at long, terminal_id long")
+    valid = table.withColumn("received_at", F.timestamp_seconds("at"))
+    found = rq.alert_episodes(valid, threshold=2).collect()
+    lasted = lambda r: r["resolved_at"] and (r["resolved_at"] - r["fired_at"]).total_seconds() / 1500
+    got = sorted((r["replica"], r["fired_request_id"] % 100, lasted(r), r["peak_count"]) for r in found)
+    assert got == [("a", 2, 2, 4), ("a", 10, None, 3), ("c", 2, 1, 3)]
+
+
 def test_latency_percentiles_within_rank_error(spark, sf001):
     log = service.request_log(spark, sf001).where(F.col("latency_ms").isNotNull())
     approx = {(r["replica"], r["path"]): r for r in service.request_latency_percentiles(spark, sf001).collect()}

@@ -60,3 +60,29 @@ def test_small_operators(spark):
     assert [r["transaction_id"] for r in monitoring.sort_by_time(df, "ts").collect()] == [1, 3, 2]
     roles = monitoring.ColumnRoles("tx_fraud", None, ["transaction_id"], [])
     assert monitoring.select_by_role(df, roles, keep=["ts"]).columns == ["ts", "transaction_id", "tx_fraud"]
+
+
+def test_demand_files_are_imported_with_their_types(spark, tmp_path):
+    from cardwatch.plans.monitoring import import_demand_csv
+    from cardwatch.schemas import DEMAND_SCHEMA
+
+    names = ",".join(part.split()[0] for part in DEMAND_SCHEMA.split(", "))
+    lines = ["1,2024-03-01,23,1,1,3,0,5,1,,0.25,1e-3,,0.1,0,7,7,", "1,2024-03-01,23,1,1,3,0,5,1,,0.25,1e-3,,0.1,0,7,7,"]
+    (tmp_path / "in").mkdir()
+    for i, line in enumerate(lines):
+        (tmp_path / "in" / f"{i}.csv").write_text(f"{names}\n{line}\n")
+    (tmp_path / "in" / "empty.csv").write_text(names + "\n")
+    found = import_demand_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert found.drop("ts").schema.simpleString() == spark.createDataFrame([], DEMAND_SCHEMA).schema.simpleString()
+    first, second = found.collect()
+    assert first == second and str(first["ts"]) == "2024-03-01 23:00:00"
+    assert (first["weathersit"], first["atemp"], first["hum"], first["cnt"], first["forecast_cnt"]) == (None, 0.001, None, 7, None)
+
+
+@pytest.mark.parametrize("text", ["{other}\n{line}\n", "{names}\n{line}x\n"])
+def test_files_with_other_columns_or_types_are_refused(spark, tmp_path, text):
+    from cardwatch.sources.raw_files import read_typed_csv
+
+    (tmp_path / "a.csv").write_text(text.format(names="a,b", other="b,a", line="1,2"))
+    with pytest.raises(Exception, match="(?i)header|malformed"):
+        read_typed_csv(spark, str(tmp_path), "a long, b long").collect()

@@ -338,3 +338,49 @@ def test_compaction_keeps_the_final_views(spark, sf001, raw):
     assert preds.count() == preds.select("transaction_id").distinct().count() == len(_expected_clean(raw))
     jobs.compact_candidates(spark, f"{work}/out")
     _check_clean(jobs.final_clean(spark, f"{work}/out").collect(), _expected_clean(raw))
+
+
+def _valid_by_id(raw):
+    """All valid records of each transaction id, in order of arrival."""
+    by_id = {}
+    for r in sorted(raw, key=lambda r: (r["timestamp"], r["partition"], r["offset"])):
+        reason, row = ref_clean(r["value"])
+        if reason is None:
+            by_id.setdefault(row["transaction_id"], []).append((r["timestamp"], r["partition"], r["offset"]))
+    return by_id
+
+
+def test_unique_stream_keeps_first_records_and_drops_near_repeats(spark, sf001, raw, tmp_path):
+    found = streams.stream_dedupe_watermark(spark, sf001, str(tmp_path)).collect()
+    got = {}
+    for r in found:
+        got.setdefault(r["transaction_id"], []).append((r["timestamp"], r["partition"], r["offset"]))
+    expected = _valid_by_id(raw)
+    assert set(got) == set(expected)
+    for ident, places in got.items():
+        places.sort()
+        assert places[0] == expected[ident][0] and set(places) <= set(expected[ident])
+        assert all((b[0] - a[0]).total_seconds() > 3600 for a, b in zip(places, places[1:]))
+    clean = {r["transaction_id"]: r for r in streams.stream_clean_messages(spark, sf001).collect()}
+    for r in found:
+        own = clean[r["transaction_id"]]
+        if (own["partition"], own["offset"]) == (r["partition"], r["offset"]):
+            assert all(own[c] == r[c] for c in FIELDS)
+
+
+def test_unique_stream_goes_on_after_a_stop(spark, tmp_path):
+    from cardwatch.sources.topics import TOPIC_SCHEMA, land_in_time_order, read_topic_files
+    from cardwatch.streaming import jobs
+
+    # Made-up messages: ids repeat after one batch, after a stop, and after the bound.
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    ids = [1, 2, 1, 3, 2, 4, 1, 5, 4, 1]
+    minutes = [0, 5, 10, 40, 50, 58, 59, 62, 100, 300]
+    value = lambda i: f"{i},2024-02-01 00:00:00,1,2,3.5,60,0,0,0".encode()
+    rows = [(None, value(i), "t", 0, n, start + dt.timedelta(minutes=m), 0) for n, (i, m) in enumerate(zip(ids, minutes))]
+    table = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    for part in (table.where("offset < 4"), table.where("offset >= 4")):
+        land_in_time_order(part, str(tmp_path / "topic"), max_records_per_file=2)
+        jobs.run_unique_stream(read_topic_files(spark, str(tmp_path / "topic")), str(tmp_path / "rows"), str(tmp_path / "c"))
+    kept = sorted(r["offset"] for r in jobs.unique_rows(spark, str(tmp_path / "rows")).collect())
+    assert kept == [0, 1, 3, 5, 7, 9]
