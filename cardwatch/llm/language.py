@@ -19,7 +19,7 @@ _BYTES = np.arange(256)
 _LETTER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)
 _LETTER = np.where(((_LETTER >= 97) & (_LETTER <= 122)) | (_BYTES >= 128), _LETTER, 0).astype(np.uint32)
 _STEPS = 12
-_SLICE = 500
+_SLICE = 200
 
 
 def _grams(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

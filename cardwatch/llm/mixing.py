@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.session import saved
+
 _BUCKETS = 1 << 16
 
 
@@ -52,7 +54,9 @@ def plan_mix(sized: DataFrame, weights: DataFrame, share: float = 1.5, epochs: f
     what is left of the target, to half a document: sizes are summed in
     ranges of the order, and only the range that holds the place is sorted.
     A null source is a source; rows with the same ``doc_id`` share a place.
-    Sources without a weight are not taken.
+    Sources without a weight are not taken.  The plan is saved, so its size is
+    known when it is joined: a small one is sent to the documents, which then
+    stay where they are.
     """
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     same = totals["source"].eqNullSafe(weights["source"])
@@ -81,9 +85,8 @@ def plan_mix(sized: DataFrame, weights: DataFrame, share: float = 1.5, epochs: f
         F.max(F.when(F.col("reached") <= F.col("needed"), F.col("place"))).alias("place")
     )
     last = F.coalesce("place", F.shiftleft("bucket", 47) - 1, F.lit(-1)).alias("last")
-    return plan.alias("p").join(cut.alias("c"), F.expr("p.source <=> c.source"), "left").select(
-        "p.source", "source_size", "target", "whole", last
-    )
+    whole_plan = plan.alias("p").join(cut.alias("c"), F.expr("p.source <=> c.source"), "left")
+    return saved(whole_plan.select("p.source", "source_size", "target", "whole", last), "mix-plan")
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
@@ -97,7 +100,8 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
 
 def mix_documents(docs: DataFrame, weights: DataFrame, share: float = 1.5, epochs: float = 2.0, seed: int = 0) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as the mix takes it."""
-    plan = plan_mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), weights, share, epochs, seed)
+    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    plan = plan_mix(sized, weights, share, epochs, seed)
     repeated = with_copies(docs.select(F.struct("*").alias("row"), "doc_id", "source"), plan, seed)
     return repeated.select("row", F.explode(F.expr("array_repeat(0, cast(copies as int))"))).select("row.*")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.rows import evaluate_once
-from cardwatch.llm.spans import find_all
+from cardwatch.llm.spans import find_all, replace_spans
 
 # The part before the @ is taken from its first character or from where the last match ended, never in between.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -48,8 +48,7 @@ def _scored(text: Column, kind: str, pattern: str, valid, pattern_score: float,
     """Confirmed spans of one kind; words nearby add 0.2 to the score that its pattern and check are worth."""
 
     def span(found: Column) -> Column:
-        start = F.greatest(found["start"] - 40, F.lit(0))
-        near = F.lower(F.substr(text, start + 1, found["start"] - start)).rlike(_CONTEXT[kind])
+        near = F.lower(found["before"]).rlike(_CONTEXT[kind])
         score = F.lit(pattern_score) + F.when(near, 0.2).otherwise(0.0)
         return F.struct(
             F.lit(kind).alias("kind"),
@@ -102,21 +101,5 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     """
     found = evaluate_once(docs.withColumn("__spans", personal_spans(F.coalesce("text", F.lit("")))))
     ordered = F.array_sort(F.transform("__spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def step(done: Column, span: Column) -> Column:
-        new = F.concat(
-            done["text"],
-            F.substr("text", done["at"] + 1, span["start"] - done["at"]),
-            F.lit("["),
-            span["kind"],
-            F.lit("]"),
-        )
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= done["at"], new).otherwise(done["text"]).alias("text"),
-        )
-
-    end = lambda done: F.concat(done["text"], F.substr("text", done["at"] + 1, F.length("text")))
-    cleaned = F.when(F.size("__spans") > 0, F.aggregate(ordered, begin, step, end)).otherwise(F.col("text"))
+    cleaned = F.when(F.size("__spans") > 0, replace_spans(F.col("text"), ordered)).otherwise(F.col("text"))
     return found.withColumn("text", cleaned).select(*docs.columns)

@@ -20,7 +20,7 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = " ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+(?![^\x00-@\\[-`{-\x7f])"
 _CHUNK = re.compile(f"{_WORD}|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # Distinct chunks that a worker process remembers before it forgets the rare ones.
-_REMEMBERED = 400_000
+_REMEMBERED = 600_000
 # Longer chunks hardly repeat, so they are not kept.
 _LONGEST = 60
 # New words that are encoded as one text.

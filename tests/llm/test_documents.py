@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -214,3 +215,15 @@ def test_pipeline_keeps_texts_when_no_language_is_labelled(spark, odd):
 
     docs = spark.createDataFrame([(1, "some words", None, "a", 10), (2, "12 %", None, "a", 4), (3, None, "xn", "a", 0)], DOCS)
     assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, odd).collect()] == [1]
+
+
+def test_a_text_with_very_many_addresses_takes_seconds(spark):
+    # Made-up addresses.
+    mails = [f"a{i}@mail{i % 7}.org" for i in range(20_000)]
+    table = spark.createDataFrame([(1, "é " + " ".join(mails) + " end")], "doc_id long, text string")
+    started = time.monotonic()
+    spans = personal_data.find_personal_data(table).first()["spans"]
+    left = personal_data.redact_personal_data(table).first()["text"]
+    assert time.monotonic() - started < 60
+    assert [s["start"] for s in spans[:2]] == [2, 3 + len(mails[0])] and len(spans) == len(mails)
+    assert left == "é " + " ".join(["[email]"] * len(mails)) + " end"
