@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import requests as rq
+from cardwatch.session import saved
 from cardwatch.sources.tables import read_table
 
 
@@ -32,7 +33,10 @@ def alert_counter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, base_dir: str, threshold: int = 50) -> DataFrame:
     """When each replica's alert fired and was resolved, and how high its counter rose."""
-    return rq.alert_episodes(validated(spark, base_dir).where(F.col("error").isNull()), threshold)
+    valid = validated(spark, base_dir).where(F.col("error").isNull())
+    # Saved, the bodies are parsed once for all passes over the counter.
+    slim = saved(valid.select("request_id", "replica", "received_at", "terminal_id"), "valid-requests")
+    return rq.alert_episodes(slim, threshold)
 
 
 def prediction_counters(spark: SparkSession, base_dir: str) -> DataFrame:
