@@ -97,11 +97,11 @@ def _proportions(words: np.ndarray, first: np.ndarray, allowed: np.ndarray) -> t
     return share, np.add.reduceat(total, first)
 
 
-def language_shares(model: LanguageModel, texts: pa.StringArray, most: int = 3) -> np.ndarray:
+def language_shares(model: LanguageModel, texts: pa.StringArray) -> np.ndarray:
     """Each text's share of every language, with as many languages as its likelihood justifies.
 
-    Sets of one to ``most`` languages compete; each language beyond the
-    first costs the logarithm of the number of words.  A text without
+    Sets of one language up to all of them compete; each language beyond
+    the first costs the logarithm of the number of words.  A text without
     letters has no shares.
     """
     grams, word_starts, first = _grams(texts)
@@ -115,7 +115,7 @@ def language_shares(model: LanguageModel, texts: pa.StringArray, most: int = 3)
     order = np.argsort(-full, axis=1, kind="stable")
     best = np.full(len(some), -np.inf)
     chosen = np.zeros_like(full)
-    for n in range(1, min(most, words.shape[1]) + 1):
+    for n in range(1, words.shape[1] + 1):
         allowed = np.zeros_like(full, dtype=np.float32)
         np.put_along_axis(allowed, order[:, :n], 1, axis=1)
         share, likelihood = _proportions(words, first, allowed)
