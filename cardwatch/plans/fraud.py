@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.numeric import fixed_margin, sigmoid
 from cardwatch.ml.features import fit_minmax_features
-from cardwatch.operators import evaluation, sampling, spending, terminals, transactions
+from cardwatch.operators import compromise, evaluation, sampling, spending, terminals, transactions
 from cardwatch.schemas import TX_COLUMNS
 from cardwatch.sources.tables import read_table
 
@@ -194,6 +194,11 @@ def leakage_free_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def trace_compromise_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Terminals whose customers are defrauded elsewhere within 30 days more often than usual."""
+    return compromise.compromise_points(base_rows(spark, base_dir))
+
+
 # --- DuckDB statements of the same results --------------------------------
 
 # Complete rows, earliest copy per id (then the other columns in schema order),
@@ -381,3 +386,15 @@ SELECT threshold, tp, fp, positive - tp AS fn, negative - fp AS tn, tp / (tp + f
        2 * tp / (2 * tp + fp + positive - tp) AS f1, fp / negative AS false_positive_rate
 FROM c WHERE positive > 0 AND negative > 0 AND fp / negative <= 0.05
 ORDER BY f1 DESC, threshold DESC LIMIT 1"""
+
+TRACE_COMPROMISE_POINTS_SQL = f"""WITH {BASE_ROWS_SQL},
+pairs AS (
+  SELECT p.customer_id, p.terminal_id, max(CASE WHEN f.transaction_id IS NULL THEN 0 ELSE 1 END) AS victim
+  FROM base p LEFT JOIN (SELECT * FROM base WHERE tx_fraud = 1) f
+    ON f.customer_id = p.customer_id AND f.terminal_id <> p.terminal_id
+   AND f.tx_datetime > p.tx_datetime AND f.tx_datetime <= p.tx_datetime + INTERVAL 720 HOUR
+  WHERE p.tx_fraud = 0 GROUP BY p.customer_id, p.terminal_id
+),
+shares AS (SELECT customer_id, avg(victim) AS share FROM pairs GROUP BY customer_id)
+SELECT terminal_id, count(*) AS customers, CAST(sum(victim) AS BIGINT) AS victims, sum(share) AS expected_victims
+FROM pairs JOIN shares USING (customer_id) GROUP BY terminal_id"""

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import evaluation, spending, terminals
+from cardwatch.operators import compromise, evaluation, spending, terminals
 from cardwatch.plans import fraud
 from tests.oracle import assert_matches
 
@@ -28,6 +28,7 @@ CASES = [
     (fraud.leakage_free_training_set, fraud.LEAKAGE_FREE_TRAINING_SET_SQL),
     (fraud.customer_spending_features, fraud.CUSTOMER_SPENDING_FEATURES_SQL),
     (fraud.choose_decision_threshold, fraud.CHOOSE_DECISION_THRESHOLD_SQL),
+    (fraud.trace_compromise_points, fraud.TRACE_COMPROMISE_POINTS_SQL),
 ]
 
 
@@ -122,3 +123,37 @@ def test_threshold_choice_by_hand(spark):
     assert tuple(strict)[:5] == (0.9, 1, 0, 2, 20)
     assert evaluation.choose_threshold(scored.where("tx_fraud = 0"), "score").isEmpty()
     assert evaluation.choose_threshold(scored.where("score = 0.8 or score = 0.7"), "score").isEmpty()
+
+
+def _brute_force_pairs(rows, days):
+    """Victims by comparing every payment with every fraud."""
+    out = {}
+    for customer, terminal, at, label in rows:
+        if label == 0:
+            hit = any(
+                c == customer and t != terminal and f == 1 and at < when <= at + dt.timedelta(days=days)
+                for c, t, when, f in rows
+            )
+            out[customer, terminal] = out.get((customer, terminal), False) or hit
+    return out
+
+
+@pytest.mark.parametrize("days", [1, 2, 3])
+def test_exposures_equal_all_pairs(spark, days):
+    # Made-up payments: few customers and terminals, times that often coincide or lie exactly the period apart.
+    start = dt.datetime(2024, 3, 1)
+    rows = [
+        (i * 7 % 3, i * 5 % 4, start + dt.timedelta(hours=6 * (i * i * 11 % 40)), int(i % 5 == 0)) for i in range(1, 90)
+    ]
+    rows += [(9, 1, start, 0), (9, 1, start + dt.timedelta(hours=1), 1)]  # fraud at the same terminal
+    rows += [(8, 1, start, 0), (8, 2, start, 1)]  # at the same instant
+    rows += [(7, 1, start, 0), (7, 2, start + dt.timedelta(days=days), 1)]  # at the end of the period
+    rows += [(6, 1, start, 0), (6, 2, start + dt.timedelta(days=days, microseconds=1), 1)]  # just after it
+    tx = spark.createDataFrame(rows, "customer_id long, terminal_id long, tx_datetime timestamp, tx_fraud long")
+    found = {(r["customer_id"], r["terminal_id"]): r["victim"] for r in compromise.exposures(tx, days).collect()}
+    assert found == _brute_force_pairs(rows, days)
+    assert [found[k, 1] for k in (9, 8, 7, 6)] == [False, False, True, False]
+
+
+def test_compromise_points_of_no_rows(spark, sf001):
+    assert compromise.compromise_points(fraud.base_rows(spark, sf001).limit(0)).count() == 0
