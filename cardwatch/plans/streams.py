@@ -9,11 +9,13 @@ outputs below one work folder, so a rerun resumes where the last run stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardwatch.ml.fraud import FraudScorer
-from cardwatch.operators import terminals
-from cardwatch.operators.transactions import SCHEMA_ORDER, base_transactions, dedupe_by_key, drop_incomplete
-from cardwatch.session import new_work_dir, path_exists
+from cardwatch.operators import baseline, runs, terminals
+from cardwatch.operators.transactions import SCHEMA_ORDER, base_transactions, dedupe_by_key, drop_incomplete, with_hour
+from cardwatch.schemas import MODEL_FEATURES
+from cardwatch.session import new_work_dir, path_exists, saved
 from cardwatch.sources.tables import read_table
 from cardwatch.sources.topics import MAX_RECORDS_PER_BATCH, land_in_time_order, land_topic_files, read_topic_files
 from cardwatch.streaming import jobs
@@ -97,6 +99,78 @@ def stream_score_fixed(spark: SparkSession, base_dir: str, work: str | None = No
     return scored.select("transaction_id", "percent_fraud_on_terminal", "probability", "prediction")
 
 
+def _model_features(rows: DataFrame, profile: DataFrame) -> DataFrame:
+    """The four features of the fraud model; the terminal's percentage has exactly two decimals, 0 if there is none."""
+    enriched = with_hour(terminals.enrich_terminal_risk(rows, profile, fill_percent=0.0))
+    percent = F.round(F.col("percent_fraud_on_terminal").cast("double"), 2)
+    return enriched.withColumn("percent_fraud_on_terminal", percent)
+
+
+def _log_weeks(drifts: DataFrame, work: str) -> None:
+    """One tracked run per week; a week is logged again only when more of its payments are known."""
+    spark, history = drifts.sparkSession, f"{work}/run-history"
+    weeks = drifts.groupBy("week").agg(F.avg(F.col("drifted").cast("int")).alias("drift_share"), F.max("n").alias("payments"))
+    named = weeks.select(
+        F.md5(F.concat(F.lit(f"{work}:"), F.col("week").cast("string"))).alias("run_id"),
+        F.col("week").cast("string").alias("begin"),
+        F.date_add("week", 6).cast("string").alias("end"),
+        "drift_share",
+        F.col("payments").cast("double").alias("payments"),
+    )
+    params = named
+    if path_exists(spark, f"{history}/run_metrics"):
+        known = spark.read.parquet(f"{history}/run_metrics").where("key = 'payments'")
+        params = named.join(known, "run_id", "left_anti")
+        named = named.join(known.select("run_id", F.col("value").alias("payments")), ["run_id", "payments"], "left_anti")
+    experiment = F.lit("scoring-stream").alias("experiment")
+    metrics = named.unpivot(["run_id"], ["drift_share", "payments"], "key", "value").select(
+        experiment, "run_id", "key", F.lit(0).alias("step"), "value", F.current_timestamp().alias("logged_at")
+    )
+    params = params.unpivot(["run_id"], ["begin", "end"], "key", "value").select(experiment, "run_id", "key", "value")
+    # Both are worked out before either is appended.
+    runs.log_run(history, saved(metrics, "week-metrics"), saved(params, "week-parameters"))
+
+
+def monitor_scoring_stream(spark: SparkSession, base_dir: str, work: str | None = None, threshold: float = 0.1) -> DataFrame:
+    """Per week of arrival: how far the payments on the stream are from the model's training data, feature by feature.
+
+    The training data's distributions are stored when the work folder is first
+    used; every later run resumes the stream and compares with them.  Each
+    week's share of drifted features goes to ``run-history`` in that folder.
+    """
+    work = work or new_work_dir(spark, "stream-monitor")
+    profile = saved_profile(spark, base_dir, work)
+    if not _written(spark, f"{work}/baseline"):
+        stored = new_work_dir(spark, "training-distributions")
+        training = _model_features(base_transactions(read_table(spark, base_dir, "card_tx")), profile)
+        baseline.save_baseline(training, MODEL_FEATURES, stored)
+        spark.createDataFrame([(stored,)], "path string").write.mode("append").parquet(f"{work}/baseline")
+    stored = spark.read.parquet(f"{work}/baseline").first()["path"]
+
+    jobs.run_transaction_stream(
+        topic_source(spark, base_dir, work), jobs.TransactionBatchWriter(f"{work}/out"), f"{work}/checkpoint"
+    )
+    week = F.to_date(F.date_trunc("week", "timestamp")).alias("week")
+    arrived = _model_features(jobs.kept_messages(spark, f"{work}/out"), profile).select(week, *MODEL_FEATURES)
+    arrived = saved(arrived, "arrived-payments")
+    scores = baseline.wasserstein_from_baseline(spark, stored, arrived, MODEL_FEATURES, "week")
+    # A feature without any value in a week still has its row.
+    names = F.explode(F.array(*map(F.lit, MODEL_FEATURES))).alias("column_name")
+    every = arrived.select("week").distinct().select("week", names)
+    drifts = saved(
+        every.join(scores, ["week", "column_name"], "left").select(
+            "week",
+            F.col("column_name").alias("feature"),
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+            "score",
+            F.coalesce(F.col("score") >= threshold, F.lit(False)).alias("drifted"),
+        ),
+        "weekly-drift",
+    )
+    _log_weeks(drifts, work)
+    return drifts
+
+
 def _fixed_scorer(profile: DataFrame):
     return lambda rows: jobs.score_fixed(rows, profile)
 

@@ -183,10 +183,15 @@ def batch_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def final_clean(spark: SparkSession, out_dir: str) -> DataFrame:
+def kept_messages(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per transaction id over the whole stream: the earliest message, then lower partition and offset."""
     candidates = current_candidates(spark, out_dir).select(*TX_COLUMNS, "timestamp", "partition", "offset")
-    return msg.earliest_per_transaction(candidates).select(*TX_COLUMNS, "partition", "offset")
+    return msg.earliest_per_transaction(candidates)
+
+
+def final_clean(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The kept messages without their time of arrival."""
+    return kept_messages(spark, out_dir).select(*TX_COLUMNS, "partition", "offset")
 
 
 def final_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
