@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,15 @@ def usable(df: DataFrame, features: Sequence[str] = NUMERICAL + CATEGORICAL, tar
     return df.where(cond)
 
 
-def forest(num_trees: int = 50, seed: int = 0, max_depth: int = 10) -> Pipeline:
-    """Fifty trees over all features at each split; the few-valued categories enter as numbers."""
-    assembler = VectorAssembler(inputCols=NUMERICAL + CATEGORICAL, outputCol="features")
+def forest(num_trees: int = 50, seed: int = 0, max_depth: int = 10, by_station: bool = False) -> Pipeline:
+    """Fifty trees over all features at each split; the few-valued categories enter as numbers.
+
+    With ``by_station`` the station enters as its mean demand in the training
+    rows (the mean of all for a new station), so any number of stations costs
+    one feature.
+    """
+    levels = ["station_demand"] if by_station else []
+    assembler = VectorAssembler(inputCols=NUMERICAL + CATEGORICAL + levels, outputCol="features")
     rf = RandomForestRegressor(
         featuresCol="features",
         labelCol="label",
@@ -36,7 +42,14 @@ def forest(num_trees: int = 50, seed: int = 0, max_depth: int = 10) -> Pipeline:
         featureSubsetStrategy="all",
         subsamplingRate=1.0,
     )
-    return Pipeline(stages=[assembler, rf])
+    if not by_station:
+        return Pipeline(stages=[assembler, rf])
+    encoder = TargetEncoder(
+        inputCols=["station_id"], outputCols=["station_level"], labelCol="label", targetType="continuous", handleInvalid="keep"
+    )
+    # The encoder marks its output as a category, but the trees shall read it as a number.
+    number = SQLTransformer(statement="SELECT *, station_level + 0.0D AS station_demand FROM __THIS__")
+    return Pipeline(stages=[encoder, number, assembler, rf])
 
 
 def fit(df: DataFrame, **kwargs) -> PipelineModel:

@@ -320,3 +320,43 @@ def train_demand_forecaster(spark: SparkSession, base_dir: str, work_dir: str |
         ["station_id", "dteday", "hr"]
     )
     return demand.predict(model, in_any).select("station_id", "dteday", "hr", "prediction")
+
+
+def refresh_demand_forecaster(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Before each batch, retrain the forecaster on all earlier days and compare it with the deployed forecasts.
+
+    One row per batch with deployed forecasts; each is logged as a tracked run
+    in ``run-history``.  A model with the lower mean absolute error is saved
+    as ``models/BATCH``.
+    """
+    work_dir = work_dir or new_work_dir(spark, "demand-refresh")
+    features = [*demand.NUMERICAL, *demand.CATEGORICAL, "station_id"]
+    rows = demand.usable(monitoring.demand_rows(spark, base_dir), features).persist(StorageLevel.MEMORY_AND_DISK)
+    mean_error = lambda column: F.avg(F.abs(F.col(column) - F.col("cnt")))
+    measured = []
+    for batch in monitoring.PERIODS[1:]:
+        train = rows.where(F.col("dteday") < batch.begin)
+        test = rows.where(F.col("dteday").between(batch.begin, batch.end) & F.col("forecast_cnt").isNotNull())
+        train_rows = train.count()
+        test_rows, deployed = test.agg(F.count("*"), mean_error("forecast_cnt")).first()
+        if not test_rows:
+            continue
+        retrained, replace = None, False
+        if train_rows:
+            model = demand.fit(train, by_station=True)
+            retrained = demand.predict(model, test).agg(mean_error("prediction")).first()[0]
+            replace = retrained < deployed
+            if replace:
+                model.write().overwrite().save(f"{work_dir}/models/{batch.name}")
+        measured.append((batch, train_rows, test_rows, deployed, retrained, replace))
+    rows.unpersist()
+    if measured:
+        logged = [
+            ({"begin": b.begin, "end": b.end}, {"deployed_mae": deployed, "retrained_mae": retrained})
+            for b, _, _, deployed, retrained, _ in measured
+        ]
+        runs.log_new_runs(spark, f"{work_dir}/run-history", "demand-forecaster", logged)
+    return spark.createDataFrame(
+        [(m[0].name, *m[1:]) for m in measured],
+        "batch string, train_rows long, test_rows long, deployed_mae double, retrained_mae double, replace boolean",
+    )

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cardwatch.ml import demand
 from cardwatch.ml import fraud as fm
 from cardwatch.operators.evaluation import roc_auc
 from cardwatch.plans import models, monitoring
 from cardwatch.plans import fraud as fraud_plans
+from tests.conftest import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -189,3 +191,37 @@ def test_forecaster_quality(spark, sf001, tmp_path):
         F.avg(F.abs(F.col("naive") - F.col("cnt"))).alias("naive"),
     ).first()
     assert m["model"] <= 1.1 * m["naive"]
+
+
+def test_refreshed_forecaster(spark, tmp_path):
+    found = {r["batch"]: r for r in models.refresh_demand_forecaster(spark, data_dir("sf0.1"), str(tmp_path)).collect()}
+    rows = demand.usable(monitoring.demand_rows(spark, data_dir("sf0.1"))).toPandas()
+    assert set(found) == set(monitoring.BATCHES)
+    for batch in monitoring.PERIODS[1:]:
+        row = found[batch.name]
+        train = rows[rows["dteday"] < batch.begin]
+        test = rows[(rows["dteday"] >= batch.begin) & (rows["dteday"] <= batch.end) & rows["forecast_cnt"].notna()]
+        assert (row["train_rows"], row["test_rows"]) == (len(train), len(test))
+        assert row["deployed_mae"] == pytest.approx((test["forecast_cnt"] - test["cnt"]).abs().mean())
+        # Better than, or close to, the mean demand at the same hour of the same kind of day.
+        means = train.groupby(["hr", "workingday"])["cnt"].mean().rename("mean_cnt").reset_index()
+        plain = test.merge(means, on=["hr", "workingday"], how="left")
+        assert row["retrained_mae"] <= 1.1 * (plain["mean_cnt"] - plain["cnt"]).abs().mean()
+        assert row["replace"] == (row["retrained_mae"] < row["deployed_mae"])
+        assert (tmp_path / "models" / batch.name).exists() == row["replace"]
+    assert spark.read.parquet(f"{tmp_path}/run-history/run_params").count() == 2 * len(found)
+
+
+def test_refresh_ignores_later_rows(spark, tmp_path):
+    """Only what is known before a batch begins can change its forecasts."""
+    rows = monitoring.demand_rows(spark, data_dir("sf0.01"))
+    second = monitoring.PERIODS[2]
+    # Demand from the second batch on is made up; forecasts of the first must stay, and its own numbers with them.
+    changed = rows.withColumn("cnt", F.when(F.col("dteday") > monitoring.PERIODS[1].end, F.lit(5)).otherwise(F.col("cnt")))
+    found = []
+    for name, table in (("given", rows), ("changed", changed)):
+        table.write.parquet(f"{tmp_path}/{name}/demand_hourly.parquet")
+        out = models.refresh_demand_forecaster(spark, f"{tmp_path}/{name}").collect()
+        found.append({r["batch"]: r for r in out})
+    assert found[0]["batch_1"] == found[1]["batch_1"]
+    assert found[0][second.name]["train_rows"] == found[1][second.name]["train_rows"]
