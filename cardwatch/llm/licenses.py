@@ -31,6 +31,23 @@ STATEMENTS = {
     "cc by nc": "cc-by-nc",
 }
 
+# Passages that license texts and notices consist of: label, keyword and pattern.
+WORDINGS = [
+    ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("isc", "hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("boost-1", "hereby granted", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse or promote", r"neither the names? of (?:[^ ]+ ){1,20}may be used to endorse or promote products derived from this software"),
+    ("zlib", "held liable", r"in no event will the authors? be held liable for any damages arising from the use of this software"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("mpl-2", "source code form", r"this source code form is subject to the terms of the mozilla public license v(?:ersion)? 2(?: 0)?"),
+    ("gpl-2", "free software foundation", r"gnu general public license as published by the free software foundation (?:either )?version 2"),
+    ("gpl-3", "free software foundation", r"gnu general public license as published by the free software foundation (?:either )?version 3"),
+    ("lgpl-2", "free software foundation", r"gnu (?:lesser|library) general public license as published by the free software foundation (?:either )?version 2(?: 1)?"),
+    ("lgpl-3", "free software foundation", r"gnu lesser general public license as published by the free software foundation (?:either )?version 3"),
+    ("agpl-3", "free software foundation", r"gnu affero general public license as published by the free software foundation (?:either )?version 3"),
+]
+
 # Labels and how texts name the license, as patterns over lower-case words.
 NAMES = {
     "mit": r"(?:mit|expat|x11)",
@@ -82,6 +99,7 @@ FORMS = [
 ]
 
 RULES = [Rule(0, label, words.split()[-1] if "license" not in words else "license", words, 1.0) for words, label in STATEMENTS.items()]
+RULES += [Rule(1, label, keyword, wording, 1.0) for label, keyword, wording in WORDINGS]
 RULES += [
     Rule(rank, label, keyword, form.format(f"(?:{name})"), weight)
     for rank, (keyword, form, weight) in enumerate(FORMS, 1)
@@ -89,7 +107,7 @@ RULES += [
 ]
 
 # A text without any of these holds no license statement of the rules.
-_GATES = ("licen", " cc by nc ", " under ", "spdx", "subject to", "governed by")
+_GATES = ("licen", " cc by nc ", " under ", "spdx", "subject to", "governed by", *sorted({keyword for _, keyword, _ in WORDINGS}))
 _FINDS = "array<struct<rank:int,label:string,start:int,end:int,weight:double>>"
 
 

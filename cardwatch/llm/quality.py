@@ -124,6 +124,13 @@ def fit_quality(labelled: DataFrame, n_features: int = 256, ridge: float = 1e-3,
             total += x.T @ np.column_stack([x, batch.column(1).to_numpy()])
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
 
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size + 1))
+        for batch in batches:
+            for sums in batch.column(0):
+                total += np.frombuffer(sums.as_py()).reshape(total.shape)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["sums"])
+
     def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = np.rint(model.raw(_matrix(batch.column(0))).clip(-1, 2) * 1000).astype(np.int64)
@@ -132,8 +139,8 @@ def fit_quality(labelled: DataFrame, n_features: int = 256, ridge: float = 1e-3,
     part = F.pmod(F.xxhash64("doc_id"), F.lit(4))
     rows = labelled.select("statistics", F.col("label").cast("double").alias("label"), part.alias("part"))
     fitting = rows.where("part > 0").select("statistics", "label")
-    # At most 64 tasks send their sums.
-    sums = fitting.coalesce(64).mapInArrow(equations, "sums binary").collect()
+    # Every task sums its own rows; 64 tasks merge these sums, so few reach the driver from any number of tasks.
+    sums = fitting.mapInArrow(equations, "sums binary").repartition(64).mapInArrow(merged, "sums binary").collect()
     total = sum((np.frombuffer(row[0]).reshape(size, size + 1) for row in sums), np.zeros((size, size + 1)))
     count = max(total[-1, -2], 1.0)
     model.weights = np.linalg.solve(total[:, :-1] + ridge * count * np.eye(size), total[:, -1])

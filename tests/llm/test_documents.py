@@ -157,6 +157,21 @@ def test_license_statements_and_overlaps(spark):
         assert (row["n_words"], exact, {f["label"] for f in row["finds"]}) == (n, starts, labels), text
 
 
+def test_license_texts_are_recognised(spark):
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+        'documentation files (the "Software"), to deal': {"mit"},
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided": {"bsd"},
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software": {"bsd-3-clause"},
+        "under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either "
+        "version 3 of the License, or": {"gpl-3"},
+        "The free software foundation was hereby granted a seat": set(),
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r["text"]: {f["label"] for f in r["finds"]} for r in licenses.scan_licenses(docs).collect()} == texts
+
+
 def test_fingerprints_follow_content(spark):
     texts = _texts(_words(7, 600), 60, 120)
     edited = [" ".join(t.split()[:90] + other.split()[:30]) for t, other in zip(texts, texts[1:] + texts[:1])]
