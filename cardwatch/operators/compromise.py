@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.session import saved
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -40,10 +42,10 @@ def exposures(tx: DataFrame, days: int = 30) -> DataFrame:
     seen = tx.select(
         "customer_id", "terminal_id", "tx_fraud", micros.alias("at"), F.floor(micros / MICROS_PER_DAY).alias("day")
     )
-    daily = lambda label: seen.where(F.col("tx_fraud") == label).groupBy("customer_id", "terminal_id", "day").agg(
-        F.min("at").alias("first"), F.max("at").alias("last")
-    )
-    paid, frauds = daily(0), daily(1)
+    daily = seen.where("tx_fraud IN (0, 1)").groupBy("customer_id", "terminal_id", "day", "tx_fraud")
+    # Everything below starts from these rows, so the payments are read once.
+    daily = saved(daily.agg(F.min("at").alias("first"), F.max("at").alias("last")), "daily-payments")
+    paid, frauds = (daily.where(F.col("tx_fraud") == label).drop("tx_fraud") for label in (0, 1))
 
     same_day = _two_terminals(frauds, "last", latest=True).withColumnsRenamed({"one": "late_one", "two": "late_two"})
     last_day = _two_terminals(frauds, "first", latest=False).select(
@@ -82,7 +84,7 @@ def compromise_points(tx: DataFrame, days: int = 30) -> DataFrame:
     ``expected_victims``; terminals with clearly more victims than expected
     deserve a look.
     """
-    pairs = exposures(tx, days)
+    pairs = saved(exposures(tx, days), "exposures")
     share = pairs.groupBy("customer_id").agg(F.avg(F.col("victim").cast("int")).alias("share"))
     return (
         pairs.join(share, "customer_id")
