@@ -71,6 +71,25 @@ def land_topic_files(
     ordered.write.mode(mode).option("maxRecordsPerFile", max_records_per_file).parquet(out_dir)
 
 
+def land_topic_parts(
+    messages: DataFrame,
+    out_dir: str,
+    parts: int,
+    files_per_batch: int,
+    max_records_per_file: int,
+    order: tuple[str, ...] = ("timestamp", "partition", "offset"),
+) -> None:
+    """Land captured records like ``land_topic_files``, dealt to at most ``parts`` folders ``part=0``, ``part=1`` ...
+
+    Each folder is a stream of its own.  The files of one micro-batch follow
+    each other in time, whatever the number of parts.
+    """
+    ranged = messages.repartitionByRange(_files(messages, max_records_per_file), *order)
+    dealt = ranged.withColumn("part", F.floor(F.spark_partition_id() / files_per_batch).cast("int") % parts)
+    ordered = dealt.sortWithinPartitions("part", *order)
+    ordered.write.mode("overwrite").partitionBy("part").option("maxRecordsPerFile", max_records_per_file).parquet(out_dir)
+
+
 def _files(messages: DataFrame, max_records: int) -> int:
     """Ranges are cut from a sample and differ in size, so there are a quarter more than full files."""
     return max(1, math.ceil(1.25 * messages.count() / max_records))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -27,6 +27,10 @@ from cardwatch.session import path_exists
 from cardwatch.streaming import messages as msg
 
 
+# Streams that one topic is dealt to; each runs its own micro-batches, so short ones do not wait for each other.
+PARALLEL_STREAMS = 8
+
+
 def ingest_raw(spark: SparkSession, source: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
     """Append every raw record to a Parquet table exactly once (file sink plus checkpoint), then stop."""
     query = (
@@ -52,7 +56,7 @@ def score_fixed(rows: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 class TransactionBatchWriter:
-    """Handles one micro-batch of the transaction topic.
+    """Handles one micro-batch of typed records of the transaction topic.
 
     Writes the quarantine rows, the batch's earliest row per transaction
     id, optionally its scores and keyed output records, and the batch's
@@ -80,46 +84,73 @@ class TransactionBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         started = time.perf_counter()
         spark = batch.sparkSession
-        # Decode and classify once; the quarantine write fills the cache and counts the raw records.
+        # Records are decoded once; the quarantine write fills the cache and counts the raw records.
         seen = Observation(f"batch-{self.run_id}-{batch_id}")
-        classified = (
-            msg.classify(msg.decode(batch))
-            .observe(seen, F.count(F.lit(1)).alias("records"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        msg.quarantined(classified).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
-        kept = msg.earliest_per_transaction(msg.cleaned(classified))
-        cached = [classified]
+        records = batch.observe(seen, F.count(F.lit(1)).alias("records")).persist(StorageLevel.MEMORY_AND_DISK)
+        msg.quarantined(records).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
+        kept = msg.earliest_per_transaction(msg.good(records))
         if self.batch_local_rates:
-            cached.append(kept.persist(StorageLevel.MEMORY_AND_DISK))
+            # Both sides come from the records that are cached already.
             kept = score_fixed(kept, terminals.terminal_fraud_profile(kept))
         if self.scorer is not None:
             kept = self.scorer(kept)
             # The keyed output records travel with the kept rows; the published topic is their projection.
             kept = kept.withColumns(msg.prediction_record_columns())
         kept.write.mode("overwrite").parquet(self._path("candidates", batch_id))
-        for table in cached:
-            table.unpersist()
-        records = seen.get["records"]
+        records.unpersist()
+        count = seen.get["records"]
         seconds = time.perf_counter() - started
-        tps = records / seconds if seconds > 0 else None
-        spark.createDataFrame(
-            [(self.experiment, self.run_id, THROUGHPUT_KEY, int(batch_id), tps, int(records), seconds)],
-            "experiment string, run_id string, key string, step int, value double, records long, seconds double",
-        ).withColumn("logged_at", F.current_timestamp()).write.mode("overwrite").parquet(
-            self._path("throughput", batch_id)
-        )
+        tps = count / seconds if seconds > 0 else None
+        spark.range(0, 1, 1, 1).select(
+            F.lit(self.experiment).alias("experiment"),
+            F.lit(self.run_id).alias("run_id"),
+            F.lit(THROUGHPUT_KEY).alias("key"),
+            F.lit(batch_id).cast("int").alias("step"),
+            F.lit(tps).cast("double").alias("value"),
+            F.lit(count).cast("long").alias("records"),
+            F.lit(seconds).cast("double").alias("seconds"),
+            F.current_timestamp().alias("logged_at"),
+        ).write.mode("overwrite").parquet(self._path("throughput", batch_id))
+
+
+def typed_records(source: DataFrame) -> DataFrame:
+    """The messages of a stream, decoded, typed and repaired, bad ones with their reason."""
+    return msg.typed(msg.classify(msg.decode(source)))
+
+
+def run_side_by_side(
+    sources: Sequence[DataFrame], handlers: Sequence[Callable[[DataFrame, int], None]], checkpoint_dirs: Sequence[str]
+) -> None:
+    """Process everything available in several streams at a time, then stop; if one fails, all stop."""
+    queries = []
+    try:
+        for source, handler, checkpoint_dir in zip(sources, handlers, checkpoint_dirs, strict=True):
+            writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+            queries.append(writer.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def run_transaction_stream(source: DataFrame, writer: TransactionBatchWriter, checkpoint_dir: str) -> None:
     """Process everything available, batch by batch, then stop; a rerun resumes from the checkpoint."""
-    query = (
-        source.writeStream.foreachBatch(writer)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_side_by_side([typed_records(source)], [writer], [checkpoint_dir])
+
+
+def run_transaction_streams(sources: Sequence[DataFrame], writer: TransactionBatchWriter, checkpoint_dir: str) -> None:
+    """Process the parts of a topic at the same time, each as its own stream with its own checkpoint.
+
+    The batches of part ``k`` are numbered ``k``, ``k + PARALLEL_STREAMS`` and
+    so on, so a replayed batch still replaces its own output only.
+    """
+
+    def numbered(part: int) -> Callable[[DataFrame, int], None]:
+        return lambda batch, batch_id: writer(batch, batch_id * PARALLEL_STREAMS + part)
+
+    parts = range(len(sources))
+    run_side_by_side([typed_records(source) for source in sources], [numbered(part) for part in parts], [f"{checkpoint_dir}/{part}" for part in parts])
 
 
 def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame] | None:
@@ -148,12 +179,19 @@ def compact_candidates(spark: SparkSession, out_dir: str) -> int:
 
     The snapshot is a new folder named by the last batch it covers, so a
     failed compaction leaves the previous one in use; the final views then
-    read the snapshot and only the batches after it.
+    read the snapshot and only the batches after it.  Of streams that run side
+    by side, the slowest decides how far the snapshot goes, since its next
+    batch has a lower number than the last ones of the others.
     """
     candidates = spark.read.parquet(f"{out_dir}/candidates")
-    upto = candidates.agg(F.max("batch_id")).first()[0]
+    last = {part: part - PARALLEL_STREAMS for part in range(PARALLEL_STREAMS)}
+    for row in candidates.groupBy((F.col("batch_id") % PARALLEL_STREAMS).alias("part")).agg(F.max("batch_id").alias("last")).collect():
+        last[row["part"]] = row["last"]
+    upto = min(last.values()) + PARALLEL_STREAMS - 1
     snapshot = _latest_snapshot(spark, out_dir)
     since = snapshot[0] if snapshot else -1
+    if upto == since:
+        return upto
     rows = candidates.where((F.col("batch_id") > since) & (F.col("batch_id") <= upto)).drop("batch_id")
     if snapshot:
         rows = snapshot[1].unionByName(rows, allowMissingColumns=True)
@@ -164,16 +202,25 @@ def compact_candidates(spark: SparkSession, out_dir: str) -> int:
 def publish_once(spark: SparkSession, out_dir: str, checkpoint_dir: str) -> None:
     """Append new keyed output records to ``published``, each key once over all batches, then stop.
 
-    The keys that were published are kept as state of this second stream, so
-    a message that is sent again in a later batch adds no record.
+    A message that is sent again in a later batch adds no record: new keys are
+    compared with those published before.  A replayed batch replaces its own
+    records.
     """
+
+    def publish(records: DataFrame, batch_id: int) -> None:
+        new = records.dropDuplicates(["key"])
+        if batch_id:
+            earlier = records.sparkSession.read.parquet(f"{out_dir}/published").where(F.col("batch_id") < batch_id)
+            new = new.join(earlier.select("key"), "key", "left_anti")
+        new.write.mode("overwrite").parquet(f"{out_dir}/published/batch_id={batch_id}")
+
     records = spark.readStream.schema("key binary, value binary").parquet(f"{out_dir}/candidates/batch_id=*")
-    ingest_raw(spark, records.dropDuplicates(["key"]), f"{out_dir}/published", checkpoint_dir)
+    run_side_by_side([records], [publish], [checkpoint_dir])
 
 
 def published(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every keyed output record that was published."""
-    return spark.read.parquet(f"{out_dir}/published")
+    return spark.read.parquet(f"{out_dir}/published").select("key", "value")
 
 
 def batch_scores(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -228,7 +275,7 @@ def run_unique_stream(source: DataFrame, out_dir: str, checkpoint_dir: str, boun
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = msg.earliest_per_transaction(msg.cleaned(msg.classify(msg.decode(batch)))).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = msg.earliest_per_transaction(msg.good(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         first = rows.agg(F.unix_seconds(F.min("timestamp"))).first()[0]
         if first is not None:
             days = range((first - bound_seconds) // 86400, first // 86400 + 1)
@@ -252,13 +299,7 @@ def run_unique_stream(source: DataFrame, out_dir: str, checkpoint_dir: str, boun
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out_dir)
         rows.unpersist()
 
-    query = (
-        source.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_side_by_side([typed_records(source)], [write], [checkpoint_dir])
 
 
 def unique_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -318,13 +359,7 @@ def run_counter_stream(source: DataFrame, out_dir: str, checkpoint_dir: str) ->
         counters = hourly_counters(answered.join(touched, ["day", "hour"], "left_semi"))
         counters.write.mode("overwrite").parquet(f"{out_dir}/counters/batch_id={batch_id}")
 
-    query = (
-        source.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_side_by_side([source], [write], [checkpoint_dir])
 
 
 def final_counters(spark: SparkSession, out_dir: str) -> DataFrame:

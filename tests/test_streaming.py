@@ -384,3 +384,23 @@ def test_unique_stream_goes_on_after_a_stop(spark, tmp_path):
         jobs.run_unique_stream(read_topic_files(spark, str(tmp_path / "topic")), str(tmp_path / "rows"), str(tmp_path / "c"))
     kept = sorted(r["offset"] for r in jobs.unique_rows(spark, str(tmp_path / "rows")).collect())
     assert kept == [0, 1, 3, 5, 7, 9]
+
+
+def test_parts_of_a_topic_run_side_by_side_and_resume(spark, tmp_path):
+    from cardwatch.sources.topics import TOPIC_SCHEMA, land_topic_parts
+
+    # Made-up messages: every id comes twice, half a day apart and so in different batches.
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    value = lambda i: f"{i},2024-02-01 00:00:00,1,2,3.5,60,0,0,0".encode()
+    rows = [(None, value(n % 20), "t", 0, n, start + dt.timedelta(minutes=36 * n), 0) for n in range(40)]
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    land_topic_parts(spark.createDataFrame(rows, TOPIC_SCHEMA), topic, parts=3, files_per_batch=1, max_records_per_file=4)
+    writer = jobs.TransactionBatchWriter(out)
+    for parts in (1, 3, 3):  # two parts join later; nothing is new in the end
+        sources = [read_topic_files(spark, f"{topic}/part={part}") for part in range(parts)]
+        jobs.run_transaction_streams(sources, writer, str(tmp_path / "checkpoint"))
+        jobs.compact_candidates(spark, out)
+    assert sorted(r["offset"] for r in jobs.final_clean(spark, out).collect()) == list(range(20))
+    batches = spark.read.parquet(f"{out}/throughput").collect()
+    assert sum(r["records"] for r in batches) == 40 and max(r["records"] for r in batches) <= 4
+    assert {r["batch_id"] % jobs.PARALLEL_STREAMS for r in batches} == {0, 1, 2}
