@@ -14,11 +14,16 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, or null; others stay even if there are no labels to learn languages from."""
+    """Keep documents that are at least half in one language, and set ``lang`` to it.
+
+    If there are no labels to learn languages from, every document with a letter stays as it is.
+    """
     model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(language.has_letter(F.col("text"))).select(*COLUMNS)
     found = language.identify_languages(docs.select(*COLUMNS), model)
-    told = F.col("lang_pred") != language.UNKNOWN
-    return found.where(told | language.has_letter(F.col("text"))).select(*COLUMNS)
+    told = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)
+    return found.where(told).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -242,3 +242,14 @@ def test_a_text_with_very_many_addresses_takes_seconds(spark):
     assert time.monotonic() - started < 60
     assert [s["start"] for s in spans[:2]] == [2, 3 + len(mails[0])] and len(spans) == len(mails)
     assert left == "é " + " ".join(["[email]"] * len(mails)) + " end"
+
+
+def test_pipeline_keeps_texts_of_one_language_and_names_it(spark, odd):
+    import corpus_pipeline
+
+    # Made-up languages of four words each.
+    words = {"xa": "abab baba abba baab ", "xb": "cdcd dcdc cddc dccd ", "xc": "efef fefe effe feef "}
+    rows = [(i, text * 20, lang, "a", 400) for i, (lang, text) in enumerate(words.items())]
+    rows += [(3, words["xb"] * 5, None, "a", 100), (4, "".join(words.values()) * 9, "xa", "a", 540), (5, "12 %", "xa", "a", 4)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), odd).collect()
+    assert {r["doc_id"]: r["lang"] for r in kept} == {0: "xa", 1: "xb", 2: "xc", 3: "xb"}
