@@ -262,7 +262,7 @@ UNIQUE_ROWS = (
 )
 
 
-def run_unique_stream(source: DataFrame, out_dir: str, checkpoint_dir: str, bound_seconds: int = 3600) -> None:
+def unique_writer(out_dir: str, bound_seconds: int) -> Callable[[DataFrame, int], None]:
     """Append each transaction once: a repeat within ``bound_seconds`` after the row that was kept is dropped.
 
     The source has to deliver messages in the order of their ``timestamp``.
@@ -275,8 +275,10 @@ def run_unique_stream(source: DataFrame, out_dir: str, checkpoint_dir: str, boun
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = msg.earliest_per_transaction(msg.good(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-        first = rows.agg(F.unix_seconds(F.min("timestamp"))).first()[0]
+        # What is kept here has the few partitions of the input, not those of a shuffle.
+        records = msg.good(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = msg.earliest_per_transaction(records)
+        first = records.agg(F.unix_seconds(F.min("timestamp"))).first()[0]
         if first is not None:
             days = range((first - bound_seconds) // 86400, first // 86400 + 1)
             paths = [path for day in days if path_exists(spark, path := f"{out_dir}/day={day}")]
@@ -297,15 +299,30 @@ def run_unique_stream(source: DataFrame, out_dir: str, checkpoint_dir: str, boun
             )
             writer = placed.hint("rebalance", "day").write.partitionBy("day", "batch_id")
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(out_dir)
-        rows.unpersist()
+        records.unpersist()
+
+    return write
 
-    run_side_by_side([typed_records(source)], [write], [checkpoint_dir])
+
+def run_unique_stream(source: DataFrame, out_dir: str, checkpoint_dir: str, bound_seconds: int = 3600) -> None:
+    """Append each transaction of a stream once, see ``unique_writer``; then stop."""
+    run_side_by_side([typed_records(source)], [unique_writer(out_dir, bound_seconds)], [checkpoint_dir])
+
+
+def run_unique_streams(sources: Sequence[DataFrame], out_dir: str, checkpoint_dir: str, bound_seconds: int = 3600) -> None:
+    """The same for several streams at a time; the messages of a transaction have to come on one of them."""
+    parts = range(len(sources))
+    run_side_by_side(
+        [typed_records(source) for source in sources],
+        [unique_writer(f"{out_dir}/part={part}", bound_seconds) for part in parts],
+        [f"{checkpoint_dir}/{part}" for part in parts],
+    )
 
 
 def unique_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     if not path_exists(spark, out_dir):
         return spark.createDataFrame([], UNIQUE_ROWS)
-    return spark.read.schema(UNIQUE_ROWS).parquet(out_dir)
+    return spark.read.schema(UNIQUE_ROWS).parquet(out_dir).drop("part")
 
 
 # --- Request counters --------------------------------------------------------

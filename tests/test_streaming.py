@@ -404,3 +404,17 @@ def test_parts_of_a_topic_run_side_by_side_and_resume(spark, tmp_path):
     batches = spark.read.parquet(f"{out}/throughput").collect()
     assert sum(r["records"] for r in batches) == 40 and max(r["records"] for r in batches) <= 4
     assert {r["batch_id"] % jobs.PARALLEL_STREAMS for r in batches} == {0, 1, 2}
+
+
+def test_messages_of_a_transaction_land_in_one_part(spark, tmp_path, monkeypatch):
+    from cardwatch.sources.topics import TOPIC_SCHEMA
+
+    # Made-up messages: every id comes twice, once with a blank before it.
+    monkeypatch.setattr(streams, "MAX_RECORDS_PER_BATCH", 10)
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    value = lambda n: f"{' ' * (n // 20)}{n % 20},2024-02-01 00:00:00,1,2,3.5,60,0,0,0".encode()
+    rows = [(None, value(n), "t", 0, n, start + dt.timedelta(minutes=n), 0) for n in range(40)]
+    streams.land_by_transaction(spark.createDataFrame(rows, TOPIC_SCHEMA), str(tmp_path))
+    parts = {r["offset"]: r["part"] for r in spark.read.parquet(str(tmp_path)).collect()}
+    assert len(parts) == 40 and len(set(parts.values())) > 1
+    assert all(parts[n] == parts[n + 20] for n in range(20))
