@@ -368,10 +368,15 @@ def run_counter_stream(source: DataFrame, out_dir: str, checkpoint_dir: str) ->
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Folders by day keep files few; hours are picked inside them.
-        new = answered_requests(batch).withColumn("day", F.floor(F.col("hour") / 24)).repartition("day")
-        new.write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/answered/batch_id={batch_id}")
-        answered = batch.sparkSession.read.schema(ANSWERED).parquet(f"{out_dir}/answered")
+        # Requests are kept by day, so a batch lists and reads its own days only, however long the stream runs.
+        new = answered_requests(batch).withColumn("day", F.floor(F.col("hour") / 24)).persist(StorageLevel.MEMORY_AND_DISK)
+        days = [row["day"] for row in new.select("day").distinct().collect()]
+        placed = new.withColumn("batch_id", F.lit(batch_id)).repartition("day").write.partitionBy("day", "batch_id")
+        placed.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{out_dir}/answered")
+        new.unpersist()
+        reader = batch.sparkSession.read.schema(ANSWERED).option("basePath", f"{out_dir}/answered")
+        paths = [f"{out_dir}/answered/day={day}" for day in days]
+        answered = reader.parquet(*paths) if paths else batch.sparkSession.createDataFrame([], ANSWERED)
         touched = answered.where(F.col("batch_id") == batch_id).select("day", "hour").distinct()
         counters = hourly_counters(answered.join(touched, ["day", "hour"], "left_semi"))
         counters.write.mode("overwrite").parquet(f"{out_dir}/counters/batch_id={batch_id}")

@@ -418,3 +418,17 @@ def test_messages_of_a_transaction_land_in_one_part(spark, tmp_path, monkeypatch
     parts = {r["offset"]: r["part"] for r in spark.read.parquet(str(tmp_path)).collect()}
     assert len(parts) == 40 and len(set(parts.values())) > 1
     assert all(parts[n] == parts[n + 20] for n in range(20))
+
+
+def test_counters_read_the_days_of_a_batch_only(spark, tmp_path):
+    schema = "request_id long, received_at timestamp, replica string, body string"
+    body = '{"terminal_id": 1, "hour_tx_datetime": 1, "tx_amount": 2, "percent_fraud_on_terminal": 3}'
+    rows = [(1, dt.datetime(2024, 3, 1, 5), "r", body)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "in"))
+    # A file of another day, damaged for this test.
+    other = tmp_path / "out" / "answered" / "day=1" / "batch_id=0"
+    other.mkdir(parents=True)
+    (other / "part-0.parquet").write_bytes(b"not a table")
+    source = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+    jobs.run_counter_stream(source, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert tuple(jobs.final_counters(spark, str(tmp_path / "out")).first()) == ("r", 1, 1, 1)
