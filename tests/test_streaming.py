@@ -432,3 +432,9 @@ def test_counters_read_the_days_of_a_batch_only(spark, tmp_path):
     source = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
     jobs.run_counter_stream(source, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert tuple(jobs.final_counters(spark, str(tmp_path / "out")).first()) == ("r", 1, 1, 1)
+
+
+def test_a_topic_without_messages_gives_empty_tables(spark, sf001, tmp_path):
+    read_table(spark, sf001, "tx_messages").limit(0).write.parquet(str(tmp_path / "tx_messages.parquet"))
+    assert streams.stream_clean_messages(spark, str(tmp_path)).isEmpty()
+    assert streams.stream_dedupe_watermark(spark, str(tmp_path)).isEmpty()
