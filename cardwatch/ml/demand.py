@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 NUMERICAL = ["temp", "atemp", "hum", "windspeed", "mnth", "hr", "weekday"]
 CATEGORICAL = ["season", "holiday", "workingday"]
 TARGET = "cnt"
+ROWS_PER_PART = 1_000_000
 
 
 def usable(df: DataFrame, features: Sequence[str] = NUMERICAL + CATEGORICAL, target: str = TARGET) -> DataFrame:
@@ -52,8 +53,18 @@ def forest(num_trees: int = 50, seed: int = 0, max_depth: int = 10, by_station:
     return Pipeline(stages=[encoder, number, assembler, rf])
 
 
+def in_few_parts(df: DataFrame) -> DataFrame:
+    """The same rows in a partition or two for each core, and in more only where that many rows need them.
+
+    At every level of its trees a forest shuffles the statistics of all open
+    nodes from each partition, however few rows it has.
+    """
+    parts = max(2 * df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_PART)
+    return df.coalesce(parts) if df.rdd.getNumPartitions() > parts else df
+
+
 def fit(df: DataFrame, **kwargs) -> PipelineModel:
-    return forest(**kwargs).fit(df.withColumn("label", F.col(TARGET).cast("double")))
+    return forest(**kwargs).fit(in_few_parts(df).withColumn("label", F.col(TARGET).cast("double")))
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

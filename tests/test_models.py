@@ -225,3 +225,10 @@ def test_refresh_ignores_later_rows(spark, tmp_path):
         found.append({r["batch"]: r for r in out})
     assert found[0]["batch_1"] == found[1]["batch_1"]
     assert found[0][second.name]["train_rows"] == found[1][second.name]["train_rows"]
+
+
+def test_forest_is_trained_on_few_partitions(spark):
+    rows = spark.range(1000).repartition(200)
+    packed = demand.in_few_parts(rows)
+    assert packed.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert sorted(r["id"] for r in packed.collect()) == list(range(1000))
