@@ -1,10 +1,14 @@
 """Model jobs: held-out quality, save and load equality, promotion and the forecaster."""
 
+from types import SimpleNamespace
+
 import pytest
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
-from cardwatch.ml import demand
+from cardwatch.ml import demand, tuning
 from cardwatch.ml import fraud as fm
+from cardwatch.ml.features import fit_minmax_features
 from cardwatch.operators.evaluation import roc_auc
 from cardwatch.plans import models, monitoring
 from cardwatch.plans import fraud as fraud_plans
@@ -174,6 +178,17 @@ def test_folds_do_not_leak_labels(spark, sf001):
     assert all(plain[i] + other[i] == pytest.approx(1, abs=1e-6) for i in range(2))
 
 
+def test_features_are_scaled_once_for_all_candidates(spark):
+    rows = spark.createDataFrame([(0, 1, 2.0, 3.0), (0, 0, 4.0, 5.0)], "fold long, tx_fraud long, a double, b double")
+    scaling = fit_minmax_features(rows, ["a", "b"])
+    candidates = [SimpleNamespace(coefficients=DenseVector([k, 1.0]), intercept=0.5) for k in range(3)]
+    scored = tuning.scored_by_all(scaling.transform(rows), candidates)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("UDF(struct(a") == 1
+    found = {(r["tx_fraud"], r["candidate"]): r["score"] for r in scored.collect()}
+    assert found == {(1, 0): 0.5, (1, 1): 0.5, (1, 2): 0.5, (0, 0): 1.5, (0, 1): 2.5, (0, 2): 3.5}
+
+
 def test_forecaster_quality(spark, sf001, tmp_path):
     pred = models.train_demand_forecaster(spark, sf001, str(tmp_path))
     assert pred.where(F.col("prediction") < 0).count() == 0
