@@ -131,6 +131,15 @@ def test_a_json_message_is_one_object_and_keeps_its_digits(spark):
     assert all((r["transaction_id"], r["tx_amount"], r["customer_id"], r["terminal_id"]) == ("5", "43.70", "1e3", "7.0") for r in decoded)
 
 
+def test_each_field_of_a_message_is_parsed_once(spark, sf001):
+    records = msg.typed(msg.classify(msg.decode(read_table(spark, sf001, "tx_messages"))))
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert len(re.findall(r"\bsplit\(", plan)) == 1
+    assert len(re.findall(r"\bgettimestamp\(", plan)) == 1
+
+
 def test_quarantine_matches_rules(spark, sf001, raw):
     got = {(r["partition"], r["offset"]): r["reason"] for r in streams.quarantine_bad_messages(spark, sf001).collect()}
     expected = {}
