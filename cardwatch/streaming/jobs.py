@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -115,11 +115,11 @@ class TransactionBatchWriter:
 
 def typed_records(source: DataFrame) -> DataFrame:
     """The messages of a stream, decoded, typed and repaired, bad ones with their reason."""
-    return msg.typed(msg.classify(msg.decode(source)))
+    return msg.typed(msg.classify(msg.decode(source.select("value", "partition", "offset", "timestamp"))))
 
 
 def run_side_by_side(
-    sources: Sequence[DataFrame], handlers: Sequence[Callable[[DataFrame, int], None]], checkpoint_dirs: Sequence[str]
+    sources: Iterable[DataFrame], handlers: Sequence[Callable[[DataFrame, int], None]], checkpoint_dirs: Sequence[str]
 ) -> None:
     """Process everything available in several streams at a time, then stop; if one fails, all stop."""
     queries = []
@@ -150,7 +150,9 @@ def run_transaction_streams(sources: Sequence[DataFrame], writer: TransactionBat
         return lambda batch, batch_id: writer(batch, batch_id * PARALLEL_STREAMS + part)
 
     parts = range(len(sources))
-    run_side_by_side([typed_records(source) for source in sources], [numbered(part) for part in parts], [f"{checkpoint_dir}/{part}" for part in parts])
+    # A stream starts as soon as its columns are built, while those of the next are.
+    records = (typed_records(source) for source in sources)
+    run_side_by_side(records, [numbered(part) for part in parts], [f"{checkpoint_dir}/{part}" for part in parts])
 
 
 def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame] | None:

@@ -447,3 +447,12 @@ def test_a_topic_without_messages_gives_empty_tables(spark, sf001, tmp_path):
     read_table(spark, sf001, "tx_messages").limit(0).write.parquet(str(tmp_path / "tx_messages.parquet"))
     assert streams.stream_clean_messages(spark, str(tmp_path)).isEmpty()
     assert streams.stream_dedupe_watermark(spark, str(tmp_path)).isEmpty()
+
+
+def test_decoding_has_no_method_too_long_to_compile(spark, sf001, capsys):
+    """The JVM leaves generated methods of more than 8,000 bytes to its interpreter, which is several times slower."""
+    import re
+
+    jobs.typed_records(read_table(spark, sf001, "tx_messages")).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
